@@ -1,0 +1,90 @@
+"""Numbered, committed versions of one or more tables below a folder.
+
+``{root}/<table>/v=<n>`` holds the data of version ``n`` of each table;
+``{root}/_commits/<n>.json`` marks version ``n`` complete and records what it
+covers (for example the last applied batch).  Versions without a marker are
+leftovers of an interrupted run and are ignored (and overwritten by the
+retry).  File operations go through Hadoop's FileSystem API, so the folder
+may live on any storage the cluster can reach.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class VersionedTables:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(conf)
+
+    # ------------------------------------------------------------ markers
+    def _commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def latest(self) -> tuple[int, dict] | None:
+        """The newest committed version and its metadata, or None."""
+        d = self._Path(self._commit_dir())
+        if not self._fs.exists(d):
+            return None
+        best = None
+        for status in self._fs.listStatus(d):
+            name = status.getPath().getName()
+            if name.endswith(".json") and not name.startswith("."):
+                n = int(name[: -len(".json")])
+                best = n if best is None or n > best else best
+        if best is None:
+            return None
+        return best, json.loads(self._read_text(f"{self._commit_dir()}/{best}.json"))
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def _write_marker(self, n: int, meta: dict) -> None:
+        tmp = self._Path(f"{self._commit_dir()}/.{n}.json.tmp")
+        final = self._Path(f"{self._commit_dir()}/{n}.json")
+        out = self._fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(meta).encode("utf-8")))
+        finally:
+            out.close()
+        if self._fs.exists(final):
+            self._fs.delete(final, False)
+        self._fs.rename(tmp, final)
+
+    # --------------------------------------------------------------- data
+    def path(self, table: str, n: int) -> str:
+        return f"{self.root}/{table}/v={n}"
+
+    def read(self, table: str, schema: T.StructType, version: int | None = None) -> DataFrame:
+        """Table contents at ``version`` (default: the newest committed one)."""
+        if version is None:
+            head = self.latest()
+            version = head[0] if head else None
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table, version))
+
+    def commit(self, n: int, tables: dict[str, DataFrame], meta: dict) -> None:
+        """Write version ``n`` of every table, then mark it committed."""
+        for table, df in tables.items():
+            df.write.mode("overwrite").parquet(self.path(table, n))
+        self._write_marker(n, meta)
