@@ -38,22 +38,28 @@ def batch_starts(records: DataFrame, period: str = "quarter") -> list[int]:
 
 
 def upsert_incidents(spark: SparkSession, records: DataFrame, state_dir: str,
-                     period: str = "quarter") -> DataFrame:
+                     period: str = "quarter", max_batches: int | None = None) -> DataFrame:
     """Merge ``records`` into the stored current-incident table at
     ``state_dir`` in batches of ``updated_on`` periods; return the table.
 
-    Each batch is committed as a new version recording the last period
-    applied, so a restart skips finished periods.  Reapplying a batch is
-    harmless: the merge keeps the greatest ``updated_on`` per key.
+    Each batch is committed as a new version recording the period applied.
+    A restart skips the periods before the last committed one and applies
+    that one again, which also picks up rows landed in it since: reapplying
+    is harmless, as the merge keeps the greatest ``updated_on`` per key.
+    ``max_batches`` bounds the batches applied in this run.
     """
     store = VersionedTables(spark, state_dir)
     columns = [c for c in INCIDENT_COLUMNS if c != "unique_key"]
     starts = batch_starts(records, period)
     head = store.latest()
     version, done = (head[0], head[1]["through_micros"]) if head else (0, None)
+    applied = 0
     for i, lo in enumerate(starts):
-        if done is not None and lo <= done:
+        if done is not None and lo < done:
             continue
+        if max_batches is not None and applied >= max_batches:
+            break
+        applied += 1
         cond = F.col("updated_on") >= F.timestamp_micros(F.lit(lo))
         if i + 1 < len(starts):
             cond = cond & (F.col("updated_on") < F.timestamp_micros(F.lit(starts[i + 1])))
