@@ -88,19 +88,19 @@ def graduation_rates_all_sheets(spark: SparkSession, landing_dir: str) -> DataFr
 # ----------------------------------------------------------------- extracts
 
 def extract_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).incidents_extract
+    return Warehouse.open(spark, landing_dir).incidents_extract
 
 
 def extract_weather(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).weather_extract
+    return Warehouse.open(spark, landing_dir).weather_extract
 
 
 def extract_unemployment(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).unemployment_extract
+    return Warehouse.open(spark, landing_dir).unemployment_extract
 
 
 def extract_graduation(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).graduation_extract
+    return Warehouse.open(spark, landing_dir).graduation_extract
 
 
 def check_non_empty(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -111,32 +111,32 @@ def check_non_empty(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- cleaning
 
 def clean_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).incidents
+    return Warehouse.open(spark, landing_dir).incidents
 
 
 def clean_weather(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).weather
+    return Warehouse.open(spark, landing_dir).weather
 
 
 def clean_unemployment(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).unemployment
+    return Warehouse.open(spark, landing_dir).unemployment
 
 
 def clean_graduation(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).graduation
+    return Warehouse.open(spark, landing_dir).graduation
 
 
 def cleaning_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return clean.cleaning_report(Warehouse(spark, landing_dir).extracts())
+    return clean.cleaning_report(Warehouse.open(spark, landing_dir).extracts())
 
 
 def dedup_incident_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return clean.dedup_rows(Warehouse(spark, landing_dir).incidents)
+    return clean.dedup_rows(Warehouse.open(spark, landing_dir).incidents)
 
 
 def incident_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Extracted incidents that cleaning drops, written to a quarantine table."""
-    wh = Warehouse(spark, landing_dir)
+    wh = Warehouse.open(spark, landing_dir)
     rejected = clean.rejects(wh.incidents_extract, clean.INCIDENT_RULE)
     return audit.quarantine(rejected, new_work_dir(spark, "quarantine/incidents"))
 
@@ -157,11 +157,11 @@ def labor_series_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def profile_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return prof.profile_table(Warehouse(spark, landing_dir).incidents_extract)
+    return prof.profile_table(Warehouse.open(spark, landing_dir).incidents_extract)
 
 
 def profile_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
-    wh = Warehouse(spark, landing_dir)
+    wh = Warehouse.open(spark, landing_dir)
     return indicator_profiles({"weather": wh.weather_extract, "unemployment": wh.unemployment_extract,
                                "graduation": wh.graduation_extract})
 
@@ -193,7 +193,7 @@ def profile_size(spark: SparkSession, landing_dir: str) -> DataFrame:
 def profile_approx_distinct(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate distinct counts of every column of the seven warehouse tables."""
     out = None
-    for name, df in Warehouse(spark, landing_dir).tables().items():
+    for name, df in Warehouse.open(spark, landing_dir).tables().items():
         part = prof.approx_distinct(df)
         part = part.select(F.lit(name).alias("table_name"), *part.columns)
         out = part if out is None else out.unionByName(part)
@@ -203,39 +203,39 @@ def profile_approx_distinct(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ----------------------------------------------------- dimensions and facts
 
 def dim_crime_code(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).crime_code_dim
+    return Warehouse.open(spark, landing_dir).crime_code_dim
 
 
 def dim_location(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).location_dim
+    return Warehouse.open(spark, landing_dir).location_dim
 
 
 def dim_date(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).date_dim
+    return Warehouse.open(spark, landing_dir).date_dim
 
 
 def fact_incident(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).incident_fact
+    return Warehouse.open(spark, landing_dir).incident_fact
 
 
 def fact_unemployment(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).unemployment_fact
+    return Warehouse.open(spark, landing_dir).unemployment_fact
 
 
 def fact_graduation(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).graduation_fact
+    return Warehouse.open(spark, landing_dir).graduation_fact
 
 
 def fact_weather(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).weather_fact
+    return Warehouse.open(spark, landing_dir).weather_fact
 
 
 def fact_union(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Warehouse(spark, landing_dir).fact_union
+    return Warehouse.open(spark, landing_dir).fact_union
 
 
 def audit_key_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return audit.key_integrity(Warehouse(spark, landing_dir).tables())
+    return audit.key_integrity(Warehouse.open(spark, landing_dir).tables())
 
 
 def build_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -251,13 +251,13 @@ def snapshot_model(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def preview_head(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return build.preview(Warehouse(spark, landing_dir).tables())
+    return build.preview(Warehouse.open(spark, landing_dir).tables())
 
 
 # --------------------------------------------------------------------- KPIs
 
 def _star(spark: SparkSession, landing_dir: str):
-    return Warehouse(spark, landing_dir).star()
+    return Warehouse.open(spark, landing_dir).star()
 
 
 def kpi_arrest_rate(spark: SparkSession, landing_dir: str) -> DataFrame:

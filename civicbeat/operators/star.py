@@ -141,13 +141,36 @@ def star_rows(model: StarModel, fields: Sequence[str]) -> DataFrame:
     return rows
 
 
+def _day_key_filter(op: str, value):
+    """A calendar filter on ``full_date`` restated on the facts' ``date_id``.
+
+    ``date_id`` is ``yyyyMMdd`` text, whose order is the order of the days, so
+    a range of days is a range of keys.  Applied to the fact side it reaches
+    the scan of a stored fact (row-group and file pruning on ``date_id``);
+    the calendar join still applies the original filter.
+    """
+    def key(d):
+        return d.strftime("%Y%m%d")
+    if op == "between":
+        return ("date_id", "between", (key(value[0]), key(value[1])))
+    if op in ("==", "<", "<=", ">", ">="):
+        return ("date_id", op, key(value))
+    return None
+
+
 def star_query(model: StarModel, dimensions: Sequence, measures: Sequence[tuple],
                filters: Sequence[tuple] = ()) -> DataFrame:
     """Group the model rows inside ``filters`` by ``dimensions`` and compute ``measures``."""
     fields = [_field_name(d) for d in dimensions]
     fields += [m[2] for m in measures if len(m) > 2 and m[2]]
     fields += [f[0] for f in filters]
-    rows = star_rows(model, fields)
+    facts = model.facts
+    for f in filters:
+        if f[0] == "full_date":
+            derived = _day_key_filter(f[1], f[2] if len(f) > 2 else None)
+            if derived is not None:
+                facts = facts.where(_filter(*derived))
+    rows = star_rows(StarModel(facts, model.date_dim, model.location_dim, model.crime_code_dim), fields)
     for f in filters:
         rows = rows.where(_filter(*f))
     aggs = [_measure(m[1], m[2] if len(m) > 2 else None, m[3] if len(m) > 3 else None).alias(m[0])

@@ -17,10 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from civicbeat.operators.star import StarModel
 from civicbeat.plans import clean as cleaning
 from civicbeat.plans import dimensions, extract, facts
-from civicbeat.sources.landing import Landing
+from civicbeat.sources.landing import FEED_SCHEMAS, Landing
 from civicbeat.sources.storage import stage
 
 
+def landing_fingerprint(spark: SparkSession, landing: Landing) -> tuple:
+    """Size, file count and latest modification time of every feed.
+
+    Two equal fingerprints mean the landing has not changed in between, so
+    a model built from it can be reused.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for feed in FEEDS:
+        path = jvm.org.apache.hadoop.fs.Path(landing.path(feed))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append((feed, None))
+            continue
+        summary = fs.getContentSummary(path)
+        newest = max((st.getModificationTime() for st in fs.listStatus(path)), default=0)
+        parts.append((feed, summary.getLength(), summary.getFileCount(), newest))
+    return tuple(parts)
+
+
+FEEDS = tuple(FEED_SCHEMAS)
+_BUILT: dict[tuple, "Warehouse"] = {}
+
+
 class Warehouse:
     """Lazily built tables of the warehouse over one landing folder."""
 
@@ -30,6 +55,22 @@ class Warehouse:
         self.staged = staged
         self.row_counts: dict[str, int] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, landing: Landing | str) -> "Warehouse":
+        """The session's model of ``landing``, rebuilt only when the landing changed.
+
+        Reports run one after another in a session share the staged extracts
+        and dimensions instead of rebuilding them each time.
+        """
+        landing = landing if isinstance(landing, Landing) else Landing(landing)
+        key = (id(spark.sparkContext), landing.root, landing_fingerprint(spark, landing))
+        built = _BUILT.get(key)
+        if built is None or built.spark is not spark:
+            built = cls(spark, landing)
+            _BUILT.clear()
+            _BUILT[key] = built
+        return built
+
     def _fix(self, df: DataFrame, feed: str) -> DataFrame:
         if self.staged:
             df = stage(df, f"extract_{feed}", self.spark)
