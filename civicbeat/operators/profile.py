@@ -152,20 +152,61 @@ PROFILE_COLUMNS = [
 
 def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """The 17-field column profile: size, completeness, cardinality and, for
-    numeric columns only, rounded mean, std, min, quartiles and max.  The
-    per-column pieces are joined on the column name (a handful of rows)."""
+    numeric columns only, rounded mean, std, min, quartiles and max.
+
+    Two passes over the input: one aggregation for sizes, counts, moments
+    and quartiles of every column, and one for the exact distinct counts.
+    """
     columns = list(columns or df.columns)
-    numeric = [c for c in columns if isinstance(df.schema[c].dataType, NUMERIC_TYPES)]
-    out = storage_size(df, columns).join(completeness(df, columns), "column_name")
-    out = out.join(distinct_counts(df, columns), "column_name")
-    if numeric:
-        stats = moments(df, numeric).join(quartiles(df, numeric, exact=exact), "column_name").drop("n")
-        out = out.join(stats, "column_name", "left")
-    else:
-        for f in ("mean", "std", "min", "p25", "p50", "p75", "max"):
-            out = out.withColumn(f, F.lit(None).cast("double"))
-    order = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
-    return out.orderBy(order[F.col("column_name")]).select(*PROFILE_COLUMNS)
+    numeric = {c for c in columns if isinstance(df.schema[c].dataType, NUMERIC_TYPES)}
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(columns):
+        dt = df.schema[c].dataType
+        v = _value(df, c)
+        aggs.append(F.count(v).alias(f"non_null_values__{i}"))
+        if isinstance(dt, (T.StringType, T.BinaryType)):
+            aggs.append(F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).alias(f"bytes__{i}"))
+        if c in numeric:
+            d = v.cast("double")
+            q = F.percentile(d, probs) if exact else F.percentile_approx(d, probs, 10000)
+            aggs += [F.avg(d).alias(f"mean__{i}"), F.stddev_samp(d).alias(f"std__{i}"),
+                     F.min(d).alias(f"min__{i}"), F.max(d).alias(f"max__{i}"), q.alias(f"q__{i}")]
+    wide = df.agg(*aggs)
+    rows = []
+    for i, c in enumerate(columns):
+        dt = df.schema[c].dataType
+        if isinstance(dt, (T.StringType, T.BinaryType)):
+            size = F.col(f"bytes__{i}")
+        else:
+            size = F.lit(_WIDTH_BYTES.get(dt.simpleString(), 8)) * F.col("__rows")
+        num = c in numeric
+        stat = (lambda name: F.col(f"{name}__{i}")) if num else (lambda name: F.lit(None).cast("double"))
+        q = F.col(f"q__{i}") if num else F.lit(None).cast("array<double>")
+        r = round2_half_even if exact else (lambda x: x)
+        rows.append(F.struct(
+            F.lit(i).alias("__order"), F.lit(c).alias("column_name"), F.lit(dt.simpleString()).alias("col_data_type"),
+            (size.cast("double") / F.lit(_MIB)).alias("col_memory"),
+            F.col(f"non_null_values__{i}").alias("non_null_values"),
+            F.col("__rows").alias("count"),
+            round2_half_even(stat("mean")).alias("mean"), round2_half_even(stat("std")).alias("std"),
+            round2_half_even(stat("min")).alias("min"),
+            r(q[0]).alias("p25"), r(q[1]).alias("p50"), r(q[2]).alias("p75"),
+            round2_half_even(stat("max")).alias("max"),
+        ))
+    long = wide.select(F.inline(F.array(*rows)))
+    distinct = distinct_counts(df, columns)
+    out = long.join(distinct, "column_name")
+    total = F.sum("col_memory").over(Window.partitionBy(F.lit(0)))
+    pct = F.try_divide(F.col("non_null_values") * F.lit(100.0), F.col("count"))
+    return out.select(
+        "__order", "column_name", "col_data_type", "col_memory",
+        (F.try_divide(F.col("col_memory"), total) * F.lit(100.0)).alias("pct_of_total_memory"),
+        "non_null_values", pct.alias("pct_of_non_nulls"),
+        (F.col("count") - F.col("non_null_values")).alias("null_values"),
+        (F.lit(100.0) - pct).alias("pct_of_nulls"),
+        "unique_values_count", "count", "mean", "std", "min", "p25", "p50", "p75", "max",
+    ).orderBy("__order").drop("__order")
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:

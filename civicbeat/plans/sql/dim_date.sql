@@ -1,0 +1 @@
+SELECT * FROM date_dim
