@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicbeat.functions.numbers import round2_half_even
+from civicbeat.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 FLOATING_TYPES = (T.DoubleType, T.FloatType)
@@ -94,21 +95,21 @@ def quartiles(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
     """Per numeric column: p25, p50, p75.
 
     Exact mode interpolates linearly between order statistics at position
-    ``(n - 1) * p`` and rounds to 2 decimals (ties to even); its aggregation
-    state holds each distinct value with its count.  Approximate mode returns
-    values that occur in the column with rank error at most ``n / accuracy``
-    and is unrounded; its state is a bounded-size sketch.
+    ``(n - 1) * p`` and rounds to 2 decimals (ties to even); it is computed
+    by a distributed selection (see ``operators.quantiles``).  Approximate
+    mode returns values that occur in the column with rank error at most
+    ``n / accuracy``, unrounded, from a bounded-size sketch per column.
     """
     columns = list(columns or numeric_columns(df))
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = []
-    for i, c in enumerate(columns):
-        v = _value(df, c).cast("double")
-        q = F.percentile(v, probs) if exact else F.percentile_approx(v, probs, accuracy)
-        aggs.append(q.alias(f"q__{i}"))
-    wide = df.agg(*aggs)
-    long = _reshape(wide, columns, {"q": "array<double>"})
-    r = round2_half_even if exact else (lambda x: x)
+    if exact:
+        long = exact_quantiles(df, columns)
+        r = round2_half_even
+    else:
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        wide = df.agg(*[F.percentile_approx(_value(df, c).cast("double"), probs, accuracy).alias(f"q__{i}")
+                        for i, c in enumerate(columns)])
+        long = _reshape(wide, columns, {"q": "array<double>"})
+        r = (lambda x: x)
     return long.select("column_name", *[r(F.col("q")[k]).alias(name)
                                         for k, name in enumerate(("p25", "p50", "p75"))])
 
@@ -154,12 +155,11 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
     """The 17-field column profile: size, completeness, cardinality and, for
     numeric columns only, rounded mean, std, min, quartiles and max.
 
-    Two passes over the input: one aggregation for sizes, counts, moments
-    and quartiles of every column, and one for the exact distinct counts.
+    One aggregation computes sizes, counts and moments of every column; the
+    exact distinct counts and the quartiles are separate distributed passes.
     """
     columns = list(columns or df.columns)
     numeric = {c for c in columns if isinstance(df.schema[c].dataType, NUMERIC_TYPES)}
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(columns):
         dt = df.schema[c].dataType
@@ -169,9 +169,8 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
             aggs.append(F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)).alias(f"bytes__{i}"))
         if c in numeric:
             d = v.cast("double")
-            q = F.percentile(d, probs) if exact else F.percentile_approx(d, probs, 10000)
             aggs += [F.avg(d).alias(f"mean__{i}"), F.stddev_samp(d).alias(f"std__{i}"),
-                     F.min(d).alias(f"min__{i}"), F.max(d).alias(f"max__{i}"), q.alias(f"q__{i}")]
+                     F.min(d).alias(f"min__{i}"), F.max(d).alias(f"max__{i}")]
     wide = df.agg(*aggs)
     rows = []
     for i, c in enumerate(columns):
@@ -182,8 +181,6 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
             size = F.lit(_WIDTH_BYTES.get(dt.simpleString(), 8)) * F.col("__rows")
         num = c in numeric
         stat = (lambda name: F.col(f"{name}__{i}")) if num else (lambda name: F.lit(None).cast("double"))
-        q = F.col(f"q__{i}") if num else F.lit(None).cast("array<double>")
-        r = round2_half_even if exact else (lambda x: x)
         rows.append(F.struct(
             F.lit(i).alias("__order"), F.lit(c).alias("column_name"), F.lit(dt.simpleString()).alias("col_data_type"),
             (size.cast("double") / F.lit(_MIB)).alias("col_memory"),
@@ -191,12 +188,15 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
             F.col("__rows").alias("count"),
             round2_half_even(stat("mean")).alias("mean"), round2_half_even(stat("std")).alias("std"),
             round2_half_even(stat("min")).alias("min"),
-            r(q[0]).alias("p25"), r(q[1]).alias("p50"), r(q[2]).alias("p75"),
             round2_half_even(stat("max")).alias("max"),
         ))
     long = wide.select(F.inline(F.array(*rows)))
     distinct = distinct_counts(df, columns)
     out = long.join(distinct, "column_name")
+    if numeric:
+        out = out.join(quartiles(df, [c for c in columns if c in numeric], exact=exact), "column_name", "left")
+    else:
+        out = out.select("*", *[F.lit(None).cast("double").alias(f) for f in ("p25", "p50", "p75")])
     total = F.sum("col_memory").over(Window.partitionBy(F.lit(0)))
     pct = F.try_divide(F.col("non_null_values") * F.lit(100.0), F.col("count"))
     return out.select(
