@@ -31,18 +31,24 @@ def date_dim(spark: SparkSession, start: dt.date = settings.CALENDAR_START,
     return spine.select(*calendar_columns(F.col("d")))
 
 
-def distinct_keys(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct key tuples; each task removes its own repeats before the shuffle."""
-    return rows.select(*columns).distinct()
+def keys_with_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct key tuples with their row counts (``rows``); each task
+    reduces its own repeats before the shuffle."""
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def numbered_keys(rows: DataFrame, columns: list[str], id_col: str,
+                  start: int = settings.FIRST_SURROGATE_ID, name: str = "keys") -> DataFrame:
+    """Distinct key tuples of ``rows`` with gap-free ids in key order and
+    their row counts; the counts also tell which keys are heavy."""
+    return ranked_ids(keys_with_counts(rows, columns), columns, id_col, start, name=name)
 
 
 def crime_code_dim(cleaned: DataFrame, start: int = settings.FIRST_SURROGATE_ID) -> DataFrame:
     """Distinct (fbi_code, primary_type) with code_id from ``start`` in key order."""
-    keys = distinct_keys(cleaned, CODE_COLUMNS)
-    return ranked_ids(keys, CODE_COLUMNS, "code_id", start, name="crime_code_dim")
+    return numbered_keys(cleaned, CODE_COLUMNS, "code_id", start, "crime_code_dim").drop("rows")
 
 
 def location_dim(cleaned: DataFrame, start: int = settings.FIRST_SURROGATE_ID) -> DataFrame:
     """Distinct ten-column place tuples with location_id from ``start`` in key order."""
-    keys = distinct_keys(cleaned, LOCATION_COLUMNS)
-    return ranked_ids(keys, LOCATION_COLUMNS, "location_id", start, name="location_dim")
+    return numbered_keys(cleaned, LOCATION_COLUMNS, "location_id", start, "location_dim").drop("rows")

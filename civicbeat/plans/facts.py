@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicbeat.functions.dates import day_key, local_day, utc_day
+from civicbeat.operators.joins import lookup_id
 from civicbeat.plans.extract import CODE_COLUMNS, LOCATION_COLUMNS
 
+@dataclass(frozen=True)
+class KeyStats:
+    """Counted size of a dimension and its heavy keys (None when unknown)."""
+
+    keys: int | None = None
+    heavy: DataFrame | None = None
+
+
 INCIDENT_FACT_COLUMNS = ["date_id", "location_id", "code_id", "arrest", "domestic", "description"]
 UNION_COLUMNS = [
     "date_id", "unemployment_rate", "location_id", "code_id", "arrest", "domestic", "description",
@@ -23,26 +32,18 @@ FACT_TABLE_NAMES = {
 }
 
 
-def lookup_id(rows: DataFrame, dim: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
-    """``rows`` plus the dimension id of their key tuple (NULL-safe equality).
+def incident_fact(cleaned: DataFrame, location_dim: DataFrame, code_dim: DataFrame,
+                  location_keys: "KeyStats | None" = None, code_keys: "KeyStats | None" = None) -> DataFrame:
+    """Each cleaned incident with its UTC day key, location id and code id.
 
-    A key absent from the dimension drops the row (inner join), as the
-    dimension is built from the same rows.  The planner picks the strategy
-    with runtime sizes; a key holding a large share of rows is split across
-    tasks by adaptive skew-join handling.
+    ``location_keys`` and ``code_keys`` carry each dimension's counted size
+    and its heavy keys, which decide how the lookups avoid skewed shuffles
+    (see ``operators.joins``).
     """
-    d = dim.select(id_col, *[F.col(c).alias(f"__d_{c}") for c in columns])
-    cond = None
-    for c in columns:
-        term = rows[c].eqNullSafe(d[f"__d_{c}"])
-        cond = term if cond is None else cond & term
-    return rows.join(d, cond, "inner").drop(*[f"__d_{c}" for c in columns])
-
-
-def incident_fact(cleaned: DataFrame, location_dim: DataFrame, code_dim: DataFrame) -> DataFrame:
-    """Each cleaned incident with its UTC day key, location id and code id."""
-    with_loc = lookup_id(cleaned, location_dim, LOCATION_COLUMNS, "location_id")
-    with_code = lookup_id(with_loc, code_dim, CODE_COLUMNS, "code_id")
+    lk = location_keys or KeyStats()
+    ck = code_keys or KeyStats()
+    with_loc = lookup_id(cleaned, location_dim, LOCATION_COLUMNS, "location_id", lk.heavy, lk.keys)
+    with_code = lookup_id(with_loc, code_dim, CODE_COLUMNS, "code_id", ck.heavy, ck.keys)
     return with_code.select(day_key(utc_day(F.col("date"))).alias("date_id"), "location_id", "code_id",
                             "arrest", "domestic", "description")
 

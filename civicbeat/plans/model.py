@@ -14,9 +14,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicbeat.operators.joins import heavy_keys, key_totals
 from civicbeat.operators.star import StarModel
 from civicbeat.plans import clean as cleaning
 from civicbeat.plans import dimensions, extract, facts
+from civicbeat.plans.extract import CODE_COLUMNS, LOCATION_COLUMNS
 from civicbeat.sources.landing import FEED_SCHEMAS, Landing
 from civicbeat.sources.storage import stage
 
@@ -124,18 +126,41 @@ class Warehouse:
     def date_dim(self) -> DataFrame:
         return dimensions.date_dim(self.spark)
 
+    @cached_property
+    def _numbered_codes(self) -> DataFrame:
+        return dimensions.numbered_keys(self.incidents, CODE_COLUMNS, "code_id", name="crime_code_dim")
+
+    @cached_property
+    def _numbered_locations(self) -> DataFrame:
+        return dimensions.numbered_keys(self.incidents, LOCATION_COLUMNS, "location_id", name="location_dim")
+
     @cached_property
     def crime_code_dim(self) -> DataFrame:
-        return dimensions.crime_code_dim(self.incidents)
+        return self._numbered_codes.drop("rows")
 
     @cached_property
     def location_dim(self) -> DataFrame:
-        return dimensions.location_dim(self.incidents)
+        return self._numbered_locations.drop("rows")
+
+    def _key_stats(self, numbered: DataFrame, columns: list[str]) -> facts.KeyStats:
+        keys, rows = key_totals(numbered, "rows")
+        return facts.KeyStats(keys, heavy_keys(numbered, columns, "rows", rows))
+
+    @cached_property
+    def code_keys(self) -> facts.KeyStats:
+        """Size of the code dimension and the codes holding a large share of incidents."""
+        return self._key_stats(self._numbered_codes, CODE_COLUMNS)
+
+    @cached_property
+    def location_keys(self) -> facts.KeyStats:
+        """Size of the location dimension and the places holding a large share of incidents."""
+        return self._key_stats(self._numbered_locations, LOCATION_COLUMNS)
 
     # -------------------------------------------------------------- facts
     @cached_property
     def incident_fact(self) -> DataFrame:
-        return facts.incident_fact(self.incidents, self.location_dim, self.crime_code_dim)
+        return facts.incident_fact(self.incidents, self.location_dim, self.crime_code_dim,
+                                   self.location_keys, self.code_keys)
 
     @cached_property
     def unemployment_fact(self) -> DataFrame:

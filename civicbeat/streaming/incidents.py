@@ -19,7 +19,7 @@ from civicbeat.operators.keys import ranked_ids
 from civicbeat.operators.quality import drop_missing
 from civicbeat.operators.versions import latest_per_key
 from civicbeat.plans.extract import CODE_COLUMNS, EXTRACT_COLUMNS, INCIDENT_COLUMNS, LOCATION_COLUMNS
-from civicbeat.plans.facts import lookup_id
+from civicbeat.operators.joins import lookup_id
 from civicbeat.sources.landing import INCIDENT_RECORDS_SCHEMA
 from civicbeat.streaming.store import VersionedTables
 

@@ -123,3 +123,27 @@ def test_star_query_joins_only_named_dimensions(spark):
     only_nulls = star_query(model, ["primary_type"], [("pct", "pct_true", "arrest")],
                             [("primary_type", "==", "NARCOTICS")]).first()
     assert only_nulls.pct is None
+
+
+def test_lookup_splits_heavy_keys_and_matches_plain_join(spark):
+    from civicbeat.operators import joins
+
+    rows = spark.createDataFrame([("hot", 1)] * 500 + [(f"k{i}", i) for i in range(50)] + [(None, 7)] * 3,
+                                 "key string, v long")
+    dim = spark.createDataFrame([(1000 + i, k) for i, k in enumerate(["hot", None] + [f"k{i}" for i in range(50)])],
+                                "id long, key string")
+    counts = rows.groupBy("key").count()
+    keys, total = joins.key_totals(counts, "count")
+    assert (keys, total) == (52, 553)
+    heavy = joins.heavy_keys(counts, ["key"], "count", total, share=0.1)
+    assert sorted(r.key for r in heavy.collect()) == ["hot"]
+    split = joins.lookup_id(rows, dim, ["key"], "id", heavy=heavy)
+    plain = joins.lookup_id(rows, dim, ["key"], "id")
+    whole = joins.lookup_id(rows, dim, ["key"], "id", dim_rows=keys)
+    def rows_of(df):
+        return sorted((str(r.key), r.v, r.id) for r in df.collect())
+
+    want = rows_of(plain)
+    assert len(want) == 553
+    assert rows_of(split) == want
+    assert rows_of(whole) == want
