@@ -50,6 +50,13 @@ def heavy_keys(counts: DataFrame, columns: Sequence[str], count_col: str, total_
     return counts.where(F.col(count_col) > F.lit(total_rows * share)).select(*columns)
 
 
+def ids_of(keys: DataFrame, dim: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
+    """The ``id_col`` values of ``dim`` for a bounded set of key tuples (broadcast)."""
+    prefix = "__d_"
+    k = _renamed(keys, columns, prefix)
+    return dim.join(F.broadcast(k), _match(dim, k, columns, prefix), "left_semi").select(id_col)
+
+
 def lookup_id(rows: DataFrame, dim: DataFrame, columns: Sequence[str], id_col: str,
               heavy: DataFrame | None = None, dim_rows: int | None = None) -> DataFrame:
     """``rows`` plus the ``id_col`` of their key in ``dim`` (inner, NULL-safe).
@@ -75,3 +82,18 @@ def lookup_id(rows: DataFrame, dim: DataFrame, columns: Sequence[str], id_col: s
     cold = cold_rows.join(d, _match(cold_rows, d, columns, prefix), "inner")
     drop = [f"{prefix}{c}" for c in columns]
     return hot.drop(*drop).unionByName(cold.drop(*drop))
+
+
+def join_attributes(rows: DataFrame, dim: DataFrame, key: str, heavy_ids: DataFrame | None = None,
+                    dim_rows: int | None = None) -> DataFrame:
+    """``rows`` inner-joined to ``dim`` on the surrogate ``key``, bringing the
+    dimension's attributes; the same size and heavy-key rules as ``lookup_id``."""
+    if dim_rows is not None and dim_rows <= BROADCAST_MAX_ROWS:
+        return rows.join(F.broadcast(dim), key)
+    if heavy_ids is None:
+        return rows.join(dim, key)
+    ids = heavy_ids.select(key)
+    heavy_dim = dim.join(F.broadcast(ids), key, "left_semi")
+    hot = rows.join(F.broadcast(heavy_dim), key)
+    cold = rows.join(F.broadcast(ids), key, "left_anti").join(dim, key)
+    return hot.unionByName(cold)

@@ -26,11 +26,13 @@ between (inclusive), in, not_null.  Dimension fields may be
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicbeat.operators.joins import join_attributes
+
 FACT_FIELDS = (
     "date_id", "unemployment_rate", "location_id", "code_id", "arrest", "domestic",
     "description", "grad_rate", "temp", "prcp", "table_name",
@@ -46,14 +48,26 @@ LOCATION_FIELDS = (
 CODE_FIELDS = ("fbi_code", "primary_type")
 
 
+@dataclass(frozen=True)
+class DimensionStats:
+    """What is known about a dimension's size: its row count and the ids that
+    hold a large share of fact rows (both optional)."""
+
+    rows: int | None = None
+    heavy_ids: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class StarModel:
-    """The analysis model: the fact union and its three dimensions."""
+    """The analysis model: the fact union and its three dimensions, with
+    optional size facts that let joins avoid skewed shuffles."""
 
     facts: DataFrame
     date_dim: DataFrame
     location_dim: DataFrame
     crime_code_dim: DataFrame
+    location_stats: DimensionStats = DimensionStats()
+    code_stats: DimensionStats = DimensionStats()
 
 
 def _field_name(field) -> str:
@@ -126,18 +140,21 @@ def star_rows(model: StarModel, fields: Sequence[str]) -> DataFrame:
     """The fact union joined to exactly the dimensions owning ``fields``.
 
     The calendar has a fixed size (one row per day of its range), so it is
-    broadcast.  The location dimension grows with the incidents and is
-    joined by shuffle, leaving skewed keys to adaptive execution; the code
-    dimension is left to the planner's runtime size check.
+    broadcast.  The location and code dimensions are broadcast when their
+    counted size allows; otherwise their heavy ids are matched by broadcast
+    and the rest by shuffle (see ``operators.joins``), and without size facts
+    the planner decides at run time.
     """
     needed = set(fields)
     rows = model.facts
     if needed & set(DATE_FIELDS):
         rows = rows.join(F.broadcast(model.date_dim.select("date_id", *DATE_FIELDS)), "date_id")
     if needed & set(LOCATION_FIELDS):
-        rows = rows.join(model.location_dim, "location_id")
+        st = model.location_stats
+        rows = join_attributes(rows, model.location_dim, "location_id", st.heavy_ids, st.rows)
     if needed & set(CODE_FIELDS):
-        rows = rows.join(model.crime_code_dim, "code_id")
+        st = model.code_stats
+        rows = join_attributes(rows, model.crime_code_dim, "code_id", st.heavy_ids, st.rows)
     return rows
 
 
@@ -170,7 +187,7 @@ def star_query(model: StarModel, dimensions: Sequence, measures: Sequence[tuple]
             derived = _day_key_filter(f[1], f[2] if len(f) > 2 else None)
             if derived is not None:
                 facts = facts.where(_filter(*derived))
-    rows = star_rows(StarModel(facts, model.date_dim, model.location_dim, model.crime_code_dim), fields)
+    rows = star_rows(replace(model, facts=facts), fields)
     for f in filters:
         rows = rows.where(_filter(*f))
     aggs = [_measure(m[1], m[2] if len(m) > 2 else None, m[3] if len(m) > 3 else None).alias(m[0])

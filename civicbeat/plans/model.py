@@ -14,8 +14,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicbeat.operators.joins import heavy_keys, key_totals
-from civicbeat.operators.star import StarModel
+from civicbeat.operators.joins import heavy_keys, ids_of, key_totals
+from civicbeat.operators.star import DimensionStats, StarModel
 from civicbeat.plans import clean as cleaning
 from civicbeat.plans import dimensions, extract, facts
 from civicbeat.plans.extract import CODE_COLUMNS, LOCATION_COLUMNS
@@ -179,8 +179,19 @@ class Warehouse:
         return facts.fact_union(self.incident_fact, self.unemployment_fact, self.graduation_fact,
                                 self.weather_fact)
 
+    def _dimension_stats(self, keys: facts.KeyStats, dim: DataFrame, columns: list[str],
+                         id_col: str) -> DimensionStats:
+        heavy_ids = None
+        if keys.heavy is not None:
+            heavy_ids = ids_of(keys.heavy, dim, columns, id_col)
+        return DimensionStats(keys.keys, heavy_ids)
+
     def star(self) -> StarModel:
-        return StarModel(self.fact_union, self.date_dim, self.location_dim, self.crime_code_dim)
+        return StarModel(
+            self.fact_union, self.date_dim, self.location_dim, self.crime_code_dim,
+            self._dimension_stats(self.location_keys, self.location_dim, LOCATION_COLUMNS, "location_id"),
+            self._dimension_stats(self.code_keys, self.crime_code_dim, CODE_COLUMNS, "code_id"),
+        )
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven warehouse tables by their stored names."""
