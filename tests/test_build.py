@@ -30,6 +30,23 @@ def test_build_twice_gives_identical_tables(spark, scratch_dir):
     assert spark.read.parquet(f"{target}/_profiles/incidents").count() == 16
 
 
+def test_kpis_from_the_stored_warehouse_equal_fresh_ones(spark, scratch_dir):
+    from civicbeat.plans import kpis
+    from civicbeat.sources.warehouse import open_warehouse, stored_star
+
+    landing = data_dir("sf0.001")
+    target = f"{scratch_dir}/wh"
+    build_warehouse(spark, landing, target)
+    stored = stored_star(spark, target)
+    fresh = Warehouse(spark, landing).star()
+    for kpi in (kpis.arrest_rate, kpis.crimes_vs_temperature, kpis.crimes_by_location,
+                kpis.crimes_vs_graduation, kpis.measure_counts):
+        assert diff(kpi(stored).collect(), kpi(fresh).collect()) is None
+    open_warehouse(spark, target, register_views=True)
+    n = spark.sql("SELECT count(*) FROM incident_fact f JOIN location_dim l USING (location_id)").first()[0]
+    assert n == fresh.facts.where("code_id IS NOT NULL").count()
+
+
 def test_empty_extract_stops_before_any_write(spark, scratch_dir):
     src = Landing(data_dir("sf0.001"))
     landing = f"{scratch_dir}/landing"
