@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from civicbeat.operators import profile as prof
 from civicbeat.operators.versions import version_summary
-from civicbeat.plans import audit, build, clean, extract, kpis
+from civicbeat.plans import audit, build, clean, extract, kpis, latency
 from civicbeat.plans.model import Warehouse
 from civicbeat.plans.profiles import indicator_profiles
 from civicbeat.session import new_work_dir, warehouse_root
@@ -334,3 +334,13 @@ def arrest_rate_by_crime_type(spark: SparkSession, landing_dir: str) -> DataFram
 
 def crimes_by_weekday(spark: SparkSession, landing_dir: str) -> DataFrame:
     return kpis.crimes_by_weekday(_star(spark, landing_dir))
+
+
+def arrest_rate_by_district_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Arrest percentage per district and month over the whole model."""
+    return kpis.arrest_rate_by_district_month(_star(spark, landing_dir))
+
+
+def late_arrivals_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per incident year: how many incidents reached the landing more than 30 days late."""
+    return latency.late_arrivals_by_year(Landing(landing_dir).incident_records(spark))

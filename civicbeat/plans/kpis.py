@@ -171,3 +171,12 @@ def crimes_by_weekday(model: StarModel) -> DataFrame:
         [("crime_count", "count_rows", None), ("active_days", "count_distinct", "full_date")],
         [("code_id", "not_null")])
     return out.withColumn("avg_per_active_day", F.col("crime_count") / F.col("active_days"))
+
+
+def arrest_rate_by_district_month(model: StarModel) -> DataFrame:
+    """Per district and month over the whole model: incidents, arrests and the
+    arrest percentage (100 * arrests / incidents with a known flag)."""
+    return star_query(
+        model, ["district", ("full_date", "month")],
+        [("incidents", "count_rows", None), ("arrests", "count_true", "arrest"),
+         ("percentage_arrested", "pct_true", "arrest")])
