@@ -90,18 +90,37 @@ def moments(df: DataFrame, columns: Sequence[str] | None = None, rounded: bool =
     return long.select("column_name", "n", *[r(F.col(f)).alias(f) for f in ("mean", "std", "min", "max")])
 
 
+# Spark's exact ``percentile`` keeps every distinct value with its count and
+# merges all of them in one task; it is used only below this many distinct
+# values (summed over the columns), estimated first with HyperLogLog++.
+PERCENTILE_MAX_DISTINCT = 2_000_000
+
+
+def _few_distinct(df: DataFrame, columns: Sequence[str]) -> bool:
+    est = df.agg(*[F.approx_count_distinct(_value(df, c)) for c in columns]).first()
+    return sum(int(v or 0) for v in est) <= PERCENTILE_MAX_DISTINCT
+
+
 def quartiles(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
               accuracy: int = 10000) -> DataFrame:
     """Per numeric column: p25, p50, p75.
 
     Exact mode interpolates linearly between order statistics at position
-    ``(n - 1) * p`` and rounds to 2 decimals (ties to even); it is computed
-    by a distributed selection (see ``operators.quantiles``).  Approximate
+    ``(n - 1) * p`` and rounds to 2 decimals (ties to even).  Inputs with few
+    distinct values use Spark's ``percentile``; larger ones a distributed
+    selection (see ``operators.quantiles``), so no task ever holds a whole
+    column.  Approximate
     mode returns values that occur in the column with rank error at most
     ``n / accuracy``, unrounded, from a bounded-size sketch per column.
     """
     columns = list(columns or numeric_columns(df))
-    if exact:
+    if exact and columns and _few_distinct(df, columns):
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        wide = df.agg(*[F.percentile(_value(df, c).cast("double"), probs).alias(f"q__{i}")
+                        for i, c in enumerate(columns)])
+        long = _reshape(wide, columns, {"q": "array<double>"})
+        r = round2_half_even
+    elif exact:
         long = exact_quantiles(df, columns)
         r = round2_half_even
     else:

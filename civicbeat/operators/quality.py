@@ -85,9 +85,3 @@ def cleaning_stats(df: DataFrame, tested: Sequence[str], key: Sequence[str] | No
         dup_keys = F.lit(None).cast("bigint")
     return stats.select("rows_in", "null_cells", "rows_dropped", "rows_out", "duplicate_rows",
                         dup_keys.alias("duplicate_keys"))
-
-
-def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """One-row frame with the surplus copies of whole rows."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-            .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")))

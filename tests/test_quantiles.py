@@ -24,3 +24,15 @@ def test_exact_quantiles_match_numpy(spark, seed):
             continue
         want = np.quantile(np.array(vals, dtype=float), [0.25, 0.5, 0.75], method="linear")
         assert np.allclose(got[name], want, rtol=1e-12, atol=1e-9)
+
+
+def test_both_exact_paths_agree(spark, monkeypatch):
+    from civicbeat.operators import profile
+
+    rng = random.Random(9)
+    rows = [(rng.choice([None, rng.random() * 100]), rng.randint(0, 20)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "a double, b long")
+    small = sorted(tuple(r) for r in profile.quartiles(df).collect())
+    monkeypatch.setattr(profile, "PERCENTILE_MAX_DISTINCT", 0)
+    large = sorted(tuple(r) for r in profile.quartiles(df).collect())
+    assert small == large
