@@ -21,7 +21,11 @@ from civicbeat.operators.versions import latest_per_key
 from civicbeat.plans.extract import CODE_COLUMNS, EXTRACT_COLUMNS, INCIDENT_COLUMNS, LOCATION_COLUMNS
 from civicbeat.operators.joins import lookup_id
 from civicbeat.sources.landing import INCIDENT_RECORDS_SCHEMA
-from civicbeat.streaming.store import VersionedTables
+from civicbeat.streaming.store import VersionedTables, bucket_of
+
+# Hash buckets of per-incident state; a batch rewrites only those it touches.
+# Raise it with the state size (each bucket is written by one task).
+STATE_BUCKETS = 16
 
 
 def _micros(col) -> F.Column:
@@ -37,12 +41,20 @@ def batch_starts(records: DataFrame, period: str = "quarter") -> list[int]:
     return sorted(r["s"] for r in starts.collect())
 
 
+def _touched(batch: DataFrame, buckets: int) -> list[int]:
+    """Buckets holding the batch's keys (at most ``buckets`` numbers)."""
+    return [r[0] for r in batch.select(bucket_of(F.col("unique_key"), buckets).alias("b")).distinct().collect()]
+
+
 def upsert_incidents(spark: SparkSession, records: DataFrame, state_dir: str,
-                     period: str = "quarter", max_batches: int | None = None) -> DataFrame:
+                     period: str = "quarter", max_batches: int | None = None,
+                     num_buckets: int = STATE_BUCKETS) -> DataFrame:
     """Merge ``records`` into the stored current-incident table at
     ``state_dir`` in batches of ``updated_on`` periods; return the table.
 
-    Each batch is committed as a new version recording the period applied.
+    The stored table is bucketed by a hash of ``unique_key``; a batch reads
+    and rewrites only the buckets its keys fall in.  Each batch is committed
+    as a new version recording the period applied.
     A restart skips the periods before the last committed one and applies
     that one again, which also picks up rows landed in it since: reapplying
     is harmless, as the merge keeps the greatest ``updated_on`` per key.
@@ -53,6 +65,7 @@ def upsert_incidents(spark: SparkSession, records: DataFrame, state_dir: str,
     starts = batch_starts(records, period)
     head = store.latest()
     version, done = (head[0], head[1]["through_micros"]) if head else (0, None)
+    buckets = head[1]["num_buckets"] if head else num_buckets
     applied = 0
     for i, lo in enumerate(starts):
         if done is not None and lo < done:
@@ -64,11 +77,13 @@ def upsert_incidents(spark: SparkSession, records: DataFrame, state_dir: str,
         if i + 1 < len(starts):
             cond = cond & (F.col("updated_on") < F.timestamp_micros(F.lit(starts[i + 1])))
         batch = records.where(cond)
-        current = store.read("state", INCIDENT_RECORDS_SCHEMA, version if version else None)
+        touched = _touched(batch, buckets)
+        current = store.read_buckets("state", INCIDENT_RECORDS_SCHEMA, touched)
         merged = latest_per_key(current.unionByName(batch), ["unique_key"], "updated_on", columns)
         version += 1
-        store.commit(version, {"state": merged}, {"through_micros": lo})
-    return store.read("state", INCIDENT_RECORDS_SCHEMA)
+        store.commit(version, {}, {"through_micros": lo, "num_buckets": buckets},
+                     bucketed={"state": merged.withColumn("bucket", bucket_of(F.col("unique_key"), buckets))})
+    return store.read_buckets("state", INCIDENT_RECORDS_SCHEMA)
 
 
 # ------------------------------------------------- daily counts from a stream
@@ -108,9 +123,10 @@ def apply_count_batch(store: VersionedTables, batch: DataFrame, batch_id: int) -
     if head and head[1]["batch_id"] >= batch_id:
         return
     version = head[0] if head else None
-    state = store.read("state", CONTRIBUTION_SCHEMA, version)
-    counts = store.read("counts", COUNTS_SCHEMA, version)
+    buckets = head[1]["num_buckets"] if head else STATE_BUCKETS
     incoming = _contributions(batch)
+    state = store.read_buckets("state", CONTRIBUTION_SCHEMA, _touched(incoming, buckets), head)
+    counts = store.read("counts", COUNTS_SCHEMA, version)
     i, s = incoming.alias("i"), state.alias("s")
     joined = i.join(s, F.col("i.unique_key") == F.col("s.unique_key"), "left")
     changed = joined.where(F.col("s.updated_on").isNull() | (F.col("i.updated_on") > F.col("s.updated_on")))
@@ -125,7 +141,8 @@ def apply_count_batch(store: VersionedTables, batch: DataFrame, batch_id: int) -
                   .where(F.col("incidents") > 0))
     new_state = latest_per_key(state.unionByName(incoming), ["unique_key"], "updated_on",
                                ["updated_on", "day", "district", "arrest"])
-    store.commit((version or 0) + 1, {"state": new_state, "counts": new_counts}, {"batch_id": batch_id})
+    store.commit((version or 0) + 1, {"counts": new_counts}, {"batch_id": batch_id, "num_buckets": buckets},
+                 bucketed={"state": new_state.withColumn("bucket", bucket_of(F.col("unique_key"), buckets))})
 
 
 def _stream_source(spark: SparkSession, landing_path: str, schema: T.StructType,
@@ -216,10 +233,11 @@ def apply_fact_batch(store: VersionedTables, fact_root: str, batch: DataFrame, b
     if head and head[1]["batch_id"] >= batch_id:
         return
     version = head[0] if head else None
-    seen = store.read("seen", SEEN_SCHEMA, version)
+    buckets = head[1]["num_buckets"] if head else STATE_BUCKETS
+    latest = latest_per_key(batch, ["unique_key"], "updated_on", ["updated_on"] + EXTRACT_COLUMNS)
+    seen = store.read_buckets("seen", SEEN_SCHEMA, _touched(latest, buckets), head)
     loc_dim = store.read("location_dim", LOCATION_DIM_SCHEMA, version)
     code_dim = store.read("crime_code_dim", CODE_DIM_SCHEMA, version)
-    latest = latest_per_key(batch, ["unique_key"], "updated_on", ["updated_on"] + EXTRACT_COLUMNS)
     newer = latest.join(seen.withColumnRenamed("updated_on", "__seen"), "unique_key", "left") \
         .where(F.col("__seen").isNull() | (F.col("updated_on") > F.col("__seen"))).drop("__seen")
     in_range = newer.where((F.col("date") >= F.lit(settings.INCIDENT_START))
@@ -233,9 +251,9 @@ def apply_fact_batch(store: VersionedTables, fact_root: str, batch: DataFrame, b
     fact.write.mode("overwrite").parquet(f"{fact_root}/batch_id={batch_id}")
     new_seen = latest_per_key(seen.unionByName(latest.select("unique_key", "updated_on")),
                               ["unique_key"], "updated_on", ["updated_on"])
-    store.commit((version or 0) + 1,
-                 {"seen": new_seen, "location_dim": loc_dim, "crime_code_dim": code_dim},
-                 {"batch_id": batch_id})
+    store.commit((version or 0) + 1, {"location_dim": loc_dim, "crime_code_dim": code_dim},
+                 {"batch_id": batch_id, "num_buckets": buckets},
+                 bucketed={"seen": new_seen.withColumn("bucket", bucket_of(F.col("unique_key"), buckets))})
 
 
 def incident_fact_stream(spark: SparkSession, landing_path: str, state_dir: str,

@@ -6,16 +6,29 @@ covers (for example the last applied batch).  Versions without a marker are
 leftovers of an interrupted run and are ignored (and overwritten by the
 retry).  File operations go through Hadoop's FileSystem API, so the folder
 may live on any storage the cluster can reach.
+
+A bucketed table is split by a hash of its key into a fixed number of
+buckets.  A version writes only the buckets its batch touched; the commit
+marker carries a manifest naming, for every bucket, the version that holds
+its current rows.  A batch thus rewrites the part of the state it changes,
+not the whole state.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The bucket of a key: a 64-bit hash modulo the bucket count."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -83,8 +96,47 @@ class VersionedTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table, version))
 
-    def commit(self, n: int, tables: dict[str, DataFrame], meta: dict) -> None:
-        """Write version ``n`` of every table, then mark it committed."""
+    def _written_buckets(self, path: str) -> list[int]:
+        """Buckets present in a written version, from its folder names."""
+        p = self._Path(path)
+        if not self._fs.exists(p):
+            return []
+        out = []
+        for status in self._fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                out.append(int(name[len("bucket="):]))
+        return sorted(out)
+
+    def read_buckets(self, table: str, schema: T.StructType, buckets: Sequence[int] | None = None,
+                     head: tuple[int, dict] | None = None) -> DataFrame:
+        """Current rows of a bucketed table, optionally of some buckets only."""
+        head = head if head is not None else self.latest()
+        manifest = head[1].get("buckets", {}).get(table, {}) if head else {}
+        wanted = None if buckets is None else {int(b) for b in buckets}
+        paths = [f"{self.path(table, v)}/bucket={b}" for b, v in sorted(manifest.items(), key=lambda x: int(x[0]))
+                 if wanted is None or int(b) in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, n: int, tables: dict[str, DataFrame], meta: dict,
+               bucketed: dict[str, DataFrame] | None = None) -> None:
+        """Write version ``n`` of every table, then mark it committed.
+
+        ``bucketed`` tables carry an int column ``bucket`` and hold only the
+        touched buckets; the manifest keeps older versions for the others.
+        """
         for table, df in tables.items():
             df.write.mode("overwrite").parquet(self.path(table, n))
-        self._write_marker(n, meta)
+        manifests = dict((self.latest() or (0, {}))[1].get("buckets", {}))
+        for table, df in (bucketed or {}).items():
+            # Rows of one bucket are written together: one set of files per
+            # touched bucket instead of one per task and bucket.
+            (df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(self.path(table, n)))
+            touched = self._written_buckets(self.path(table, n))
+            manifest = dict(manifests.get(table, {}))
+            manifest.update({str(b): n for b in touched})
+            manifests[table] = manifest
+        self._write_marker(n, {**meta, "buckets": manifests})

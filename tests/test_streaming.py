@@ -55,3 +55,18 @@ def test_weather_stream_newest_valid_fetch_wins_whatever_the_order(spark, scratc
         newest_first.where(F.col("__b") == b).drop("__b").coalesce(1).write.mode("append").parquet(landing)
     got = weather_stream(spark, landing, f"{scratch_dir}/state", max_files_per_trigger=1).collect()
     assert diff(got, extract.weather_daily(pages).collect()) is None
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, records, scratch_dir):
+    from civicbeat.streaming.store import VersionedTables
+
+    state = f"{scratch_dir}/state"
+    recent = records.where(F.col("updated_on") >= F.lit("2020-03-01").cast("timestamp"))
+    got = upsert_incidents(spark, recent, state, period="month", num_buckets=4096).collect()
+    assert diff(got, extract.current_incidents(recent).collect()) is None
+    head = VersionedTables(spark, state).latest()
+    manifest = head[1]["buckets"]["state"]
+    versions = set(manifest.values())
+    # Monthly batches touch few of the 4096 buckets, so the current rows are
+    # spread over many versions instead of being rewritten every time.
+    assert len(versions) > 3 and len(manifest) <= 4096
