@@ -19,7 +19,7 @@ from civicbeat import settings
 from civicbeat.functions.dates import unix_day_number
 from civicbeat.functions.geo import web_mercator_x, web_mercator_y
 from civicbeat.operators.star import StarModel, star_query
-from civicbeat.operators.trend import fit_lines, with_trend
+from civicbeat.operators.trend import with_trend
 
 KPI3_COLUMNS = ["district", "latitude", "longitude", "block", "crime_count", "max_beat",
                 "max_community_area", "max_ward"]
@@ -112,7 +112,10 @@ def forecast(monthly: DataFrame, start: dt.date = settings.FORECAST_START,
              months: int = settings.FORECAST_MONTHS) -> DataFrame:
     """Project the KPI 5 incident trend line over ``months`` months from ``start``."""
     points = _measure_points(monthly).where(F.col("measure") == "crime_count")
-    fit = fit_lines(points, ["measure"], "x", "value")
+    # A global aggregate has exactly one row, so the 12 months are returned
+    # (with NULL forecasts) even when there is nothing to fit.
+    fit = points.agg(F.regr_slope(F.col("value"), F.col("x")).alias("slope"),
+                     F.regr_intercept(F.col("value"), F.col("x")).alias("intercept"))
     month_starts = F.sequence(F.lit(start), F.add_months(F.lit(start), months - 1),
                               F.expr("INTERVAL 1 MONTH"))
     rows = fit.select("slope", "intercept", F.explode(month_starts).alias("month_start"))

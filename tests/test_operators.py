@@ -147,3 +147,18 @@ def test_lookup_splits_heavy_keys_and_matches_plain_join(spark):
     assert len(want) == 553
     assert rows_of(split) == want
     assert rows_of(whole) == want
+
+
+def test_forecast_has_twelve_months_even_without_a_fit(spark):
+    from civicbeat.plans.kpis import forecast
+
+    one = spark.createDataFrame([(dt.date(2019, 1, 1), 5, 4.0)], "month_start date, crime_count long, unemployment_rate double")
+    rows = forecast(one).collect()
+    assert len(rows) == 12 and all(r.forecast is None and r.slope is None for r in rows)
+    assert rows[0].month_start == dt.date(2020, 1, 1) and rows[-1].month_start == dt.date(2020, 12, 1)
+    none = one.where("false")
+    assert forecast(none).count() == 12
+    two = spark.createDataFrame([(dt.date(2019, 1, 1), 1, None), (dt.date(2019, 1, 3), 5, None)],
+                                "month_start date, crime_count long, unemployment_rate double")
+    r = forecast(two).first()
+    assert math.isclose(r.slope, 2.0) and math.isclose(r.forecast, r.intercept + 2.0 * 18262)
