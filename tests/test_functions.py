@@ -90,3 +90,17 @@ def test_web_mercator(spark):
     r = 6378137.0
     assert math.isclose(rows[1].x, r * math.radians(-87.63))
     assert math.isclose(rows[1].y, r * math.log(math.tan(math.pi / 4 + math.radians(41.88) / 2)))
+
+
+def test_calendar_matches_strftime_on_every_day(spark):
+    import duckdb
+
+    from tests.compare import diff
+
+    want = duckdb.sql("""
+        SELECT strftime(d, '%Y%m%d'), d, year(d), CAST(strftime(d, '%U') AS BIGINT), day(d), year(d),
+               CAST(quarter(d) AS VARCHAR), month(d), strftime(d, '%B'), strftime(d, '%w'), strftime(d, '%A'),
+               CASE WHEN dayofweek(d) IN (0, 6) THEN 0 ELSE 1 END
+        FROM (SELECT CAST(unnest(generate_series(DATE '2005-01-01', DATE '2025-01-01', INTERVAL 1 DAY)) AS DATE) AS d)
+    """).fetchall()
+    assert diff([tuple(r) for r in date_dim(spark).collect()], want) is None
