@@ -88,18 +88,22 @@ def graduation_rates_all_sheets(spark: SparkSession, landing_dir: str) -> DataFr
 # ----------------------------------------------------------------- extracts
 
 def extract_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The 16 warehouse columns of current incidents dated 2011-2019 (UTC, half-open); fails naming the feed when empty."""
     return Warehouse.open(spark, landing_dir).incidents_extract
 
 
 def extract_weather(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily temperature (F) and precipitation of the reference station, 2011-2019, TOBS paired with PRCP per day."""
     return Warehouse.open(spark, landing_dir).weather_extract
 
 
 def extract_unemployment(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The city's monthly unemployment rate for 2011-2019 from the latest release of each month."""
     return Warehouse.open(spark, landing_dir).unemployment_extract
 
 
 def extract_graduation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Nine yearly graduation rates from fixed cells of the city's cohort sheet."""
     return Warehouse.open(spark, landing_dir).graduation_extract
 
 
@@ -111,26 +115,32 @@ def check_non_empty(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- cleaning
 
 def clean_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The incident extract without rows missing any value; repeated rows kept."""
     return Warehouse.open(spark, landing_dir).incidents
 
 
 def clean_weather(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The weather extract without days missing a reading; repeated days kept."""
     return Warehouse.open(spark, landing_dir).weather
 
 
 def clean_unemployment(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The unemployment extract without months missing a rate."""
     return Warehouse.open(spark, landing_dir).unemployment
 
 
 def clean_graduation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The graduation extract without years missing a rate."""
     return Warehouse.open(spark, landing_dir).graduation
 
 
 def cleaning_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per feed: rows in, missing cells, dropped rows, rows out, surplus row and key repeats."""
     return clean.cleaning_report(Warehouse.open(spark, landing_dir).extracts())
 
 
 def dedup_incident_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Cleaned incidents with whole-row repeats kept once (optional cleaning mode)."""
     return clean.dedup_rows(Warehouse.open(spark, landing_dir).incidents)
 
 
@@ -157,36 +167,44 @@ def labor_series_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def profile_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The 17-field column profile of the incident extract."""
     return prof.profile_table(Warehouse.open(spark, landing_dir).incidents_extract)
 
 
 def profile_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The 17-field profile of the three indicator extracts' measures."""
     wh = Warehouse.open(spark, landing_dir)
     return indicator_profiles({"weather": wh.weather_extract, "unemployment": wh.unemployment_extract,
                                "graduation": wh.graduation_extract})
 
 
 def profile_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Non-null and null counts and shares of every landed incident column."""
     return prof.completeness(Landing(landing_dir).incident_records(spark))
 
 
 def profile_distinct(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Exact distinct non-null values of every landed incident column."""
     return prof.distinct_counts(Landing(landing_dir).incident_records(spark))
 
 
 def profile_moments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Mean, sample std, min and max of each numeric landed incident column."""
     return prof.moments(Landing(landing_dir).incident_records(spark))
 
 
 def profile_quartiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Exact interpolated quartiles of each numeric landed incident column."""
     return prof.quartiles(Landing(landing_dir).incident_records(spark), exact=True)
 
 
 def profile_quartiles_approx(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Approximate quartiles (1% rank error) of each numeric landed incident column."""
     return prof.quartiles(Landing(landing_dir).incident_records(spark), exact=False)
 
 
 def profile_size(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Logical size in MiB of every landed incident column and its share."""
     return prof.storage_size(Landing(landing_dir).incident_records(spark))
 
 
@@ -203,38 +221,47 @@ def profile_approx_distinct(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ----------------------------------------------------- dimensions and facts
 
 def dim_crime_code(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Offence-code dimension: distinct (fbi_code, primary_type) with ids from 1000 in key order."""
     return Warehouse.open(spark, landing_dir).crime_code_dim
 
 
 def dim_location(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Location dimension: distinct ten-column place tuples with ids from 1000 in key order."""
     return Warehouse.open(spark, landing_dir).location_dim
 
 
 def dim_date(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Calendar dimension, 2005-01-01 to 2025-01-01."""
     return Warehouse.open(spark, landing_dir).date_dim
 
 
 def fact_incident(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Incident fact: each cleaned incident with day key, location id, code id and flags."""
     return Warehouse.open(spark, landing_dir).incident_fact
 
 
 def fact_unemployment(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unemployment fact: each month's rate on every calendar day of the month."""
     return Warehouse.open(spark, landing_dir).unemployment_fact
 
 
 def fact_graduation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Graduation fact: each year's rate on every calendar day of the year."""
     return Warehouse.open(spark, landing_dir).graduation_fact
 
 
 def fact_weather(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Weather fact: each cleaned daily reading with its day key."""
     return Warehouse.open(spark, landing_dir).weather_fact
 
 
 def fact_union(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The four facts stacked by column name and tagged with their table."""
     return Warehouse.open(spark, landing_dir).fact_union
 
 
 def audit_key_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per fact-to-dimension key: duplicate dimension keys, NULL and orphan fact keys."""
     return audit.key_integrity(Warehouse.open(spark, landing_dir).tables())
 
 
@@ -251,6 +278,7 @@ def snapshot_model(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def preview_head(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The first five rows of each warehouse table, as JSON text."""
     return build.preview(Warehouse.open(spark, landing_dir).tables())
 
 
@@ -261,46 +289,57 @@ def _star(spark: SparkSession, landing_dir: str):
 
 
 def kpi_arrest_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """KPI 1: arrest percentage per district, 2019-01-01 to 2019-02-01 inclusive."""
     return kpis.arrest_rate(_star(spark, landing_dir))
 
 
 def kpi_crimes_vs_temperature(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """KPI 2: incidents and highest daily temperature per month, 2015-2019."""
     return kpis.crimes_vs_temperature(_star(spark, landing_dir))
 
 
 def kpi_crimes_by_location(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """KPI 3: incidents per map point with district and block, first quarter of 2019."""
     return kpis.crimes_by_location(_star(spark, landing_dir))
 
 
 def kpi_crimes_by_location_page(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """KPI 3 as saved on its page: district 1's points."""
     return kpis.crimes_by_location_page(_star(spark, landing_dir))
 
 
 def map_points_in_viewport(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """KPI 3 points inside the saved web-mercator map box."""
     return kpis.points_in_viewport(kpis.crimes_by_location(_star(spark, landing_dir)))
 
 
 def point_place_attribute(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per KPI 3 point: its kind of place if unique, '*' if several."""
     return kpis.point_place(_star(spark, landing_dir))
 
 
 def kpi_crimes_vs_graduation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """KPI 4: incidents and graduation rate per year, 2011-2019."""
     return kpis.crimes_vs_graduation(_star(spark, landing_dir))
 
 
 def kpi_crimes_vs_unemployment(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """KPI 5: incidents and unemployment rate per month, 2011-2019."""
     return kpis.crimes_vs_unemployment(_star(spark, landing_dir))
 
 
 def kpi_trend_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Least-squares trend lines of KPI 5's two measures against time."""
     return kpis.trend_lines(kpis.crimes_vs_unemployment(_star(spark, landing_dir)))
 
 
 def forecast_monthly_crimes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """KPI 5's incident trend line projected over the twelve months of 2020."""
     return kpis.forecast(kpis.crimes_vs_unemployment(_star(spark, landing_dir)))
 
 
 def kpi_measure_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per year: incidents, two declared code counts, arrests and non-arrests."""
     return kpis.measure_counts(_star(spark, landing_dir))
 
 
@@ -317,22 +356,27 @@ def star_query(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def district_centroids(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per district: incidents, average position and sum of ward numbers."""
     return kpis.district_centroids(_star(spark, landing_dir))
 
 
 def code_variety_by_district(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per district: incidents, distinct offence codes and distinct places."""
     return kpis.code_variety(_star(spark, landing_dir))
 
 
 def crimes_vs_weather_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per day: incidents, highest temperature and precipitation."""
     return kpis.crimes_vs_weather_daily(_star(spark, landing_dir))
 
 
 def arrest_rate_by_crime_type(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per offence category: incidents, arrests and arrest percentage."""
     return kpis.arrest_rate_by_type(_star(spark, landing_dir))
 
 
 def crimes_by_weekday(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per day of week: incidents, days with incidents and the average per such day."""
     return kpis.crimes_by_weekday(_star(spark, landing_dir))
 
 
