@@ -70,3 +70,20 @@ def test_upsert_rewrites_only_touched_buckets(spark, records, scratch_dir):
     # Monthly batches touch few of the 4096 buckets, so the current rows are
     # spread over many versions instead of being rewritten every time.
     assert len(versions) > 3 and len(manifest) <= 4096
+
+
+def test_weather_stream_resumes_after_a_stop(spark, scratch_dir):
+    pages = Landing(data_dir("odd")).weather_pages(spark)
+    landing = f"{scratch_dir}/pages"
+    state = f"{scratch_dir}/state"
+    half = pages.withColumn("__h", F.col("page_id") % 2)
+    half.where("__h = 0").drop("__h").coalesce(2).write.parquet(landing)
+    weather_stream(spark, landing, state, max_files_per_trigger=1)  # stops when caught up
+    half.where("__h = 1").drop("__h").coalesce(2).write.mode("append").parquet(landing)
+    got = weather_stream(spark, landing, state, max_files_per_trigger=1).collect()
+    assert diff(got, extract.weather_daily(pages).collect()) is None
+    from civicbeat.streaming.weather import stream_rejects
+
+    rejected = {r.page_id: r.reason for r in stream_rejects(spark, state).collect()}
+    expected = {r.page_id: r.reason for r in extract.page_rejects(extract.classify_pages(pages)).collect()}
+    assert rejected == expected
