@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicbeat.operators.star import StarModel
+from civicbeat.operators.star import DimensionStats, StarModel
 from civicbeat.plans.facts import fact_union
 
 TABLES = ("date_dim", "crime_code_dim", "location_dim", "incident_fact", "unemployment_fact",
@@ -28,7 +28,13 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str, register_views: bool
 
 
 def stored_star(spark: SparkSession, warehouse_dir: str) -> StarModel:
-    """The analysis model over the stored warehouse tables."""
+    """The analysis model over the stored warehouse tables.
+
+    The two keyed dimensions are counted (Parquet answers from file
+    metadata), so joins can broadcast them when the count allows and leave
+    larger ones to the shuffle join with adaptive skew handling.
+    """
     t = open_warehouse(spark, warehouse_dir)
     facts = fact_union(t["incident_fact"], t["unemployment_fact"], t["graduation_rate_fact"], t["weather_fact"])
-    return StarModel(facts, t["date_dim"], t["location_dim"], t["crime_code_dim"])
+    return StarModel(facts, t["date_dim"], t["location_dim"], t["crime_code_dim"],
+                     DimensionStats(t["location_dim"].count()), DimensionStats(t["crime_code_dim"].count()))
