@@ -229,12 +229,22 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Per column: approximate distinct non-NULL count (HyperLogLog++) and exact row count."""
+    """Per column: approximate distinct non-NULL count (HyperLogLog++) and exact row count.
+
+    Values of all columns are stacked as (column, 64-bit hash of the value)
+    and sketched by one grouped aggregate, so the plan holds a single sketch
+    whatever the number of columns (a sketch at 1% error has over a thousand
+    buffer fields; one per column would bloat the generated code).
+    """
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.approx_count_distinct(F.col(c), rsd).alias(f"approx_distinct__{i}")
-             for i, c in enumerate(columns)]
-    wide = df.agg(*aggs)
-    for i in range(len(columns)):
-        wide = wide.withColumn(f"row_count__{i}", F.col("__rows"))
-    return _reshape(wide, columns, {"approx_distinct": "bigint", "row_count": "bigint"})
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("col"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for i, c in enumerate(columns)])))
+    sketched = stacked.groupBy("col").agg(
+        F.approx_count_distinct("h", rsd).alias("approx_distinct"),
+        F.count(F.lit(1)).alias("row_count"))
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "col int, column_name string")
+    return names.join(F.broadcast(sketched), "col", "left").orderBy("col").select(
+        "column_name",
+        F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
