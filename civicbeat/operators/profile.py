@@ -97,8 +97,10 @@ PERCENTILE_MAX_DISTINCT = 2_000_000
 
 
 def _few_distinct(df: DataFrame, columns: Sequence[str]) -> bool:
-    est = df.agg(*[F.approx_count_distinct(_value(df, c)) for c in columns]).first()
-    return sum(int(v or 0) for v in est) <= PERCENTILE_MAX_DISTINCT
+    """Whether the columns' estimated distinct values (one row per column) stay under the bound."""
+    est = approx_distinct(df.select(*[_value(df, c).alias(c) for c in columns]), columns, rsd=0.05)
+    total = est.agg(F.sum("approx_distinct")).first()[0]
+    return int(total or 0) <= PERCENTILE_MAX_DISTINCT
 
 
 def quartiles(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
