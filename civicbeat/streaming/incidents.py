@@ -10,6 +10,7 @@ whenever it arrives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,28 +161,53 @@ def _stream_source(spark: SparkSession, landing_path: str, schema: T.StructType,
     return reader.parquet(landing_path)
 
 
-def _run_stream(spark: SparkSession, landing_path: str, checkpoint: str, handler,
-                max_files_per_trigger: int | None, schema: T.StructType) -> None:
+def _start_stream(spark: SparkSession, landing_path: str, checkpoint: str, handler,
+                  max_files_per_trigger: int | None, schema: T.StructType,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream: until caught up (default), or every ``processing_time``."""
     stream = _stream_source(spark, landing_path, schema, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
 
 
-def daily_district_counts(spark: SparkSession, landing_path: str, state_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the counting stream over everything landed so far; return the counts."""
-    store = VersionedTables(spark, f"{state_dir}/tables")
+def _run_stream(spark: SparkSession, landing_path: str, checkpoint: str, handler,
+                max_files_per_trigger: int | None, schema: T.StructType) -> None:
+    _start_stream(spark, landing_path, checkpoint, handler, max_files_per_trigger, schema).awaitTermination()
+
 
+def _count_handler(store: VersionedTables):
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             apply_count_batch(store, batch, batch_id)
         finally:
             batch.unpersist()
+    return handler
 
-    _run_stream(spark, landing_path, f"{state_dir}/checkpoint", handler, max_files_per_trigger,
+
+def start_daily_district_counts(spark: SparkSession, landing_path: str, state_dir: str,
+                                processing_time: str = "1 minute",
+                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the district counts up to date as files land; returns the running query.
+
+    The current counts are ``read_district_counts(spark, state_dir)`` at any time.
+    """
+    store = VersionedTables(spark, f"{state_dir}/tables")
+    return _start_stream(spark, landing_path, f"{state_dir}/checkpoint", _count_handler(store),
+                         max_files_per_trigger, INCIDENT_RECORDS_SCHEMA, processing_time)
+
+
+def read_district_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The last committed district counts of a counting stream."""
+    return VersionedTables(spark, f"{state_dir}/tables").read("counts", COUNTS_SCHEMA)
+
+
+def daily_district_counts(spark: SparkSession, landing_path: str, state_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the counting stream over everything landed so far; return the counts."""
+    store = VersionedTables(spark, f"{state_dir}/tables")
+    _run_stream(spark, landing_path, f"{state_dir}/checkpoint", _count_handler(store), max_files_per_trigger,
                 INCIDENT_RECORDS_SCHEMA)
     return store.read("counts", COUNTS_SCHEMA)
 

@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from civicbeat import settings
 from civicbeat.functions.dates import local_day
 from civicbeat.functions.numbers import celsius_tenths_to_fahrenheit, divide_by_inch
 from civicbeat.plans.extract import REQUEST_KEYS, classify_pages
 from civicbeat.sources.landing import WEATHER_PAGES_SCHEMA
-from civicbeat.streaming.incidents import _run_stream
+from civicbeat.streaming.incidents import _run_stream, _start_stream
 from civicbeat.streaming.store import VersionedTables
 
 HEADER_COLUMNS = ["page_id", *REQUEST_KEYS, "fetched_at"]
@@ -82,6 +83,30 @@ def apply_page_batch(spark: SparkSession, store: VersionedTables, root: str, bat
     store.commit((head[0] if head else 0) + 1, {}, {"batch_id": batch_id})
 
 
+def start_weather_stream(spark: SparkSession, landing_path: str, state_dir: str,
+                         processing_time: str = "1 minute",
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the daily table up to date as pages land; returns the running query.
+
+    The daily table is ``read_weather_daily(spark, state_dir)`` at any time.
+    """
+    store = VersionedTables(spark, f"{state_dir}/tables")
+    root = f"{state_dir}/data"
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        apply_page_batch(spark, store, root, batch, batch_id)
+
+    return _start_stream(spark, landing_path, f"{state_dir}/checkpoint", handler, max_files_per_trigger,
+                         WEATHER_PAGES_SCHEMA, processing_time)
+
+
+def read_weather_daily(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The daily table written so far by a weather stream."""
+    if VersionedTables(spark, f"{state_dir}/tables").latest() is None:
+        return spark.createDataFrame([], DAILY_SCHEMA).select("station_id", "date", "temp", "prcp")
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{state_dir}/data/daily").select("station_id", "date", "temp", "prcp")
+
+
 def weather_stream(spark: SparkSession, landing_path: str, state_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the page stream over everything landed so far; return the daily table."""
@@ -93,9 +118,7 @@ def weather_stream(spark: SparkSession, landing_path: str, state_dir: str,
 
     _run_stream(spark, landing_path, f"{state_dir}/checkpoint", handler, max_files_per_trigger,
                 WEATHER_PAGES_SCHEMA)
-    if store.latest() is None:
-        return spark.createDataFrame([], DAILY_SCHEMA).select("station_id", "date", "temp", "prcp")
-    return spark.read.schema(DAILY_SCHEMA).parquet(f"{root}/daily").select("station_id", "date", "temp", "prcp")
+    return read_weather_daily(spark, state_dir)
 
 
 def stream_rejects(spark: SparkSession, state_dir: str) -> DataFrame:

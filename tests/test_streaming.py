@@ -87,3 +87,21 @@ def test_weather_stream_resumes_after_a_stop(spark, scratch_dir):
     rejected = {r.page_id: r.reason for r in stream_rejects(spark, state).collect()}
     expected = {r.page_id: r.reason for r in extract.page_rejects(extract.classify_pages(pages)).collect()}
     assert rejected == expected
+
+
+def test_continuous_counting_picks_up_new_files(spark, records, scratch_dir):
+    from civicbeat.streaming.incidents import read_district_counts, start_daily_district_counts
+
+    landing = f"{scratch_dir}/landing"
+    state = f"{scratch_dir}/state"
+    shuffled = records.withColumn("__part", (F.rand(3) * 2).cast("int"))
+    shuffled.where("__part = 0").drop("__part").coalesce(1).write.parquet(landing)
+    query = start_daily_district_counts(spark, landing, state, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        shuffled.where("__part = 1").drop("__part").coalesce(1).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = read_district_counts(spark, state).collect()
+    assert diff(got, _expected_counts(records).collect()) is None
