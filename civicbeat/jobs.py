@@ -262,7 +262,9 @@ def fact_union(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def audit_key_integrity(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per fact-to-dimension key: duplicate dimension keys, NULL and orphan fact keys."""
-    return audit.key_integrity(Warehouse.open(spark, landing_dir).tables())
+    wh = Warehouse.open(spark, landing_dir)
+    return audit.key_integrity(wh.tables(), {"location_dim": wh.location_keys.keys,
+                                             "crime_code_dim": wh.code_keys.keys})
 
 
 def build_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:

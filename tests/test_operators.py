@@ -162,3 +162,26 @@ def test_forecast_has_twelve_months_even_without_a_fit(spark):
                                 "month_start date, crime_count long, unemployment_rate double")
     r = forecast(two).first()
     assert math.isclose(r.slope, 2.0) and math.isclose(r.forecast, r.intercept + 2.0 * 18262)
+
+
+def test_key_integrity_finds_duplicates_nulls_and_orphans(spark):
+    from civicbeat.plans.audit import key_integrity
+    from civicbeat.plans.dimensions import date_dim
+
+    # Made-up tables with deliberately broken keys.
+    loc = spark.createDataFrame([(1000, "A"), (1000, "B"), (1001, "C")], "location_id long, block string")
+    codes = spark.createDataFrame([(1000, "14")], "code_id long, fbi_code string")
+    inc = spark.createDataFrame([("20190101", 1000, 1000), ("20190101", None, 1000), ("20190101", 2000, 1001),
+                                 ("19990101", 1001, None)], "date_id string, location_id long, code_id long")
+    empty = spark.createDataFrame([], "date_id string")
+    tables = {"location_dim": loc, "crime_code_dim": codes, "date_dim": date_dim(spark), "incident_fact": inc,
+              "unemployment_fact": empty, "graduation_rate_fact": empty, "weather_fact": empty}
+    for rows in (None, {"location_dim": 2, "crime_code_dim": 1}, {"location_dim": 10**9, "crime_code_dim": 10**9}):
+        got = {(r.fact_table, r.key_column): r for r in key_integrity(tables, rows).collect()}
+        loc_row = got[("incident_fact", "location_id")]
+        assert (loc_row.dim_duplicate_keys, loc_row.null_keys, loc_row.orphan_rows, loc_row.passed) == (1, 1, 1, False)
+        code_row = got[("incident_fact", "code_id")]
+        assert (code_row.dim_duplicate_keys, code_row.null_keys, code_row.orphan_rows) == (0, 1, 1)
+        date_row = got[("incident_fact", "date_id")]
+        assert (date_row.null_keys, date_row.orphan_rows) == (0, 1)
+        assert got[("weather_fact", "date_id")].passed
