@@ -94,7 +94,8 @@ def extract_incidents(records: DataFrame, start=settings.INCIDENT_START,
 
 # ------------------------------------------------------------------ weather
 
-READING_FIELDS = "array<variant>"
+# Type the results array is read as: one VARIANT per reading.
+RESULTS_TYPE = "array<variant>"
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     first reason a page cannot be used, before choosing among fetches:
     'status', 'unparseable' or 'no_results' (NULL when the page is valid)."""
     doc = F.try_parse_json(F.col("body"))
-    results = F.try_variant_get(doc, "$.results", READING_FIELDS)
+    results = F.try_variant_get(doc, "$.results", RESULTS_TYPE)
     ok_status = F.coalesce(F.col("http_status") == F.lit(200), F.lit(False))
     reason = (F.when(~ok_status, F.lit("status"))
               .when(F.col("body").isNull() | doc.isNull(), F.lit("unparseable"))

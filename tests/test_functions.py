@@ -77,7 +77,7 @@ def test_utc_day_ignores_session_zone(spark):
     df = spark.createDataFrame([(instant,)], "ts timestamp")
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
         assert df.select(day_key(utc_day(F.col("ts")))).first()[0] == "20190201"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
