@@ -168,14 +168,16 @@ def labor_series_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def profile_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 17-field column profile of the incident extract."""
-    return prof.profile_table(Warehouse.open(spark, landing_dir).incidents_extract)
+    wh = Warehouse.open(spark, landing_dir)
+    extracted = wh.incidents_extract
+    return prof.profile_table(extracted, row_count=wh.row_counts.get("incidents"))
 
 
 def profile_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 17-field profile of the three indicator extracts' measures."""
     wh = Warehouse.open(spark, landing_dir)
     return indicator_profiles({"weather": wh.weather_extract, "unemployment": wh.unemployment_extract,
-                               "graduation": wh.graduation_extract})
+                               "graduation": wh.graduation_extract}, row_counts=wh.row_counts)
 
 
 def profile_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def _few_distinct(df: DataFrame, columns: Sequence[str]) -> bool:
 
 
 def quartiles(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
-              accuracy: int = 10000) -> DataFrame:
+              accuracy: int = 10000, row_count: int | None = None) -> DataFrame:
     """Per numeric column: p25, p50, p75.
 
     Exact mode interpolates linearly between order statistics at position
@@ -114,9 +114,12 @@ def quartiles(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
     column.  Approximate
     mode returns values that occur in the column with rank error at most
     ``n / accuracy``, unrounded, from a bounded-size sketch per column.
+    ``row_count``, when known, can prove the input small without an estimate.
     """
     columns = list(columns or numeric_columns(df))
-    if exact and columns and _few_distinct(df, columns):
+    # A known row count bounds the distinct values without an estimate.
+    known_small = row_count is not None and row_count * len(columns) <= PERCENTILE_MAX_DISTINCT
+    if exact and columns and (known_small or _few_distinct(df, columns)):
         probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
         wide = df.agg(*[F.percentile(_value(df, c).cast("double"), probs).alias(f"q__{i}")
                         for i, c in enumerate(columns)])
@@ -172,7 +175,8 @@ PROFILE_COLUMNS = [
 ]
 
 
-def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
+                  row_count: int | None = None) -> DataFrame:
     """The 17-field column profile: size, completeness, cardinality and, for
     numeric columns only, rounded mean, std, min, quartiles and max.
 
@@ -215,7 +219,8 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
     distinct = distinct_counts(df, columns)
     out = long.join(distinct, "column_name")
     if numeric:
-        out = out.join(quartiles(df, [c for c in columns if c in numeric], exact=exact), "column_name", "left")
+        out = out.join(quartiles(df, [c for c in columns if c in numeric], exact=exact, row_count=row_count),
+                       "column_name", "left")
     else:
         out = out.select("*", *[F.lit(None).cast("double").alias(f) for f in ("p25", "p50", "p75")])
     total = F.sum("col_memory").over(Window.partitionBy(F.lit(0)))

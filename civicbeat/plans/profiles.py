@@ -14,19 +14,27 @@ INDICATOR_MEASURES = {
 }
 
 
-def extract_profiles(extracts: dict[str, DataFrame], exact: bool = True) -> dict[str, DataFrame]:
-    """The 17-field profile of every extract (indicators: measure columns only)."""
+def extract_profiles(extracts: dict[str, DataFrame], exact: bool = True,
+                     row_counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """The 17-field profile of every extract (indicators: measure columns only).
+
+    ``row_counts`` (known extract sizes) let small inputs skip the estimate
+    that chooses the exact quartile method.
+    """
+    counts = row_counts or {}
     out = {}
     for feed, df in extracts.items():
-        out[feed] = profile_table(df, INDICATOR_MEASURES.get(feed), exact=exact)
+        out[feed] = profile_table(df, INDICATOR_MEASURES.get(feed), exact=exact, row_count=counts.get(feed))
     return out
 
 
-def indicator_profiles(extracts: dict[str, DataFrame], exact: bool = True) -> DataFrame:
+def indicator_profiles(extracts: dict[str, DataFrame], exact: bool = True,
+                       row_counts: dict[str, int] | None = None) -> DataFrame:
     """Profiles of the three indicator extracts, stacked with a ``feed`` column."""
+    counts = row_counts or {}
     out = None
     for feed, columns in INDICATOR_MEASURES.items():
-        prof = profile_table(extracts[feed], columns, exact=exact)
+        prof = profile_table(extracts[feed], columns, exact=exact, row_count=counts.get(feed))
         part = prof.select(F.lit(feed).alias("feed"), *prof.columns)
         out = part if out is None else out.unionByName(part)
     return out
