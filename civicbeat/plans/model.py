@@ -20,7 +20,7 @@ from civicbeat.plans import clean as cleaning
 from civicbeat.plans import dimensions, extract, facts
 from civicbeat.plans.extract import CODE_COLUMNS, LOCATION_COLUMNS
 from civicbeat.sources.landing import FEED_SCHEMAS, Landing
-from civicbeat.sources.storage import stage
+from civicbeat.sources.storage import collect_stages, remove_folders, stage
 
 
 def landing_fingerprint(spark: SparkSession, landing: Landing) -> tuple:
@@ -56,6 +56,7 @@ class Warehouse:
         self.landing = landing if isinstance(landing, Landing) else Landing(landing)
         self.staged = staged
         self.row_counts: dict[str, int] = {}
+        self._staged: list[str] = []
 
     @classmethod
     def open(cls, spark: SparkSession, landing: Landing | str) -> "Warehouse":
@@ -75,10 +76,20 @@ class Warehouse:
 
     def _fix(self, df: DataFrame, feed: str) -> DataFrame:
         if self.staged:
-            df = stage(df, f"extract_{feed}", self.spark)
+            with collect_stages() as made:
+                df = stage(df, f"extract_{feed}", self.spark)
+            self._staged += made
         self.row_counts[feed] = extract.require_rows(df, feed)
         return df
 
+    def release(self) -> None:
+        """Delete the staged intermediates this model wrote; the model and
+        every DataFrame derived from it are unusable afterwards."""
+        remove_folders(self.spark, self._staged)
+        self._staged = []
+        for key in [k for k, v in _BUILT.items() if v is self]:
+            del _BUILT[key]
+
     # ----------------------------------------------------------- extracts
     @cached_property
     def incidents_extract(self) -> DataFrame:
@@ -128,11 +139,17 @@ class Warehouse:
 
     @cached_property
     def _numbered_codes(self) -> DataFrame:
-        return dimensions.numbered_keys(self.incidents, CODE_COLUMNS, "code_id", name="crime_code_dim")
+        with collect_stages() as made:
+            out = dimensions.numbered_keys(self.incidents, CODE_COLUMNS, "code_id", name="crime_code_dim")
+        self._staged += made
+        return out
 
     @cached_property
     def _numbered_locations(self) -> DataFrame:
-        return dimensions.numbered_keys(self.incidents, LOCATION_COLUMNS, "location_id", name="location_dim")
+        with collect_stages() as made:
+            out = dimensions.numbered_keys(self.incidents, LOCATION_COLUMNS, "location_id", name="location_dim")
+        self._staged += made
+        return out
 
     @cached_property
     def crime_code_dim(self) -> DataFrame:

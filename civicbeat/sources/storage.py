@@ -8,20 +8,48 @@ a lost executor only costs the work since the last stage.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicbeat.session import new_work_dir
 
 
+_COLLECTORS: list[list[str]] = []
+
+
+@contextmanager
+def collect_stages():
+    """Collect the folders that ``stage`` creates inside the block."""
+    made: list[str] = []
+    _COLLECTORS.append(made)
+    try:
+        yield made
+    finally:
+        _COLLECTORS.remove(made)
+
+
 def stage(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``df`` to a new folder below the shared root and read it back."""
     spark = spark or df.sparkSession
-    path = f"{new_work_dir(spark, 'stage')}/{name}"
+    folder = new_work_dir(spark, "stage")
+    path = f"{folder}/{name}"
     df.write.mode("overwrite").parquet(path)
+    for made in _COLLECTORS:
+        made.append(folder)
     return spark.read.parquet(path)
 
 
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders this process created (never paths from arguments or data)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(conf).delete(path, True)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` completely and return the rows written.
 

@@ -69,3 +69,16 @@ def test_kpis_from_snapshot_equal_fresh_model(spark, scratch_dir):
     assert counts["model_facts"] == fresh.facts.count()
     for kpi in (arrest_rate, crimes_vs_unemployment):
         assert diff(kpi(stored).collect(), kpi(fresh).collect()) is None
+
+
+def test_release_removes_only_the_models_own_stages(spark):
+    import os
+
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    n = wh.incident_fact.count()
+    assert n > 0 and len(wh._staged) >= 3
+    folders = list(wh._staged)
+    assert all(os.path.isdir(f) for f in folders)
+    wh.release()
+    assert not any(os.path.exists(f) for f in folders)
+    assert os.path.isdir(data_dir("sf0.001"))
