@@ -27,7 +27,11 @@ def collect_stages():
     try:
         yield made
     finally:
-        _COLLECTORS.remove(made)
+        # Remove this very list: nested collectors may hold equal contents.
+        for i in range(len(_COLLECTORS) - 1, -1, -1):
+            if _COLLECTORS[i] is made:
+                del _COLLECTORS[i]
+                break
 
 
 def stage(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
