@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicbeat.session import new_work_dir
+
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 4 << 20  # compressed bytes of records that are written at once
 STEP = 1 << 16  # compressed bytes that the reader inflates at once
@@ -141,3 +143,10 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(read, RECORDS)
+
+
+def archived_pages(pages: DataFrame) -> DataFrame:
+    """Write all pages to new archives in the shared folder, read them back, and return what each record says."""
+    folder = new_work_dir(pages.sparkSession, "archives")
+    write_archives(pages, folder)
+    return read_archives(pages.sparkSession, folder, with_payload=False).drop("payload")
