@@ -228,8 +228,20 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, start: np.ndarray, size
     return common
 
 
-def compare_shard(part: pa.Table, open_names: np.ndarray) -> pa.RecordBatch:
-    """Repeated windows of a shard, as spans, and the first occurrences that other shards may have too, with hashes."""
+def runs(doc: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """Windows as runs: document, first window, and number of windows that follow each other."""
+    order = np.lexsort((at, doc))
+    doc, at = doc[order], at[order]
+    cut = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(doc) != 0)])[:len(doc)])
+    last = np.append(cut[1:], len(doc))[:len(cut)] - 1
+    return [doc[cut], at[cut], at[last] - at[cut] + 1]
+
+
+def compare_shard(part: pa.Table, open_names: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Runs of repeated windows, and the first occurrences that other shards may have too.
+
+    The latter are packed by hash, in one row for each of ``parts``.
+    """
     column = part["segment"].combine_chunks()
     text = np.frombuffer(b"".join(x.as_py() for x in column), np.uint8)
     windows = part["windows"].to_numpy().astype(np.int64)
@@ -255,22 +267,24 @@ def compare_shard(part: pa.Table, open_names: np.ndarray) -> pa.RecordBatch:
     again &= (doc[order] != doc[order[first]]) | (at[order] != at[order[first]])
     repeat = np.zeros(len(text), bool)
     repeat[order[again]] = True
-    out = np.flatnonzero(repeat)
-    cut = np.flatnonzero(np.concatenate([[True], (np.diff(out) > 1) | (np.diff(at[out]) != 1) | (np.diff(doc[out]) != 0)])[:len(out)])
-    lengths = np.diff(np.append(cut, len(out)))
-    owner = np.zeros(len(text), bool)
-    owner[start[segment] + place] = np.isin(part["name"].to_numpy()[segment], open_names)
-    ask = np.flatnonzero(owner & ~repeat)
+    found = runs(doc[repeat], at[repeat])
+    is_open = np.zeros(len(text), bool)
+    is_open[start[segment] + place] = np.isin(part["name"].to_numpy()[segment], open_names)
+    ask = np.flatnonzero(is_open & ~repeat)
     hashes = [Sums(text, kind).hash(ask, ask + LENGTH).view(np.int64) for kind in (0, 1)]
-    nothing = np.zeros(len(cut), np.int64)
+    to = (hashes[0] & 0xFFFFFFFF) % parts
+    order = np.argsort(to, kind="stable")
+    packed = np.stack([*hashes, doc[ask], at[ask]], 1)[order]
+    used, first = np.unique(to[order], return_index=True)
+    blobs = [x.tobytes() for x in np.split(packed, first[1:])] if len(used) else []
+    nothing = [None] * len(used)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(x)) for x in (
-            (doc[out[cut]], doc[ask]), (at[out[cut]], at[ask]), (lengths, np.ones(len(ask), np.int64)),
-            (nothing, hashes[0]), (nothing, hashes[1]), (np.zeros(len(cut), bool), np.ones(len(ask), bool)))],
-        ["doc_id", "at", "windows", "h1", "h2", "open"])
+        [*(pa.array([*x.tolist(), *nothing], pa.int64()) for x in found),
+         pa.array([None] * len(found[0]) + used.tolist(), pa.int32()), pa.array([None] * len(found[0]) + blobs, pa.binary())],
+        ["doc_id", "at", "windows", "part", "packed"])
 
 
-def compare_segments(cut: DataFrame) -> DataFrame:
+def compare_segments(cut: DataFrame, parts: int) -> DataFrame:
     """Step three on ``cut`` (name, hash, doc_id, at, windows, segment), in shards of whole names where they fit."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -280,28 +294,29 @@ def compare_segments(cut: DataFrame) -> DataFrame:
                 size += part["segment"].nbytes
                 if size >= SHARD:
                     table = pa.Table.from_batches(waiting)
-                    yield compare_shard(table, table["name"].take([0, len(table) - 1]).to_numpy())
+                    yield compare_shard(table, table["name"].take([0, len(table) - 1]).to_numpy(), parts)
                     waiting, size = [], 0
         if waiting:
             table = pa.Table.from_batches(waiting)
-            yield compare_shard(table, table["name"].take([0, len(table) - 1]).to_numpy())
+            yield compare_shard(table, table["name"].take([0, len(table) - 1]).to_numpy(), parts)
 
     return cut.repartitionByRange("name", "hash").sortWithinPartitions("name", "hash").mapInArrow(
-        compare, "doc_id bigint, at bigint, windows bigint, h1 bigint, h2 bigint, open boolean")
+        compare, "doc_id bigint, at bigint, windows bigint, part int, packed binary")
 
 
-def merge_shards(opened: DataFrame) -> DataFrame:
-    """Windows that some other shard has at an earlier place."""
+def merge_shards(packed: DataFrame) -> DataFrame:
+    """Runs of windows that some other shard has at an earlier place."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema=pa.schema([(c, pa.int64()) for c in ("doc_id", "at", "h1", "h2")]))
-        doc, at, h1, h2 = (table[c].to_numpy() for c in ("doc_id", "at", "h1", "h2"))
+        blobs = [np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 4) for batch in batches for x in batch["packed"]]
+        h1, h2, doc, at = np.concatenate([np.empty((0, 4), np.int64), *blobs]).T
         order = np.lexsort((at, doc, h2, h1))
         new = np.flatnonzero(changes(h1[order], h2[order]))
         first = order[new[np.searchsorted(new, np.arange(len(order)), "right") - 1]] if len(order) else order
         later = (doc[order] != doc[first]) | (at[order] != at[first])
-        yield pa.RecordBatch.from_arrays([pa.array(doc[order][later]), pa.array(at[order][later])], ["doc_id", "at"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in runs(doc[order][later], at[order][later])],
+                                         ["doc_id", "at", "windows"])
 
-    return opened.select("doc_id", "at", "h1", "h2").repartition("h1").mapInArrow(merge, "doc_id bigint, at bigint")
+    return packed.select("part", "packed").repartition("part").mapInArrow(merge, "doc_id bigint, at bigint, windows bigint")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -326,10 +341,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     texts = documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id")
     compared = stage(compare_segments(stage(texts.mapInArrow(
-        cut, "doc_id bigint, at bigint, windows int, name bigint, hash bigint, segment binary"), "shared_segments")), "compared")
+        cut, "doc_id bigint, at bigint, windows int, name bigint, hash bigint, segment binary"), "shared_segments"), parts), "compared")
     windows = found.where("not shared").select("doc_id", "at", "windows").union(
-        compared.where("not open").select("doc_id", "at", "windows")).union(
-        merge_shards(compared.where("open")).select("doc_id", "at", F.lit(1)))
+        compared.where("part is null").select("doc_id", "at", "windows")).union(
+        merge_shards(compared.where("part is not null")))
     return windows.groupBy("doc_id").agg(F.collect_list(F.struct(
         F.col("at").alias("start"), (F.col("at") + F.col("windows") + LENGTH - 1).alias("end"))).alias("spans"))
 
