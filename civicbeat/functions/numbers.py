@@ -21,9 +21,14 @@ def round2_half_even(c: Column) -> Column:
     return F.rint(c * F.lit(100.0)) / F.lit(100.0)
 
 
+def strip(text: Column) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
 def parse_integer_text(text: Column) -> Column:
     """Trimmed text holding an integer, as bigint; NULL otherwise."""
-    t = F.trim(text)
+    t = strip(text)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
@@ -33,7 +38,7 @@ def parse_decimal_text(text: Column) -> Column:
     White space is trimmed and one trailing '%' removed; no rescaling, so
     '0.548' stays 0.548 and '76.6%' becomes 76.6.
     """
-    t = F.trim(F.regexp_replace(F.trim(text), "%$", ""))
+    t = strip(F.regexp_replace(strip(text), r"%\z", ""))
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 

@@ -170,14 +170,14 @@ def profile_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 17-field column profile of the incident extract."""
     wh = Warehouse.open(spark, landing_dir)
     extracted = wh.incidents_extract
-    return prof.profile_table(extracted, row_count=wh.row_counts.get("incidents"))
+    return prof.profile_table(extracted)
 
 
 def profile_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 17-field profile of the three indicator extracts' measures."""
     wh = Warehouse.open(spark, landing_dir)
     return indicator_profiles({"weather": wh.weather_extract, "unemployment": wh.unemployment_extract,
-                               "graduation": wh.graduation_extract}, row_counts=wh.row_counts)
+                               "graduation": wh.graduation_extract})
 
 
 def profile_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -90,42 +90,19 @@ def moments(df: DataFrame, columns: Sequence[str] | None = None, rounded: bool =
     return long.select("column_name", "n", *[r(F.col(f)).alias(f) for f in ("mean", "std", "min", "max")])
 
 
-# Spark's exact ``percentile`` keeps every distinct value with its count and
-# merges all of them in one task; it is used only below this many distinct
-# values (summed over the columns), estimated first with HyperLogLog++.
-PERCENTILE_MAX_DISTINCT = 2_000_000
-
-
-def _few_distinct(df: DataFrame, columns: Sequence[str]) -> bool:
-    """Whether the columns' estimated distinct values (one row per column) stay under the bound."""
-    est = approx_distinct(df.select(*[_value(df, c).alias(c) for c in columns]), columns, rsd=0.05)
-    total = est.agg(F.sum("approx_distinct")).first()[0]
-    return int(total or 0) <= PERCENTILE_MAX_DISTINCT
-
-
 def quartiles(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
-              accuracy: int = 10000, row_count: int | None = None) -> DataFrame:
+              accuracy: int = 10000) -> DataFrame:
     """Per numeric column: p25, p50, p75.
 
     Exact mode interpolates linearly between order statistics at position
-    ``(n - 1) * p`` and rounds to 2 decimals (ties to even).  Inputs with few
-    distinct values use Spark's ``percentile``; larger ones a distributed
-    selection (see ``operators.quantiles``), so no task ever holds a whole
-    column.  Approximate
+    ``(n - 1) * p`` and rounds to 2 decimals (ties to even), by a distributed
+    selection (see ``operators.quantiles``): no task ever holds a whole
+    column, and the answer does not depend on the size of the input.  Approximate
     mode returns values that occur in the column with rank error at most
     ``n / accuracy``, unrounded, from a bounded-size sketch per column.
-    ``row_count``, when known, can prove the input small without an estimate.
     """
     columns = list(columns or numeric_columns(df))
-    # A known row count bounds the distinct values without an estimate.
-    known_small = row_count is not None and row_count * len(columns) <= PERCENTILE_MAX_DISTINCT
-    if exact and columns and (known_small or _few_distinct(df, columns)):
-        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        wide = df.agg(*[F.percentile(_value(df, c).cast("double"), probs).alias(f"q__{i}")
-                        for i, c in enumerate(columns)])
-        long = _reshape(wide, columns, {"q": "array<double>"})
-        r = round2_half_even
-    elif exact:
+    if exact:
         long = exact_quantiles(df, columns)
         r = round2_half_even
     else:
@@ -175,8 +152,7 @@ PROFILE_COLUMNS = [
 ]
 
 
-def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
-                  row_count: int | None = None) -> DataFrame:
+def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """The 17-field column profile: size, completeness, cardinality and, for
     numeric columns only, rounded mean, std, min, quartiles and max.
 
@@ -219,7 +195,7 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
     distinct = distinct_counts(df, columns)
     out = long.join(distinct, "column_name")
     if numeric:
-        out = out.join(quartiles(df, [c for c in columns if c in numeric], exact=exact, row_count=row_count),
+        out = out.join(quartiles(df, [c for c in columns if c in numeric], exact=exact),
                        "column_name", "left")
     else:
         out = out.select("*", *[F.lit(None).cast("double").alias(f) for f in ("p25", "p50", "p75")])

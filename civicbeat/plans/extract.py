@@ -49,7 +49,7 @@ LOCATION_COLUMNS = [
 CODE_COLUMNS = ["fbi_code", "primary_type"]
 
 # A period of the labor release log: four digits, '-', month 01..13.
-PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-3])$"
+PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-3])\z"
 REQUEST_KEYS = ["station_id", "datatype_id", "year", "page_no"]
 
 

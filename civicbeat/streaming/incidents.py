@@ -35,11 +35,14 @@ def _micros(col) -> F.Column:
 
 # ------------------------------------------------------ stored current state
 
-def batch_starts(records: DataFrame, period: str = "quarter") -> list[int]:
-    """Start of every ``period`` of ``updated_on`` holding rows, ascending, in
-    microseconds since the epoch.  One number per period reaches the driver."""
-    starts = records.select(_micros(F.date_trunc(period, "updated_on")).alias("s")).distinct()
-    return sorted(r["s"] for r in starts.collect())
+def batch_contents(records: DataFrame, period: str = "quarter") -> dict[int, str]:
+    """For every ``period`` of ``updated_on`` holding rows, by its start in
+    microseconds since the epoch, a fingerprint of the rows delivered for it.
+    One row per period reaches the driver."""
+    row = F.xxhash64(*records.columns).cast("decimal(38,0)")
+    found = records.groupBy(_micros(F.date_trunc(period, "updated_on")).alias("s")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(row).alias("h")).collect()
+    return {r["s"]: f"{r['n']}:{r['h']}" for r in sorted(found, key=lambda r: r["s"])}
 
 
 def _touched(batch: DataFrame, buckets: int) -> list[int]:
@@ -48,33 +51,29 @@ def _touched(batch: DataFrame, buckets: int) -> list[int]:
 
 
 def upsert_incidents(spark: SparkSession, records: DataFrame, state_dir: str,
-                     period: str = "quarter", max_batches: int | None = None,
-                     num_buckets: int = STATE_BUCKETS) -> DataFrame:
+                     period: str = "quarter", num_buckets: int = STATE_BUCKETS) -> DataFrame:
     """Merge ``records`` into the stored current-incident table at
     ``state_dir`` in batches of ``updated_on`` periods; return the table.
 
     The stored table is bucketed by a hash of ``unique_key``; a batch reads
     and rewrites only the buckets its keys fall in.  Each batch is committed
-    as a new version recording the period applied.
-    A restart skips the periods before the last committed one and applies
-    that one again, which also picks up rows landed in it since: reapplying
-    is harmless, as the merge keeps the greatest ``updated_on`` per key.
-    ``max_batches`` bounds the batches applied in this run.
+    as a new version that also records what the period held.  A later run
+    skips periods that still hold the same rows and applies all others, so
+    rows that land late, however old their ``updated_on``, are merged too.
+    Reapplying is harmless, as the merge keeps the greatest ``updated_on``
+    per key.
     """
     store = VersionedTables(spark, state_dir)
     columns = [c for c in INCIDENT_COLUMNS if c != "unique_key"]
-    starts = batch_starts(records, period)
+    contents = batch_contents(records, period)
     head = store.latest()
-    version, done = (head[0], head[1]["through_micros"]) if head else (0, None)
+    version, applied = (head[0], dict(head[1]["applied"])) if head else (0, {})
     buckets = head[1]["num_buckets"] if head else num_buckets
-    applied = 0
-    for i, lo in enumerate(starts):
-        if done is not None and lo < done:
+    starts = list(contents)
+    for i, (start, held) in enumerate(contents.items()):
+        if applied.get(f"{period}:{start}") == held:
             continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        applied += 1
-        cond = F.col("updated_on") >= F.timestamp_micros(F.lit(lo))
+        cond = F.col("updated_on") >= F.timestamp_micros(F.lit(start))
         if i + 1 < len(starts):
             cond = cond & (F.col("updated_on") < F.timestamp_micros(F.lit(starts[i + 1])))
         batch = records.where(cond)
@@ -82,7 +81,8 @@ def upsert_incidents(spark: SparkSession, records: DataFrame, state_dir: str,
         current = store.read_buckets("state", INCIDENT_RECORDS_SCHEMA, touched)
         merged = latest_per_key(current.unionByName(batch), ["unique_key"], "updated_on", columns)
         version += 1
-        store.commit(version, {}, {"through_micros": lo, "num_buckets": buckets},
+        applied[f"{period}:{start}"] = held
+        store.commit(version, {}, {"applied": applied, "num_buckets": buckets},
                      bucketed={"state": merged.withColumn("bucket", bucket_of(F.col("unique_key"), buckets))})
     return store.read_buckets("state", INCIDENT_RECORDS_SCHEMA)
 

@@ -76,6 +76,8 @@ def apply_page_batch(spark: SparkSession, store: VersionedTables, root: str, bat
         F.avg(F.when(is_t, celsius_tenths_to_fahrenheit(F.col("value")))).alias("temp"),
         F.avg(F.when(is_p, divide_by_inch(F.col("value")))).alias("prcp"),
     )
+    # A row without a date replaces the readings of a station that has none left.
+    daily = daily.unionByName(touched.select("station_id", F.lit(None).cast("date").alias("date")), allowMissingColumns=True)
     for df, name in ((daily, "daily"), (superseded, "superseded")):
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("station_id").parquet(f"{root}/{name}"))
@@ -104,7 +106,8 @@ def read_weather_daily(spark: SparkSession, state_dir: str) -> DataFrame:
     """The daily table written so far by a weather stream."""
     if VersionedTables(spark, f"{state_dir}/tables").latest() is None:
         return spark.createDataFrame([], DAILY_SCHEMA).select("station_id", "date", "temp", "prcp")
-    return spark.read.schema(DAILY_SCHEMA).parquet(f"{state_dir}/data/daily").select("station_id", "date", "temp", "prcp")
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{state_dir}/data/daily").where(
+        F.col("date").isNotNull()).select("station_id", "date", "temp", "prcp")
 
 
 def weather_stream(spark: SparkSession, landing_path: str, state_dir: str,

@@ -26,13 +26,14 @@ def test_exact_quantiles_match_numpy(spark, seed):
         assert np.allclose(got[name], want, rtol=1e-12, atol=1e-9)
 
 
-def test_both_exact_paths_agree(spark, monkeypatch):
+@pytest.mark.parametrize("values, want", [
+    ([2.7, 2.8, 9.0, 9.0], (2.78, 5.9, 9.0)),  # 2.7 + 0.75 * 0.1 is just over 2.775
+    ([0.5, 0.6, 1.0, 1.0, 7.0], (0.6, 1.0, 1.0)),
+    ([1.0, 1.1], (1.02, 1.05, 1.08)),  # 1.025 and 1.075 in binary, times 100: 102.49.. and 107.5
+    ([4.0], (4.0, 4.0, 4.0)),
+])
+def test_quartiles_round_the_interpolated_value(spark, values, want):
     from civicbeat.operators import profile
 
-    rng = random.Random(9)
-    rows = [(rng.choice([None, rng.random() * 100]), rng.randint(0, 20)) for _ in range(300)]
-    df = spark.createDataFrame(rows, "a double, b long")
-    small = sorted(tuple(r) for r in profile.quartiles(df).collect())
-    monkeypatch.setattr(profile, "PERCENTILE_MAX_DISTINCT", 0)
-    large = sorted(tuple(r) for r in profile.quartiles(df).collect())
-    assert small == large
+    rows = profile.quartiles(spark.createDataFrame([(v,) for v in values], "a double")).collect()
+    assert [(r.p25, r.p50, r.p75) for r in rows] == [want]

@@ -7,6 +7,7 @@ from civicbeat.functions.dates import utc_day
 from civicbeat.plans import extract
 from civicbeat.sources.landing import Landing
 from civicbeat.streaming.incidents import daily_district_counts, upsert_incidents
+from civicbeat.streaming.store import VersionedTables
 from civicbeat.streaming.weather import weather_stream
 from tests.compare import diff
 
@@ -37,11 +38,29 @@ def test_counts_stream_in_many_batches_with_restart(spark, records, scratch_dir)
     assert diff(got, _expected_counts(records).collect()) is None
 
 
-def test_upsert_equals_current_state_after_stops_and_growth(spark, records, scratch_dir):
+def test_upsert_merges_rows_that_land_late_with_old_versions(spark, records, scratch_dir):
+    state = f"{scratch_dir}/state"
+    first = records.where(F.pmod(F.xxhash64("unique_key"), F.lit(2)) == 0)
+    upsert_incidents(spark, first, state, period="year")
+    got = upsert_incidents(spark, records, state, period="year").collect()
+    assert diff(got, extract.current_incidents(records).collect()) is None
+
+
+def test_upsert_equals_current_state_after_stops_and_growth(spark, records, scratch_dir, monkeypatch):
     state = f"{scratch_dir}/state"
     cutoff = records.agg(F.percentile_approx("updated_on", 0.5)).first()[0]
     early = records.where(F.col("updated_on") < F.lit(cutoff))
-    upsert_incidents(spark, early, state, period="year", max_batches=2)  # stopped part-way
+    commit = VersionedTables.commit
+
+    def fails_at_the_third(self, n, *args, **kwargs):
+        if n == 3:
+            raise InterruptedError
+        commit(self, n, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedTables, "commit", fails_at_the_third)
+    with pytest.raises(InterruptedError):
+        upsert_incidents(spark, early, state, period="year")
+    monkeypatch.undo()
     upsert_incidents(spark, early, state, period="year")  # resumed; then more rows land
     got = upsert_incidents(spark, records, state, period="year").collect()
     assert diff(got, extract.current_incidents(records).collect()) is None
@@ -58,8 +77,6 @@ def test_weather_stream_newest_valid_fetch_wins_whatever_the_order(spark, scratc
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, records, scratch_dir):
-    from civicbeat.streaming.store import VersionedTables
-
     state = f"{scratch_dir}/state"
     recent = records.where(F.col("updated_on") >= F.lit("2020-03-01").cast("timestamp"))
     got = upsert_incidents(spark, recent, state, period="month", num_buckets=4096).collect()
@@ -105,3 +122,19 @@ def test_continuous_counting_picks_up_new_files(spark, records, scratch_dir):
         query.stop()
     got = read_district_counts(spark, state).collect()
     assert diff(got, _expected_counts(records).collect()) is None
+
+
+def test_weather_stream_later_page_without_results_removes_the_readings(spark, scratch_dir):
+    pages = Landing(data_dir("odd")).weather_pages(spark)
+    used = extract.weather_daily(pages).select("station_id").first()[0]
+    own = pages.where(F.col("station_id") == used)
+    emptied = own.where("http_status = 200").dropDuplicates(["station_id", "datatype_id", "year", "page_no"]).withColumns({
+        "page_id": F.col("page_id") + 1_000_000_000, "fetched_at": F.lit("2030-01-01").cast("timestamp"),
+        "body": F.lit('{"metadata": {}, "results": []}')})
+    landing = f"{scratch_dir}/pages"
+    own.coalesce(1).write.parquet(landing)
+    assert weather_stream(spark, landing, f"{scratch_dir}/state").count() > 0
+    emptied.coalesce(1).write.mode("append").parquet(landing)
+    both = spark.read.parquet(landing)
+    got = weather_stream(spark, landing, f"{scratch_dir}/state").collect()
+    assert diff(got, extract.weather_daily(both).collect()) is None
