@@ -106,8 +106,10 @@ def mixed_pieces(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), cap
         .withColumn("__n", drawn_below("__to") - drawn_below("__from"))
     )
     so_far = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draws = (
         counts.withColumn("__last", F.sum("__n").over(so_far)).where("__n > 0")
+        .repartition(tasks, "shard", "source")  # a few small rows until they are exploded
         .withColumn("draw", F.explode(F.sequence(F.col("__last") - F.col("__n"), F.col("__last") - 1)))
         .where(F.col("draw") < int(cap) * F.col("blocks"))
         .select("source", "shard", "draw", permuted(
@@ -123,7 +125,7 @@ def mixed_pieces(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), cap
         F.expr(f"__at div {block_words}"), F.expr(f"(__at + size - 1) div {block_words}")))).select(
         F.col("source").alias("__s"), F.col("block").alias("__b"), "row_id",
         (begin - F.col("__at")).alias("first_word"), (end - begin).alias("n_words"))
-    pieces = draws.join(cut, (F.col("block") == F.col("__b")) & F.col("source").eqNullSafe(F.col("__s"))).select(
+    pieces = draws.hint("merge").join(cut, (F.col("block") == F.col("__b")) & F.col("source").eqNullSafe(F.col("__s"))).select(
         "shard", "draw", "row_id", "first_word", "n_words")
     return known.drop("__at", "before"), pieces
 
