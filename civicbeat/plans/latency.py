@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicbeat.functions.dates import utc_day
-from civicbeat.operators.versions import latest_per_key
 
 LATE_AFTER_DAYS = 30
 _MICROS_PER_DAY = 86_400_000_000
@@ -22,9 +21,10 @@ def late_arrivals_by_year(records: DataFrame, late_after_days: int = LATE_AFTER_
     """Per UTC year of the incident's current date: incidents, those first
     delivered more than ``late_after_days`` days after that date, their
     percentage, and the average and largest delay in days."""
-    first_seen = records.groupBy("unique_key").agg(F.min("updated_on").alias("first_seen"))
-    current = latest_per_key(records, ["unique_key"], "updated_on", ["date"])
-    per_incident = current.join(first_seen, "unique_key").select(
+    per_incident = records.groupBy("unique_key").agg(
+        F.min("updated_on").alias("first_seen"),
+        F.max(F.struct("updated_on", "date"))["date"].alias("date"),
+    ).select(
         F.year(utc_day(F.col("date"))).cast("bigint").alias("year"),
         ((F.unix_micros("first_seen") - F.unix_micros("date")) / F.lit(_MICROS_PER_DAY)).alias("delay_days"))
     late = F.col("delay_days") > F.lit(late_after_days)

@@ -176,8 +176,17 @@ class Warehouse:
     # -------------------------------------------------------------- facts
     @cached_property
     def incident_fact(self) -> DataFrame:
-        return facts.incident_fact(self.incidents, self.location_dim, self.crime_code_dim,
+        """Staged in the order of days, so that reports on a period read only its part."""
+        fact = facts.incident_fact(self.incidents, self.location_dim, self.crime_code_dim,
                                    self.location_keys, self.code_keys)
+        if not self.staged:
+            return fact
+        with collect_stages() as made:
+            # The ids split days that hold very many incidents.
+            by_day = fact.repartitionByRange("date_id", "location_id", "code_id").sortWithinPartitions("date_id")
+            fact = stage(by_day, "incident_fact", self.spark)
+        self._staged += made
+        return fact
 
     @cached_property
     def unemployment_fact(self) -> DataFrame:

@@ -25,7 +25,7 @@ from civicbeat.sources.landing import INCIDENT_RECORDS_SCHEMA
 from civicbeat.streaming.store import VersionedTables, bucket_of
 
 # Hash buckets of per-incident state; a batch rewrites only those it touches.
-# Raise it with the state size (each bucket is written by one task).
+# More buckets narrow what a small batch rewrites; large ones are written by several tasks.
 STATE_BUCKETS = 16
 
 

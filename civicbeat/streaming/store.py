@@ -131,9 +131,9 @@ class VersionedTables:
             df.write.mode("overwrite").parquet(self.path(table, n))
         manifests = dict((self.latest() or (0, {}))[1].get("buckets", {}))
         for table, df in (bucketed or {}).items():
-            # Rows of one bucket are written together: one set of files per
-            # touched bucket instead of one per task and bucket.
-            (df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+            # Rows of one bucket are written together, not by every task;
+            # adaptive execution deals large buckets to several tasks.
+            (df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(self.path(table, n)))
             touched = self._written_buckets(self.path(table, n))
             manifest = dict(manifests.get(table, {}))

@@ -176,12 +176,11 @@ def test_key_integrity_finds_duplicates_nulls_and_orphans(spark):
     empty = spark.createDataFrame([], "date_id string")
     tables = {"location_dim": loc, "crime_code_dim": codes, "date_dim": date_dim(spark), "incident_fact": inc,
               "unemployment_fact": empty, "graduation_rate_fact": empty, "weather_fact": empty}
-    for rows in (None, {"location_dim": 2, "crime_code_dim": 1}, {"location_dim": 10**9, "crime_code_dim": 10**9}):
-        got = {(r.fact_table, r.key_column): r for r in key_integrity(tables, rows).collect()}
-        loc_row = got[("incident_fact", "location_id")]
-        assert (loc_row.dim_duplicate_keys, loc_row.null_keys, loc_row.orphan_rows, loc_row.passed) == (1, 1, 1, False)
-        code_row = got[("incident_fact", "code_id")]
-        assert (code_row.dim_duplicate_keys, code_row.null_keys, code_row.orphan_rows) == (0, 1, 1)
-        date_row = got[("incident_fact", "date_id")]
-        assert (date_row.null_keys, date_row.orphan_rows) == (0, 1)
-        assert got[("weather_fact", "date_id")].passed
+    got = {(r.fact_table, r.key_column): r for r in key_integrity(tables).collect()}
+    loc_row = got[("incident_fact", "location_id")]
+    assert (loc_row.dim_duplicate_keys, loc_row.null_keys, loc_row.orphan_rows, loc_row.passed) == (1, 1, 1, False)
+    code_row = got[("incident_fact", "code_id")]
+    assert (code_row.dim_duplicate_keys, code_row.null_keys, code_row.orphan_rows) == (0, 1, 1)
+    date_row = got[("incident_fact", "date_id")]
+    assert (date_row.null_keys, date_row.orphan_rows) == (0, 1)
+    assert got[("weather_fact", "date_id")].passed

@@ -30,6 +30,8 @@ def test_kpi_plan_prunes_indicator_branches_and_broadcasts_the_calendar(spark):
 
     text = _plan_text(jobs.kpi_arrest_rate(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text
+    # The fact is read as staged, and only the period's part of it.
+    assert "GreaterThanOrEqual(date_id," in text and "LessThanOrEqual(date_id," in text
     # The inner join on location_id removes the indicator facts from the union.
     assert "unemployment_fact" not in text and "weather_fact" not in text
 

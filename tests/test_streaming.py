@@ -89,6 +89,21 @@ def test_upsert_rewrites_only_touched_buckets(spark, records, scratch_dir):
     assert len(versions) > 3 and len(manifest) <= 4096
 
 
+def test_large_buckets_are_written_by_several_tasks(spark, scratch_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    rows = spark.range(0, 200_000, 1, 8).select(F.xxhash64("id").alias("unique_key"), F.lit(0).alias("bucket"))
+    store = VersionedTables(spark, scratch_dir)
+    try:
+        spark.conf.set(size, "200k")
+        store.commit(1, {}, {}, bucketed={"state": rows})
+    finally:
+        spark.conf.set(size, before)
+    current = store.read_buckets("state", rows.drop("bucket").schema)
+    assert len(current.inputFiles()) > 1
+    assert current.distinct().count() == 200_000
+
+
 def test_weather_stream_resumes_after_a_stop(spark, scratch_dir):
     pages = Landing(data_dir("odd")).weather_pages(spark)
     landing = f"{scratch_dir}/pages"
