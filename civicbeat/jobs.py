@@ -11,14 +11,16 @@ below the session's shared folder (see ``civicbeat.session``); the
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicbeat import settings
 from civicbeat.operators import profile as prof
-from civicbeat.operators.versions import version_summary
-from civicbeat.plans import audit, build, clean, extract, kpis, latency
+from civicbeat.operators.versions import version_history, version_summary
+from civicbeat.plans import audit, build, clean, dashboard, extract, kpis, latency, patterns, repair
 from civicbeat.plans.model import Warehouse
 from civicbeat.plans.profiles import indicator_profiles
 from civicbeat.session import new_work_dir, warehouse_root
@@ -26,6 +28,9 @@ from civicbeat.sources.landing import Landing
 from civicbeat.operators.star import star_query as _star_query
 
 
+Period = tuple[dt.date, dt.date]
+
+
 def _landing_tag(landing_dir: str) -> str:
     return hashlib.sha1(landing_dir.rstrip("/").encode()).hexdigest()[:12]
 
@@ -60,6 +65,11 @@ def incident_change_log(spark: SparkSession, landing_dir: str) -> DataFrame:
         "first_updated_on", "last_updated_on", "arrest_changed", "offence_changed")
 
 
+def incident_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every version of every incident with the time it was valid."""
+    return version_history(Landing(landing_dir).incident_records(spark), ["unique_key"], "updated_on")
+
+
 def weather_daily_all_stations(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily temperature and precipitation of every station."""
     return extract.weather_daily(Landing(landing_dir).weather_pages(spark))
@@ -144,6 +154,12 @@ def dedup_incident_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     return clean.dedup_rows(Warehouse.open(spark, landing_dir).incidents)
 
 
+def repair_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The incident extract with missing places and areas filled from others on the same block."""
+    current = extract.current_incidents(Landing(landing_dir).incident_records(spark), extract.EXTRACT_COLUMNS)
+    return repair.repair_incidents(extract.incidents_in_range(current, columns=["unique_key", *extract.EXTRACT_COLUMNS]))
+
+
 def incident_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Extracted incidents that cleaning drops, written to a quarantine table."""
     wh = Warehouse.open(spark, landing_dir)
@@ -290,19 +306,22 @@ def _star(spark: SparkSession, landing_dir: str):
     return Warehouse.open(spark, landing_dir).star()
 
 
-def kpi_arrest_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+def kpi_arrest_rate(spark: SparkSession, landing_dir: str,
+                    period: Period = settings.KPI_ARREST_RANGE) -> DataFrame:
     """KPI 1: arrest percentage per district, 2019-01-01 to 2019-02-01 inclusive."""
-    return kpis.arrest_rate(_star(spark, landing_dir))
+    return kpis.arrest_rate(_star(spark, landing_dir), period)
 
 
-def kpi_crimes_vs_temperature(spark: SparkSession, landing_dir: str) -> DataFrame:
+def kpi_crimes_vs_temperature(spark: SparkSession, landing_dir: str,
+                              period: Period = settings.KPI_TEMPERATURE_RANGE) -> DataFrame:
     """KPI 2: incidents and highest daily temperature per month, 2015-2019."""
-    return kpis.crimes_vs_temperature(_star(spark, landing_dir))
+    return kpis.crimes_vs_temperature(_star(spark, landing_dir), period)
 
 
-def kpi_crimes_by_location(spark: SparkSession, landing_dir: str) -> DataFrame:
+def kpi_crimes_by_location(spark: SparkSession, landing_dir: str,
+                           period: Period = settings.KPI_LOCATION_RANGE) -> DataFrame:
     """KPI 3: incidents per map point with district and block, first quarter of 2019."""
-    return kpis.crimes_by_location(_star(spark, landing_dir))
+    return kpis.crimes_by_location(_star(spark, landing_dir), period)
 
 
 def kpi_crimes_by_location_page(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -320,14 +339,16 @@ def point_place_attribute(spark: SparkSession, landing_dir: str) -> DataFrame:
     return kpis.point_place(_star(spark, landing_dir))
 
 
-def kpi_crimes_vs_graduation(spark: SparkSession, landing_dir: str) -> DataFrame:
+def kpi_crimes_vs_graduation(spark: SparkSession, landing_dir: str,
+                             period: Period = settings.KPI_GRADUATION_RANGE) -> DataFrame:
     """KPI 4: incidents and graduation rate per year, 2011-2019."""
-    return kpis.crimes_vs_graduation(_star(spark, landing_dir))
+    return kpis.crimes_vs_graduation(_star(spark, landing_dir), period)
 
 
-def kpi_crimes_vs_unemployment(spark: SparkSession, landing_dir: str) -> DataFrame:
+def kpi_crimes_vs_unemployment(spark: SparkSession, landing_dir: str,
+                               period: Period = settings.KPI_UNEMPLOYMENT_RANGE) -> DataFrame:
     """KPI 5: incidents and unemployment rate per month, 2011-2019."""
-    return kpis.crimes_vs_unemployment(_star(spark, landing_dir))
+    return kpis.crimes_vs_unemployment(_star(spark, landing_dir), period)
 
 
 def kpi_trend_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -390,3 +411,30 @@ def arrest_rate_by_district_month(spark: SparkSession, landing_dir: str) -> Data
 def late_arrivals_by_year(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per incident year: how many incidents reached the landing more than 30 days late."""
     return latency.late_arrivals_by_year(Landing(landing_dir).incident_records(spark))
+
+
+def refresh_dashboard(spark: SparkSession, landing_dir: str, period: Period = settings.DASHBOARD_RANGE,
+                      drop_repeats: bool = True) -> DataFrame:
+    """All five KPI sheets over one period, published as tables named ``dashboard_<sheet>``."""
+    model = Warehouse.open(spark, landing_dir).star(drop_repeats)
+    return dashboard.refresh(spark, model, period, f"{warehouse_root(spark)}/{_landing_tag(landing_dir)}/dashboard")
+
+
+# ----------------------------------------------------------------- patterns
+
+def near_repeat_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per incident: how many of its category happened within 1000 feet in the two weeks before."""
+    records = Landing(landing_dir).incident_records(spark)
+    return patterns.near_repeats(extract.current_incidents(records, ["primary_type", "x_coordinate", "y_coordinate", "date"]))
+
+
+def crime_indicator_correlations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How monthly crime, in total and per category, moves with each of the four indicators."""
+    return patterns.indicator_correlations(_star(spark, landing_dir))
+
+
+def predict_district_crimes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Expected incidents per district and month of 2019, learned from 2011 to 2018; logs the errors."""
+    predicted = patterns.predict_districts(_star(spark, landing_dir))
+    patterns.prediction_error(predicted)
+    return predicted

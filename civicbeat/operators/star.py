@@ -17,8 +17,9 @@ without inspecting expressions:
 
 Measure kinds: count, count_rows, count_distinct, sum, avg, min, max,
 attr (the single value or '*'), count_true, count_false, pct_true
-(100 * true / non-NULL) and count_eq (rows whose field equals a value,
-given as a 4th element).  Filter operators: ==, !=, <, <=, >, >=,
+(100 * true / non-NULL), count_eq (rows whose field equals a value, given as
+a 4th element) and count_if (rows whose field meets a condition, given as a
+4th element ``(operator, value)`` with the operators of filters).  Filter operators: ==, !=, <, <=, >, >=,
 between (inclusive), in, not_null.  Dimension fields may be
 ``(name, "month"|"year")`` to truncate a date to the month or year start.
 """
@@ -109,6 +110,8 @@ def _measure(kind: str, field: str | None, extra=None) -> Column:
         return F.try_divide(F.count_if(c) * F.lit(100.0), F.count(c))
     if kind == "count_eq":
         return F.count_if(c == F.lit(extra))
+    if kind == "count_if":
+        return F.count_if(_filter(field, *extra))
     raise ValueError(f"unknown measure kind {kind!r}")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,3 +59,20 @@ def version_summary(df: DataFrame, keys: Sequence[str], version: str,
             same = same & F.col(f"__first.{c}").eqNullSafe(F.col(f"__last.{c}"))
         out.append((~same).alias(name))
     return agg.select(*out)
+
+
+def version_history(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Every distinct version of each key with the time it was valid.
+
+    Adds ``version_no`` (from 1, by ascending ``version``), ``valid_to`` (the
+    next version's ``version``, NULL for the latest) and ``is_current``.
+    Copies of one version collapse.  Both window steps share one shuffle and
+    one sort.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(version)
+    previous = F.lag(version).over(in_order)
+    distinct = df.withColumn("__copy", previous.eqNullSafe(F.col(version))).where(~F.col("__copy")).drop("__copy")
+    return (distinct
+            .withColumn("version_no", F.row_number().over(in_order).cast("bigint"))
+            .withColumn("valid_to", F.lead(version).over(in_order))
+            .withColumn("is_current", F.col("valid_to").isNull()))

@@ -79,10 +79,10 @@ def current_incidents(records: DataFrame, columns: Sequence[str] | None = None)
 
 
 def incidents_in_range(current: DataFrame, start=settings.INCIDENT_START,
-                       end=settings.INCIDENT_END) -> DataFrame:
-    """The 16 extract columns of current incidents with ``start <= date < end``."""
+                       end=settings.INCIDENT_END, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+    """The 16 extract columns (or ``columns``) of current incidents with ``start <= date < end``."""
     return current.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))) \
-        .select(*EXTRACT_COLUMNS)
+        .select(*columns)
 
 
 def extract_incidents(records: DataFrame, start=settings.INCIDENT_START,

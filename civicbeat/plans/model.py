@@ -177,7 +177,15 @@ class Warehouse:
     @cached_property
     def incident_fact(self) -> DataFrame:
         """Staged in the order of days, so that reports on a period read only its part."""
-        fact = facts.incident_fact(self.incidents, self.location_dim, self.crime_code_dim,
+        return self._incident_fact(self.incidents)
+
+    @cached_property
+    def incident_fact_once(self) -> DataFrame:
+        """The incident fact built from cleaned incidents without whole-row repeats."""
+        return self._incident_fact(cleaning.dedup_rows(self.incidents))
+
+    def _incident_fact(self, incidents: DataFrame) -> DataFrame:
+        fact = facts.incident_fact(incidents, self.location_dim, self.crime_code_dim,
                                    self.location_keys, self.code_keys)
         if not self.staged:
             return fact
@@ -202,7 +210,10 @@ class Warehouse:
 
     @cached_property
     def fact_union(self) -> DataFrame:
-        return facts.fact_union(self.incident_fact, self.unemployment_fact, self.graduation_fact,
+        return self._fact_union(self.incident_fact)
+
+    def _fact_union(self, incident_fact: DataFrame) -> DataFrame:
+        return facts.fact_union(incident_fact, self.unemployment_fact, self.graduation_fact,
                                 self.weather_fact)
 
     def _dimension_stats(self, keys: facts.KeyStats, dim: DataFrame, columns: list[str],
@@ -212,9 +223,10 @@ class Warehouse:
             heavy_ids = ids_of(keys.heavy, dim, columns, id_col)
         return DimensionStats(keys.keys, heavy_ids)
 
-    def star(self) -> StarModel:
+    def star(self, drop_repeats: bool = False) -> StarModel:
+        """The analysis model; with ``drop_repeats`` repeated incidents count once."""
         return StarModel(
-            self.fact_union, self.date_dim, self.location_dim, self.crime_code_dim,
+            self._fact_union(self.incident_fact_once) if drop_repeats else self.fact_union, self.date_dim, self.location_dim, self.crime_code_dim,
             self._dimension_stats(self.location_keys, self.location_dim, LOCATION_COLUMNS, "location_id"),
             self._dimension_stats(self.code_keys, self.crime_code_dim, CODE_COLUMNS, "code_id"),
         )

@@ -50,6 +50,9 @@ KPI_LOCATION_RANGE = (_dt.date(2019, 1, 1), _dt.date(2019, 3, 31))
 KPI_GRADUATION_RANGE = (_dt.date(2011, 1, 1), _dt.date(2019, 12, 31))
 KPI_UNEMPLOYMENT_RANGE = (_dt.date(2011, 1, 1), _dt.date(2019, 12, 31))
 
+# The dashboard shows all sheets over the same range.
+DASHBOARD_RANGE = (_dt.date(2011, 1, 1), _dt.date(2019, 12, 31))
+
 # The page saved on the location KPI shows this district.
 KPI_LOCATION_PAGE_DISTRICT = 1
 

@@ -69,5 +69,11 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return int(observation.get["rows"])
 
 
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Replace the catalog table ``name``, stored at ``path``, and open it by name."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
