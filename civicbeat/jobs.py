@@ -72,7 +72,7 @@ def incident_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def weather_daily_all_stations(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily temperature and precipitation of every station."""
-    return extract.weather_daily(Landing(landing_dir).weather_pages(spark))
+    return extract.weather_daily(Warehouse.open(spark, landing_dir).parsed_pages)
 
 
 def weather_monthly_by_station(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -169,8 +169,7 @@ def incident_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def weather_page_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed weather pages that are not used, with the reason, written to quarantine."""
-    pages = Landing(landing_dir).weather_pages(spark)
-    rejected = extract.page_rejects(extract.classify_pages(pages))
+    rejected = extract.page_rejects(Warehouse.open(spark, landing_dir).parsed_pages)
     return audit.quarantine(rejected, new_work_dir(spark, "quarantine/weather_pages"))
 
 

@@ -10,9 +10,9 @@ join, which the planner sizes at run time.
 
 Heavy keys are found from per-key row counts, which the dimension build
 computes anyway.  With a share ``s`` there are fewer than ``1 / s`` of them,
-so the broadcast side has a proven size bound.  A dimension whose counted
-size is below ``BROADCAST_MAX_ROWS`` is broadcast whole instead, which needs
-no split at all.
+so the broadcast side has a proven size bound.  A dimension whose measured
+values take at most ``BROADCAST_MAX_BYTES`` is broadcast whole instead, which
+needs no split at all.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEAVY_SHARE = 0.001
-BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+_VALUE_BYTES = 8
 
 
 def _match(left: DataFrame, right: DataFrame, columns: Sequence[str], prefix: str) -> Column:
@@ -38,10 +39,24 @@ def _renamed(df: DataFrame, columns: Sequence[str], prefix: str, keep: Sequence[
     return df.select(*keep, *[F.col(c).alias(f"{prefix}{c}") for c in columns])
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: strings by their length, everything else by its slot."""
+    out = F.lit(_VALUE_BYTES * len(df.columns)).cast("bigint")
+    for name, kind in df.dtypes:
+        if kind == "string":
+            out = out + F.coalesce(F.octet_length(name), F.lit(0))
+    return out
+
+
+def table_bytes(df: DataFrame) -> int:
+    """Bytes of all values of ``df``, the measure that decides on broadcasting it."""
+    return int(df.agg(F.sum(_row_bytes(df)).alias("bytes")).first()["bytes"] or 0)
+
+
 def key_totals(counts: DataFrame, count_col: str) -> tuple[int, int]:
-    """Number of distinct keys and of rows behind them, in one pass."""
-    r = counts.agg(F.count(F.lit(1)).alias("keys"), F.sum(count_col).alias("rows")).first()
-    return int(r["keys"]), int(r["rows"] or 0)
+    """Bytes of the distinct keys and number of rows behind them, in one pass."""
+    r = counts.agg(F.sum(_row_bytes(counts)).alias("bytes"), F.sum(count_col).alias("rows")).first()
+    return int(r["bytes"] or 0), int(r["rows"] or 0)
 
 
 def heavy_keys(counts: DataFrame, columns: Sequence[str], count_col: str, total_rows: int,
@@ -58,16 +73,16 @@ def ids_of(keys: DataFrame, dim: DataFrame, columns: Sequence[str], id_col: str)
 
 
 def lookup_id(rows: DataFrame, dim: DataFrame, columns: Sequence[str], id_col: str,
-              heavy: DataFrame | None = None, dim_rows: int | None = None) -> DataFrame:
+              heavy: DataFrame | None = None, dim_bytes: int | None = None) -> DataFrame:
     """``rows`` plus the ``id_col`` of their key in ``dim`` (inner, NULL-safe).
 
-    ``dim_rows``: the dimension's counted size; up to ``BROADCAST_MAX_ROWS``
+    ``dim_bytes``: the dimension's measured size; up to ``BROADCAST_MAX_BYTES``
     the whole dimension is broadcast.  ``heavy``: key tuples holding a large
     share of ``rows`` (bounded in number); beyond the broadcast size their
     rows are matched by broadcast and only the others are shuffled.
     """
     prefix = "__d_"
-    if dim_rows is not None and dim_rows <= BROADCAST_MAX_ROWS:
+    if dim_bytes is not None and dim_bytes <= BROADCAST_MAX_BYTES:
         d = F.broadcast(_renamed(dim, columns, prefix, [id_col]))
         return rows.join(d, _match(rows, d, columns, prefix), "inner").drop(*[f"{prefix}{c}" for c in columns])
     if heavy is None:
@@ -84,11 +99,22 @@ def lookup_id(rows: DataFrame, dim: DataFrame, columns: Sequence[str], id_col: s
     return hot.drop(*drop).unionByName(cold.drop(*drop))
 
 
+def measured_lookup(rows: DataFrame, dim: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
+    """``lookup_id`` for rows whose keys were not counted before: measures
+    ``dim`` and, if it is too large to broadcast, finds the heavy keys of ``rows``."""
+    size = table_bytes(dim)
+    heavy = None
+    if size > BROADCAST_MAX_BYTES:
+        counts = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__rows"))
+        heavy = heavy_keys(counts, columns, "__rows", rows.count())
+    return lookup_id(rows, dim, columns, id_col, heavy, size)
+
+
 def join_attributes(rows: DataFrame, dim: DataFrame, key: str, heavy_ids: DataFrame | None = None,
-                    dim_rows: int | None = None) -> DataFrame:
+                    dim_bytes: int | None = None) -> DataFrame:
     """``rows`` inner-joined to ``dim`` on the surrogate ``key``, bringing the
     dimension's attributes; the same size and heavy-key rules as ``lookup_id``."""
-    if dim_rows is not None and dim_rows <= BROADCAST_MAX_ROWS:
+    if dim_bytes is not None and dim_bytes <= BROADCAST_MAX_BYTES:
         return rows.join(F.broadcast(dim), key)
     if heavy_ids is None:
         return rows.join(dim, key)

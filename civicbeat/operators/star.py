@@ -32,7 +32,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicbeat.operators.joins import join_attributes
+from civicbeat.operators import joins
+from civicbeat.operators.joins import heavy_keys, join_attributes, key_totals, table_bytes
+from civicbeat.sources.storage import stage
 
 FACT_FIELDS = (
     "date_id", "unemployment_rate", "location_id", "code_id", "arrest", "domestic",
@@ -51,12 +53,23 @@ CODE_FIELDS = ("fbi_code", "primary_type")
 
 @dataclass(frozen=True)
 class DimensionStats:
-    """What is known about a dimension's size: its row count and the ids that
-    hold a large share of fact rows (both optional)."""
+    """What is known about a dimension: the bytes of its values and the ids
+    that hold a large share of fact rows (both optional)."""
 
-    rows: int | None = None
+    size: int | None = None
     heavy_ids: DataFrame | None = None
 
+    @classmethod
+    def measured(cls, facts: DataFrame, dim: DataFrame, id_col: str) -> "DimensionStats":
+        """Measure a stored dimension; if it is too large to broadcast, also
+        find the ids that hold a large share of the stored facts."""
+        size = table_bytes(dim)
+        if size <= joins.BROADCAST_MAX_BYTES:
+            return cls(size)
+        counts = facts.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("__rows"))
+        counts = stage(counts, f"{id_col}_counts")
+        return cls(size, heavy_keys(counts, [id_col], "__rows", key_totals(counts, "__rows")[1]))
+
 
 @dataclass(frozen=True)
 class StarModel:
@@ -144,7 +157,7 @@ def star_rows(model: StarModel, fields: Sequence[str]) -> DataFrame:
 
     The calendar has a fixed size (one row per day of its range), so it is
     broadcast.  The location and code dimensions are broadcast when their
-    counted size allows; otherwise their heavy ids are matched by broadcast
+    measured size allows; otherwise their heavy ids are matched by broadcast
     and the rest by shuffle (see ``operators.joins``), and without size facts
     the planner decides at run time.
     """
@@ -154,10 +167,10 @@ def star_rows(model: StarModel, fields: Sequence[str]) -> DataFrame:
         rows = rows.join(F.broadcast(model.date_dim.select("date_id", *DATE_FIELDS)), "date_id")
     if needed & set(LOCATION_FIELDS):
         st = model.location_stats
-        rows = join_attributes(rows, model.location_dim, "location_id", st.heavy_ids, st.rows)
+        rows = join_attributes(rows, model.location_dim, "location_id", st.heavy_ids, st.size)
     if needed & set(CODE_FIELDS):
         st = model.code_stats
-        rows = join_attributes(rows, model.crime_code_dim, "code_id", st.heavy_ids, st.rows)
+        rows = join_attributes(rows, model.crime_code_dim, "code_id", st.heavy_ids, st.size)
     return rows
 
 

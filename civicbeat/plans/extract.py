@@ -162,13 +162,15 @@ def weather_readings(pages: DataFrame, stations: Sequence[str] | None = None,
     """Readings of the used pages, optionally narrowed by station and requested year.
 
     The narrowing predicates are on landing columns, so they reach the scan.
+    ``pages`` are landed pages or those that ``classify_pages`` has parsed.
     """
     if stations is not None:
         pages = pages.where(F.col("station_id").isin(list(stations)))
     if years is not None:
         pages = pages.where(F.col("year").between(years[0], years[1]))
     pages = pages.where(F.col("datatype_id").isin(list(datatypes)))
-    used = choose_pages(classify_pages(pages)).where(F.col("used"))
+    classified = pages if "results" in pages.columns else classify_pages(pages)
+    used = choose_pages(classified).where(F.col("used"))
     return page_readings(used)
 
 

@@ -13,9 +13,9 @@ from civicbeat.plans.extract import CODE_COLUMNS, LOCATION_COLUMNS
 
 @dataclass(frozen=True)
 class KeyStats:
-    """Counted size of a dimension and its heavy keys (None when unknown)."""
+    """Measured bytes of a dimension and its heavy keys (None when unknown)."""
 
-    keys: int | None = None
+    size: int | None = None
     heavy: DataFrame | None = None
 
 
@@ -36,14 +36,14 @@ def incident_fact(cleaned: DataFrame, location_dim: DataFrame, code_dim: DataFra
                   location_keys: "KeyStats | None" = None, code_keys: "KeyStats | None" = None) -> DataFrame:
     """Each cleaned incident with its UTC day key, location id and code id.
 
-    ``location_keys`` and ``code_keys`` carry each dimension's counted size
+    ``location_keys`` and ``code_keys`` carry each dimension's measured size
     and its heavy keys, which decide how the lookups avoid skewed shuffles
     (see ``operators.joins``).
     """
     lk = location_keys or KeyStats()
     ck = code_keys or KeyStats()
-    with_loc = lookup_id(cleaned, location_dim, LOCATION_COLUMNS, "location_id", lk.heavy, lk.keys)
-    with_code = lookup_id(with_loc, code_dim, CODE_COLUMNS, "code_id", ck.heavy, ck.keys)
+    with_loc = lookup_id(cleaned, location_dim, LOCATION_COLUMNS, "location_id", lk.heavy, lk.size)
+    with_code = lookup_id(with_loc, code_dim, CODE_COLUMNS, "code_id", ck.heavy, ck.size)
     return with_code.select(day_key(utc_day(F.col("date"))).alias("date_id"), "location_id", "code_id",
                             "arrest", "domestic", "description")
 

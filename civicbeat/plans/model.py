@@ -70,7 +70,9 @@ class Warehouse:
         built = _BUILT.get(key)
         if built is None or built.spark is not spark:
             built = cls(spark, landing)
-            _BUILT.clear()
+            # Models of other landings stay, so that changing between them stages nothing anew.
+            for old in [k for k in _BUILT if k[0] != key[0] or k[1] == key[1]]:
+                del _BUILT[old]
             _BUILT[key] = built
         return built
 
@@ -99,6 +101,17 @@ class Warehouse:
     def weather_extract(self) -> DataFrame:
         return self._fix(extract.extract_weather(self.landing.weather_pages(self.spark)), "weather")
 
+    @cached_property
+    def parsed_pages(self) -> DataFrame:
+        """All landed weather pages, each parsed once (see ``extract.classify_pages``)."""
+        parsed = extract.classify_pages(self.landing.weather_pages(self.spark))
+        if not self.staged:
+            return parsed
+        with collect_stages() as made:
+            parsed = stage(parsed, "parsed_pages", self.spark)
+        self._staged += made
+        return parsed
+
     @cached_property
     def unemployment_extract(self) -> DataFrame:
         return self._fix(extract.extract_unemployment(self.landing.labor_series(self.spark)), "unemployment")
@@ -160,8 +173,8 @@ class Warehouse:
         return self._numbered_locations.drop("rows")
 
     def _key_stats(self, numbered: DataFrame, columns: list[str]) -> facts.KeyStats:
-        keys, rows = key_totals(numbered, "rows")
-        return facts.KeyStats(keys, heavy_keys(numbered, columns, "rows", rows))
+        size, rows = key_totals(numbered, "rows")
+        return facts.KeyStats(size, heavy_keys(numbered, columns, "rows", rows))
 
     @cached_property
     def code_keys(self) -> facts.KeyStats:
@@ -221,7 +234,7 @@ class Warehouse:
         heavy_ids = None
         if keys.heavy is not None:
             heavy_ids = ids_of(keys.heavy, dim, columns, id_col)
-        return DimensionStats(keys.keys, heavy_ids)
+        return DimensionStats(keys.size, heavy_ids)
 
     def star(self, drop_repeats: bool = False) -> StarModel:
         """The analysis model; with ``drop_repeats`` repeated incidents count once."""

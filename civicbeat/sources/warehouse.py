@@ -30,11 +30,11 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str, register_views: bool
 def stored_star(spark: SparkSession, warehouse_dir: str) -> StarModel:
     """The analysis model over the stored warehouse tables.
 
-    The two keyed dimensions are counted (Parquet answers from file
-    metadata), so joins can broadcast them when the count allows and leave
-    larger ones to the shuffle join with adaptive skew handling.
+    The two keyed dimensions are measured, so joins broadcast them when their
+    size allows; of larger ones the ids that hold many facts are found first.
     """
     t = open_warehouse(spark, warehouse_dir)
     facts = fact_union(t["incident_fact"], t["unemployment_fact"], t["graduation_rate_fact"], t["weather_fact"])
     return StarModel(facts, t["date_dim"], t["location_dim"], t["crime_code_dim"],
-                     DimensionStats(t["location_dim"].count()), DimensionStats(t["crime_code_dim"].count()))
+                     DimensionStats.measured(t["incident_fact"], t["location_dim"], "location_id"),
+                     DimensionStats.measured(t["incident_fact"], t["crime_code_dim"], "code_id"))

@@ -20,7 +20,7 @@ from civicbeat.operators.keys import ranked_ids
 from civicbeat.operators.quality import drop_missing
 from civicbeat.operators.versions import latest_per_key
 from civicbeat.plans.extract import CODE_COLUMNS, EXTRACT_COLUMNS, INCIDENT_COLUMNS, LOCATION_COLUMNS
-from civicbeat.operators.joins import lookup_id
+from civicbeat.operators.joins import measured_lookup
 from civicbeat.sources.landing import INCIDENT_RECORDS_SCHEMA
 from civicbeat.streaming.store import VersionedTables, bucket_of
 
@@ -271,7 +271,8 @@ def apply_fact_batch(store: VersionedTables, fact_root: str, batch: DataFrame, b
     clean = drop_missing(in_range, EXTRACT_COLUMNS)
     loc_dim = _extend_dim(loc_dim, clean, LOCATION_COLUMNS, "location_id", "location")
     code_dim = _extend_dim(code_dim, clean, CODE_COLUMNS, "code_id", "code")
-    fact = lookup_id(lookup_id(clean, loc_dim, LOCATION_COLUMNS, "location_id"), code_dim, CODE_COLUMNS, "code_id")
+    placed = measured_lookup(clean, loc_dim, LOCATION_COLUMNS, "location_id")
+    fact = measured_lookup(placed, code_dim, CODE_COLUMNS, "code_id")
     fact = fact.select("unique_key", "updated_on", day_key(utc_day(F.col("date"))).alias("date_id"),
                        "location_id", "code_id", "arrest", "domestic", "description")
     fact.write.mode("overwrite").parquet(f"{fact_root}/batch_id={batch_id}")

@@ -82,3 +82,19 @@ def test_release_removes_only_the_models_own_stages(spark):
     wh.release()
     assert not any(os.path.exists(f) for f in folders)
     assert os.path.isdir(data_dir("sf0.001"))
+
+
+def test_stored_models_split_heavy_keys(spark, scratch_dir, monkeypatch):
+    from civicbeat.operators import joins
+    from civicbeat.plans import kpis
+    from civicbeat.plans.build import build_warehouse, read_snapshot, snapshot_model
+    from civicbeat.sources.warehouse import stored_star
+
+    build_warehouse(spark, data_dir("odd"), f"{scratch_dir}/warehouse", profile=False)
+    snapshot_model(spark, data_dir("odd"), f"{scratch_dir}/model")
+    whole = sorted(map(tuple, kpis.district_centroids(stored_star(spark, f"{scratch_dir}/warehouse")).collect()))
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
+    for model in (stored_star(spark, f"{scratch_dir}/warehouse"), read_snapshot(spark, f"{scratch_dir}/model")):
+        assert model.location_stats.heavy_ids.count() >= 1
+        split = sorted(map(tuple, kpis.district_centroids(model).collect()))
+        assert [r[:2] for r in split] == [r[:2] for r in whole]

@@ -133,13 +133,14 @@ def test_lookup_splits_heavy_keys_and_matches_plain_join(spark):
     dim = spark.createDataFrame([(1000 + i, k) for i, k in enumerate(["hot", None] + [f"k{i}" for i in range(50)])],
                                 "id long, key string")
     counts = rows.groupBy("key").count()
-    keys, total = joins.key_totals(counts, "count")
-    assert (keys, total) == (52, 553)
+    size, total = joins.key_totals(counts, "count")
+    # 52 keys: two slots of 8 bytes each and 143 characters.
+    assert (size, total) == (975, 553)
     heavy = joins.heavy_keys(counts, ["key"], "count", total, share=0.1)
     assert sorted(r.key for r in heavy.collect()) == ["hot"]
     split = joins.lookup_id(rows, dim, ["key"], "id", heavy=heavy)
     plain = joins.lookup_id(rows, dim, ["key"], "id")
-    whole = joins.lookup_id(rows, dim, ["key"], "id", dim_rows=keys)
+    whole = joins.lookup_id(rows, dim, ["key"], "id", dim_bytes=size)
     def rows_of(df):
         return sorted((str(r.key), r.v, r.id) for r in df.collect())
 
