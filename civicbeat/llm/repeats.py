@@ -129,7 +129,9 @@ def name_segments(documents: DataFrame, parts: int) -> DataFrame:
         if pieces:
             add()
         rows, again, different = matched([np.concatenate(c) for c in found])
-        nth = np.arange(len(again)) - np.maximum.accumulate(np.where(changes(rows[0]), np.arange(len(again)), 0))
+        # Copies do not count: a task sends at least ``KNOWN`` different segments of a name before it settles the rest.
+        variant = np.cumsum(changes(rows[0], rows[1]))
+        nth = variant - np.maximum.accumulate(np.where(changes(rows[0]), variant, 0))
         state = np.where(again, 1, np.where((different > KNOWN) & (nth >= KNOWN), 2, 0)).astype(np.uint8)
         part = np.where(state == 0, (rows[0] >> np.uint64(20)) % np.uint64(parts), np.arange(len(again)) % parts).astype(np.int32)
         order = np.lexsort((rows[3], rows[2], part))

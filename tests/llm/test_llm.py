@@ -78,10 +78,8 @@ def test_jaccard_join_finds_all_links(documents, texts):
     assert all(got[a].class_id == got[b].class_id for a, b in links)
 
 
-@pytest.mark.parametrize("shard, known", [(1 << 21, 64), (2_000, 2)])
-def test_repeats_match_brute_force(spark, documents, texts, monkeypatch, shard, known):
-    monkeypatch.setattr(repeats, "SHARD", shard)  # small shards have to be merged
-    monkeypatch.setattr(repeats, "KNOWN", known)
+def left_by_brute_force(texts):
+    """Bytes, removed bytes, spans and digest of every text, by looking at all strings of 100 bytes."""
     seen, want = set(), {}
     for i, t in enumerate(texts):
         raw = (t or "").encode()
@@ -92,7 +90,28 @@ def test_repeats_match_brute_force(spark, documents, texts, monkeypatch, shard,
             seen.add(raw[s:s + 100])
         kept = bytes(b for b, g in zip(raw, gone) if not g)
         want[i * 3] = (len(raw), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
-    assert {r[0]: tuple(r[1:]) for r in repeats.document_repeats(documents).collect()} == want
+    return want
+
+
+@pytest.mark.parametrize("shard, known", [(1 << 21, 64), (2_000, 2)])
+def test_repeats_match_brute_force(spark, documents, texts, monkeypatch, shard, known):
+    monkeypatch.setattr(repeats, "SHARD", shard)  # small shards have to be merged
+    monkeypatch.setattr(repeats, "KNOWN", known)
+    assert {r[0]: tuple(r[1:]) for r in repeats.document_repeats(documents).collect()} == left_by_brute_force(texts)
+
+
+def test_repeats_of_a_common_passage_with_many_copies_of_one_context(spark):
+    rng = random.Random(11)
+    passage = words(rng, "aa", 60)[:100]
+    variants = [words(rng, "bb", 40)[:80] + passage + words(rng, "bb", 40)[:80] for _ in range(repeats.KNOWN + 1)]
+    names, hashes, docs, *_ = repeats.segments([(i, 0, t.encode()) for i, t in enumerate(variants)])
+    values, counts = np.unique(names, return_counts=True)
+    shared = names == values[counts.argmax()]
+    assert len(set(hashes[shared])) == len(variants)
+    least = docs[shared][hashes[shared].argmin()]
+    texts = variants + [variants[least]] * repeats.KNOWN
+    data = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    assert {r[0]: tuple(r[1:]) for r in repeats.document_repeats(data).collect()} == left_by_brute_force(texts)
 
 
 def test_pieces_restore_every_text_and_have_the_best_score(documents, texts):
