@@ -201,6 +201,25 @@ def test_licences_come_from_notices_then_from_directories_above(spark):
         "d/x.py": (None, None), "a/b/c/d/COPYING": ("CC-BY-NC-4.0", None), "a/b/c/d/e/f.py": ("CC-BY-NC-4.0", "a/b/c/d")}
 
 
+def test_licence_texts_and_wrapped_headers_are_recognised(spark):
+    texts = dict(reversed(licences.licence_texts()))  # the first of each licence is its whole text
+    gpl = """#!/bin/sh
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version.
+echo
+"""
+    bsd = "/*\n * Copyright 2020 A. Nyone\n *\n * " + texts["BSD-3-Clause"].replace("\n", "\n * ") + "\n */\nint x;"
+    rows = [(f"{name}/LICENSE", f"Copyright 2020 A. Nyone\n\n{text}") for name, text in texts.items()]
+    rows += [("MIT/own/LICENSE.txt", "All rights reserved. Ask us before you use a licence of this."), ("MIT/own/a/x.c", "int x;"),
+             ("MIT/license.py", "x = 1"), ("MIT/y.py", "y = 1"), ("two.sh", gpl.format(2)), ("three.sh", gpl.format(3)), ("x.c", bsd)]
+    got = {r.path: r.license for r in licences.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {f"{name}/LICENSE": name for name in texts} | {
+        "MIT/own/LICENSE.txt": None, "MIT/own/a/x.c": None, "MIT/license.py": "MIT", "MIT/y.py": "MIT",
+        "two.sh": "GPL-2.0", "three.sh": "GPL-3.0", "x.c": "BSD-3-Clause"}
+
+
 def test_empty_tables_give_empty_results(documents, embeddings, spark):
     none, no_vectors = documents.limit(0), embeddings[0].limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
