@@ -16,7 +16,7 @@ follow, each on evenly dealt rows:
    common prefixes (Kasai's recurrence).  Windows next to each other in it
    with a common prefix of ``LENGTH`` are equal; all but the first repeat.
 4. A very common name may fill many shards.  The first occurrences of its
-   windows are merged across shards by binary search.
+   windows are merged across shards by their hashes.
 """
 
 from __future__ import annotations
