@@ -1,9 +1,8 @@
-"""Near-duplicate texts: a Jaccard join on word shingles through a MinHash LSH forest.
+"""Near-duplicate texts: a Jaccard join on word shingles through MinHash banding.
 
-Every tree of the forest is a prefix trie of signatures.  Texts are matched
-by a prefix, which is shortened from the longest step by step until pairs at
-the similarity asked for meet in some tree with the target recall.  What
-meets is verified on the exact sets of shingles.
+Texts meet if they share all hashes of a band.  Bands are as long as they can
+be for pairs at the similarity asked for to meet in one of them with the
+target recall.  What meets is verified on the exact sets of shingles.
 """
 
 from __future__ import annotations
