@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicbeat.llm import language, mixing, nearest, pieces, repeats, sharding, similarity, vectors, warc
+from civicbeat.llm import language, mixing, nearest, pieces, quality, repeats, sharding, similarity, vectors, warc, whitening
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +58,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix to target weights takes."""
     return mixing.mixed_sizes(_documents(spark, folder))
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether it stays."""
+    return quality.judge_documents(_documents(spark, folder))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whitened_embeddings(_embeddings(spark, folder))

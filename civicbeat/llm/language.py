@@ -9,6 +9,7 @@ the longest known n-gram.  Words add up to the language of the whole text.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, islice
@@ -21,25 +22,28 @@ from pyspark.sql import functions as F
 from civicbeat.llm.workers import per_worker
 from civicbeat.sources.storage import stage
 
-WORDS = re.compile(r"[^\W\d_]+")
+# Python's \w holds fractions, raised digits and the like, which are no letters.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 UNKNOWN = "und"
 LONGEST = 5  # characters of the longest n-gram
-REMEMBERED = 700_000  # unseen words whose scores a task keeps before it starts afresh
+REMEMBERED = 32 << 20  # bytes of unseen words and their scores that a worker keeps before it starts afresh
+CELLS = 5_000_000  # frequencies in a model's table of words, and as many in that of n-grams
 
 
 class WordScores(dict):
     """Row number of each word in ``table``, which holds its log share of every language; unseen words are added."""
 
-    def __init__(self, languages: list[str], words: dict[str, list[float]], grams: dict[str, list[float]]):
-        super().__init__((w, i) for i, w in enumerate(words))
-        self.languages, self.grams, self.known = languages, grams, len(words)
-        self.table = self.shares(list(words.values()))
-        self.filled = self.known  # rows of the table in use
-        self.added: list[list[float]] = []  # log frequencies of words that wait for their rows
+    def __init__(self, languages: list[str], words: tuple[pa.Array, np.ndarray], grams: tuple[pa.Array, np.ndarray]):
+        super().__init__((w, i) for i, w in enumerate(words[0].to_pylist()))
+        self.languages, self.known = languages, len(self)
+        self.grams, self.gram_logs = {g: i for i, g in enumerate(grams[0].to_pylist())}, grams[1]
+        self.table = self.shares(words[1])
+        self.filled, self.kept = self.known, 0  # rows of the table in use, bytes of unseen words
+        self.added: list[list[int]] = []  # n-grams of words that wait for their rows
 
-    def shares(self, logs: list[list[float]]) -> np.ndarray:
-        logs = np.array(logs, float).reshape(-1, len(self.languages))
-        logs -= logs.max(1, initial=-np.inf, keepdims=True)
+    def shares(self, logs: np.ndarray) -> np.ndarray:
+        logs = logs - logs.max(1, initial=-np.inf, keepdims=True)
         return logs - np.log(np.exp(logs).sum(1, keepdims=True))
 
     def __missing__(self, word: str) -> int:
@@ -51,18 +55,29 @@ class WordScores(dict):
             if size:
                 found.append(self.grams[text[at:at + size]])
             at += size or 1
-        self.added.append([sum(x) for x in zip(*found)] if found else [0.0] * len(self.languages))
+        self.added.append(found)
+        self.kept += sys.getsizeof(word) + 150 + 8 * len(self.languages)  # with the dict's and the table's share
         row = self[word] = len(self)
         return row
 
+    def settle(self) -> None:
+        """Give the words that wait their rows: the summed log frequencies of their n-grams."""
+        need = self.filled + len(self.added)
+        if need > len(self.table):
+            more = max(need - len(self.table), len(self.table) // 4, 1_000)
+            self.table = np.concatenate([self.table, np.zeros((more, len(self.languages)))])
+        logs = np.zeros((len(self.added), len(self.languages)))
+        sizes = [len(x) for x in self.added]
+        np.add.at(logs, np.repeat(np.arange(len(sizes)), sizes), self.gram_logs[np.fromiter(chain.from_iterable(self.added), np.int64)])
+        self.table[self.filled:need] = self.shares(logs)
+        self.filled, self.added = need, []
+
     def judge(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each whole text, its language and the mean share that its words give to it; ``und`` without letters."""
         words = [WORDS.findall(t.lower()) if t and self.languages else [] for t in texts]
         rows = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
-        while self.filled + len(self.added) > len(self.table):
-            self.table = np.concatenate([self.table, np.zeros((max(len(self.table), 1000), len(self.languages)))])
-        self.table[self.filled:self.filled + len(self.added)] = self.shares(self.added)
-        self.filled, self.added = self.filled + len(self.added), []
+        if self.added:
+            self.settle()
         logs, found, at = self.table[rows], [], 0
         for n in map(len, words):
             if n:
@@ -72,28 +87,34 @@ class WordScores(dict):
             else:
                 found.append((UNKNOWN, 0.0))
             at += n
-        if self.filled > self.known + REMEMBERED:
+        if self.kept > REMEMBERED:
             for word in list(islice(self, self.known, None)):
                 del self[word]
-            self.filled = self.known
+            self.filled, self.kept, self.table = self.known, 0, self.table[:self.known]
         return found
 
 
 def fit_languages(labelled: DataFrame, sample_documents: int = 4_000, max_entries: int = 100_000) -> tuple:
     """A model from rows with ``text`` and ``lang``: languages, word frequencies and n-gram frequencies.
 
-    About ``sample_documents`` rows are read, as many of each language where
-    there are enough, chosen by a hash of their text, so the model is the
-    same in every run.  The commonest ``max_entries`` words and as many
-    n-grams are kept.  Rows without text or language teach nothing.
+    About ``sample_documents`` different texts are read, as many of each
+    language where there are enough but one at least, chosen by a hash of the
+    text, so the model is the same in every run.  The commonest ``max_entries``
+    words and as many n-grams are kept; with very many languages fewer, so
+    that a table has ``CELLS`` frequencies at most.  Rows without text or
+    language teach nothing.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(500).collect()}
-    if not sizes:
-        return [], {}, {}
-    quota = max(1, sample_documents // len(sizes))
-    share = F.element_at(F.create_map(*(F.lit(x) for k, v in sizes.items() for x in (k, min(1.0, quota / v)))), F.col("lang"))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"), F.min(F.xxhash64("text")).alias("least")).toArrow()
+    if not len(sizes):
+        return [], *[(pa.array([], pa.string()), np.zeros((0, 0)))] * 2
+    languages = sorted(sizes["lang"].to_pylist())
+    quota = max(1, sample_documents // len(languages))
+    chosen = labelled.sparkSession.createDataFrame(sizes).select(
+        "lang", "least", F.least(F.lit(1.0), quota / F.col("texts")).alias("share"))
+    code = F.xxhash64("text")
+    sample = rows.join(F.broadcast(chosen), "lang").where(
+        (F.pmod(code, F.lit(1_000_003)) < F.col("share") * 1_000_003) | (code == F.col("least"))).select("text", "lang").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
@@ -117,15 +138,18 @@ def fit_languages(labelled: DataFrame, sample_documents: int = 4_000, max_entrie
     entries = stage(
         sample.mapInArrow(count, "is_word boolean, lang string, entry string, n bigint")
         .groupBy("is_word", "entry", "lang").agg(F.sum("n").alias("n")).groupBy("is_word", "entry")
-        .agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")), "entries")
-    languages, tables = sorted(sizes), []
-    top = {is_word: entries.where(F.col("is_word") == is_word).orderBy(F.desc("n"), "entry").limit(max_entries).collect()
-           for is_word in (True, False)}
-    for is_word in (True, False):
-        counts = np.array([[r["by"].get(x, 0) for x in languages] for r in top[is_word]], float).reshape(-1, len(languages))
-        logs = np.log((counts + 0.5) / (counts.sum(0) + 0.5 * (len(counts) + 1)))
-        tables.append({r["entry"]: row for r, row in zip(top[is_word], logs.tolist())})
-    return languages, *tables
+        .agg(F.sum("n").alias("n"), F.collect_list("lang").alias("langs"), F.collect_list("n").alias("counts")), "entries")
+
+    def table(is_word: bool) -> tuple[pa.Array, np.ndarray]:
+        top = entries.where(F.col("is_word") == is_word).orderBy(F.desc("n"), "entry").limit(
+            min(max_entries, CELLS // len(languages))).select("entry", "langs", "counts").toArrow().combine_chunks()
+        counts = np.zeros((len(top), len(languages)))
+        langs = top["langs"].combine_chunks()
+        row = np.repeat(np.arange(len(top)), langs.value_lengths().to_numpy())
+        counts[row, np.searchsorted(languages, langs.flatten().to_pylist())] = top["counts"].combine_chunks().flatten().to_numpy()
+        return top["entry"].combine_chunks(), np.log((counts + 0.5) / (counts.sum(0) + 0.5 * (len(counts) + 1)))
+
+    return languages, table(True), table(False)
 
 
 def identify_languages(texts: DataFrame, model: tuple, text: str = "text", language: str = "lang_pred",
@@ -140,7 +164,7 @@ def identify_languages(texts: DataFrame, model: tuple, text: str = "text", langu
     carried = [f.name for f in kept]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = shared.value.get()
+        scores = shared.value()
         for part in (batch.slice(i, 200) for batch in batches for i in range(0, batch.num_rows, 200)):
             found = scores.judge(part[text].to_pylist())
             yield pa.RecordBatch.from_arrays(

@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -24,7 +25,7 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 from civicbeat.llm.workers import per_worker
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"  # how vocabularies write a space
-REMEMBERED = 700_000  # chunks whose pieces a task keeps before it starts afresh
+REMEMBERED = 48 << 20  # bytes of chunks and their pieces that a worker keeps before it starts afresh
 
 
 class PieceModel(dict):
@@ -38,6 +39,7 @@ class PieceModel(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.kept = 0  # bytes remembered
         spec = proto.ModelProto.FromString(model)
         kind = proto.ModelProto.SentencePiece
         unigram = spec.trainer_spec.model_type == proto.TrainerSpec.UNIGRAM
@@ -81,10 +83,12 @@ class PieceModel(dict):
             else:
                 found += [self.bytes.get(b, self.unknown_id) for b in reversed(chunk[end - 1].encode("utf-8", "replace"))]
             end -= length_of[end]
-        if len(self) >= REMEMBERED:
-            self.clear()
         ids = tuple(reversed(found))
         if size <= 100:
+            self.kept += getsizeof(chunk) + getsizeof(ids) + 100  # the dict's own share
+            if self.kept > REMEMBERED:
+                self.clear()
+                self.kept = 0
             self[chunk] = ids
         return ids
 
@@ -115,7 +119,7 @@ def encode_texts(documents: DataFrame, model: bytes, keep: tuple[str, ...] = ("d
     names = [*keep, "token_ids", "n_tokens", "restored"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value.get()
+        pieces = shared.value()
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 texts = part["text"].to_pylist()
@@ -138,7 +142,7 @@ def decode_texts(encoded: DataFrame, model: bytes, keep: tuple[str, ...] = ("doc
     shared = per_worker(encoded.sparkSession, PieceModel, model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value.get()
+        pieces = shared.value()
         for batch in batches:
             texts = [pieces.decode(x.values.to_numpy()) if x.is_valid else None for x in batch["token_ids"]]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array(texts, pa.string())], [*keep, "text"])

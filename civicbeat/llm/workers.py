@@ -5,22 +5,30 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 
-class Lasting:
-    """Made from its arguments on first use in each Python worker, then kept for the worker's later tasks."""
+class ByValue:
+    """Arrives as the function it was made from, with all code of this library that it needs."""
 
-    def __init__(self, make: Callable, *args: Any):
-        self.make, self.args, self.made = make, args, None
+    def __init__(self, function: Callable):
+        self.data = cloudpickle.dumps(function)
 
-    def get(self) -> Any:
-        if self.made is None:
-            self.made = self.make(*self.args)
-        return self.made
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self.data,)
 
 
 def per_worker(spark: SparkSession, make: Callable, *args: Any) -> Broadcast:
-    """Broadcast ``make(*args)``, to be had in tasks by ``.value.get()``; ``args`` must have a bounded size."""
-    return spark.sparkContext.broadcast(Lasting(make, *args))
+    """Broadcast ``make(*args)``, to be had in tasks by ``.value()``; ``args`` must have a bounded size.
+
+    It is made on first use in each Python worker, then kept for the worker's later tasks.
+    """
+    made: list = []
+
+    def get() -> Any:
+        if not made:
+            made.append(make(*args))
+        return made[0]
+
+    return spark.sparkContext.broadcast(ByValue(get))

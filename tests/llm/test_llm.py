@@ -134,12 +134,36 @@ def test_pieces_restore_every_text_and_have_the_best_score(documents, texts):
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     rows = [(i, words(rng, lang, 30), lang) for i in range(60) for lang in SYLLABLES]
-    data = spark.createDataFrame(rows + [(99, None, "aa"), (98, "12 !", None)], "id long, text string, lang string")
+    data = spark.createDataFrame(rows + [(99, None, "aa"), (98, "12 !", None), (97, "½ ² ①", None)],
+                                 "id long, text string, lang string")
     model = language.fit_languages(data.where("id < 40"))
     got = language.identify_languages(data.where("id >= 40"), model).collect()
-    assert all(r.lang_pred == r.lang for r in got if r.id < 98) and all(0 <= r.score <= 1 for r in got)
-    assert [r.lang_pred for r in got if r.id >= 98] == ["und", "und"]
-    assert language.fit_languages(data.limit(0)) == ([], {}, {})
+    assert all(r.lang_pred == r.lang for r in got if r.id < 97) and all(0 <= r.score <= 1 for r in got)
+    assert [r.lang_pred for r in got if r.id >= 97] == ["und"] * 3
+    untaught = language.fit_languages(data.limit(0))
+    assert untaught[0] == [] and {r.lang_pred for r in language.identify_languages(data, untaught).collect()} == {"und"}
+
+
+def test_every_language_is_learned_and_copies_do_not_crowd_out_others(spark):
+    names = {f"l{i:03}": chr(0x4E00 + i) for i in range(501)}
+    rows = [(f"{letter * 3} {letter * 2}{n}", lang) for lang, letter in names.items() for n in range(3)]
+    rows += [("aaa aab", "copied")] * 3_000 + [(f"zz{'xyzw'[i % 4]} zz", "copied") for i in range(4)]
+    data = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_languages(data)
+    asked = spark.createDataFrame([(letter * 3, lang) for lang, letter in names.items()] + [("zzx", "copied")], "text string, lang string")
+    assert all(r.lang == r.lang_pred for r in language.identify_languages(asked, model).collect())
+
+
+def test_scores_and_pieces_stay_the_same_when_workers_forget(spark, monkeypatch):
+    texts = [words(random.Random(i), "aa" if i % 2 else "bb", 40) for i in range(60)]
+    model = language.fit_languages(spark.createDataFrame([(t, "ab"[i % 2]) for i, t in enumerate(texts[:6])], "text string, lang string"))
+    data = pieces.read_model()
+    found = language.WordScores(*model).judge(texts), [pieces.PieceModel(data).encode(t).tolist() for t in texts]
+    monkeypatch.setattr(language, "REMEMBERED", 2_000)
+    monkeypatch.setattr(pieces, "REMEMBERED", 2_000)
+    scores, short = language.WordScores(*model), pieces.PieceModel(data)
+    assert ([x for t in texts for x in scores.judge([t])], [short.encode(t).tolist() for t in texts]) == found
+    assert len(scores) < scores.known + 60 and len(short) < 60
 
 
 @pytest.fixture(scope="module")
