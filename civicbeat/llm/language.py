@@ -22,17 +22,22 @@ from pyspark.sql import functions as F
 from civicbeat.llm.workers import per_worker
 from civicbeat.sources.storage import stage
 
-# Python's \w holds fractions, raised digits and the like, which are no letters.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORDS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+WORDS = re.compile(r"[^\W\d_]+")  # also of fractions, raised digits and the like, which are no letters
 UNKNOWN = "und"
 LONGEST = 5  # characters of the longest n-gram
 REMEMBERED = 32 << 20  # bytes of unseen words and their scores that a worker keeps before it starts afresh
 CELLS = 5_000_000  # frequencies in a model's table of words, and as many in that of n-grams
 
 
+def has_letter(word: str) -> bool:
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
 class WordScores(dict):
-    """Row number of each word in ``table``, which holds its log share of every language; unseen words are added."""
+    """Row number of each word in ``table``, which holds its log share of every language; unseen words are added.
+
+    What has no letter gets -1.
+    """
 
     def __init__(self, languages: list[str], words: tuple[pa.Array, np.ndarray], grams: tuple[pa.Array, np.ndarray]):
         super().__init__((w, i) for i, w in enumerate(words[0].to_pylist()))
@@ -47,6 +52,10 @@ class WordScores(dict):
         return logs - np.log(np.exp(logs).sum(1, keepdims=True))
 
     def __missing__(self, word: str) -> int:
+        self.kept += sys.getsizeof(word) + 150 + 8 * len(self.languages)  # with the dict's and the table's share
+        if not has_letter(word):
+            self[word] = -1
+            return -1
         text, at, found = f"<{word}>", 0, []
         while at < len(text):
             size = LONGEST
@@ -55,9 +64,8 @@ class WordScores(dict):
             if size:
                 found.append(self.grams[text[at:at + size]])
             at += size or 1
+        row = self[word] = self.filled + len(self.added)
         self.added.append(found)
-        self.kept += sys.getsizeof(word) + 150 + 8 * len(self.languages)  # with the dict's and the table's share
-        row = self[word] = len(self)
         return row
 
     def settle(self) -> None:
@@ -78,8 +86,12 @@ class WordScores(dict):
         rows = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)
         if self.added:
             self.settle()
+        sizes = np.array([len(w) for w in words], np.int64)
+        if (rows < 0).any():
+            sizes = np.bincount(np.repeat(np.arange(len(words)), sizes)[rows >= 0], minlength=len(words))
+            rows = rows[rows >= 0]
         logs, found, at = self.table[rows], [], 0
-        for n in map(len, words):
+        for n in sizes.tolist():
             if n:
                 own = logs[at:at + n]
                 best = int(own.sum(0).argmax())
@@ -120,7 +132,7 @@ def fit_languages(labelled: DataFrame, sample_documents: int = 4_000, max_entrie
         words: Counter = Counter()
         for batch in batches:
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                words.update((lang, w) for w in WORDS.findall(text.lower()))
+                words.update((lang, w) for w in WORDS.findall(text.lower()) if has_letter(w))
         grams: Counter = Counter()
         for (lang, word), n in words.items():
             text = f"<{word}>"
