@@ -16,6 +16,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 import sys
 
 from civicbeat import jobs
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     options = {"period": tuple(args.period)} if args.period else {}
     if options and "period" not in inspect.signature(known[args.job]).parameters:
         parser.error(f"{args.job} takes no period")
+    logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = build_session(master=args.master)
     result = known[args.job](spark, args.landing, **options)
     if args.output:

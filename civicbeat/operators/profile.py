@@ -2,9 +2,8 @@
 
 Each profile is one aggregation over the input (partial aggregates per task,
 one shuffle of per-column partial states), followed by a reshape of the
-single wide result row into one row per column.  Exact distinct counts run
-as a separate aggregate, because combining several distinct counts with
-other aggregates replicates every input row once per distinct column.
+single wide result row into one row per column.  Exact distinct counts and
+quartiles come from one count of all columns' values.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicbeat.functions.numbers import round2_half_even
-from civicbeat.operators.quantiles import exact_quantiles
+from civicbeat.operators.quantiles import exact_quantiles, value_counts
+from civicbeat.sources.storage import stage
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 FLOATING_TYPES = (T.DoubleType, T.FloatType)
@@ -69,9 +69,14 @@ def completeness(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: exact number of distinct non-NULL (and non-NaN) values."""
     columns = list(columns or df.columns)
-    wide = df.agg(*[F.count_distinct(_value(df, c)).alias(f"unique_values_count__{i}")
-                    for i, c in enumerate(columns)])
-    return _reshape(wide, columns, {"unique_values_count": "bigint"})
+    return _distinct(value_counts(df, columns), columns)
+
+
+def _distinct(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = counts.sparkSession.createDataFrame(list(enumerate(columns)), "col int, column_name string")
+    found = counts.groupBy("col").agg(F.count(F.lit(1)).alias("unique_values_count"))
+    return names.join(F.broadcast(found), "col", "left").select(
+        "column_name", F.coalesce("unique_values_count", F.lit(0).cast("bigint")).alias("unique_values_count"))
 
 
 def moments(df: DataFrame, columns: Sequence[str] | None = None, rounded: bool = True) -> DataFrame:
@@ -91,7 +96,7 @@ def moments(df: DataFrame, columns: Sequence[str] | None = None, rounded: bool =
 
 
 def quartiles(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True,
-              accuracy: int = 10000) -> DataFrame:
+              accuracy: int = 10000, counts: DataFrame | None = None) -> DataFrame:
     """Per numeric column: p25, p50, p75.
 
     Exact mode interpolates linearly between order statistics at position
@@ -103,7 +108,7 @@ def quartiles(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
     """
     columns = list(columns or numeric_columns(df))
     if exact:
-        long = exact_quantiles(df, columns)
+        long = exact_quantiles(df, columns, counts=counts)
         r = round2_half_even
     else:
         probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
@@ -156,11 +161,12 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
     """The 17-field column profile: size, completeness, cardinality and, for
     numeric columns only, rounded mean, std, min, quartiles and max.
 
-    One aggregation computes sizes, counts and moments of every column; the
-    exact distinct counts and the quartiles are separate distributed passes.
+    One pass computes sizes, counts and moments of every column, another
+    counts the values, from which distinct counts and quartiles are taken.
     """
-    columns = list(columns or df.columns)
-    numeric = {c for c in columns if isinstance(df.schema[c].dataType, NUMERIC_TYPES)}
+    asked = list(columns or df.columns)
+    numeric = [c for c in asked if isinstance(df.schema[c].dataType, NUMERIC_TYPES)]
+    columns = numeric + [c for c in asked if c not in numeric]  # so that numbers come first in the value counts
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(columns):
         dt = df.schema[c].dataType
@@ -183,7 +189,7 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
         num = c in numeric
         stat = (lambda name: F.col(f"{name}__{i}")) if num else (lambda name: F.lit(None).cast("double"))
         rows.append(F.struct(
-            F.lit(i).alias("__order"), F.lit(c).alias("column_name"), F.lit(dt.simpleString()).alias("col_data_type"),
+            F.lit(asked.index(c)).alias("__order"), F.lit(c).alias("column_name"), F.lit(dt.simpleString()).alias("col_data_type"),
             (size.cast("double") / F.lit(_MIB)).alias("col_memory"),
             F.col(f"non_null_values__{i}").alias("non_null_values"),
             F.col("__rows").alias("count"),
@@ -192,10 +198,11 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
             round2_half_even(stat("max")).alias("max"),
         ))
     long = wide.select(F.inline(F.array(*rows)))
-    distinct = distinct_counts(df, columns)
+    counts = stage(value_counts(df, columns), "value_counts")
+    distinct = _distinct(counts, columns)
     out = long.join(distinct, "column_name")
     if numeric:
-        out = out.join(quartiles(df, [c for c in columns if c in numeric], exact=exact),
+        out = out.join(quartiles(df, numeric, exact=exact, counts=counts.where(F.col("v").isNotNull() & (F.col("col") < len(numeric)))),
                        "column_name", "left")
     else:
         out = out.select("*", *[F.lit(None).cast("double").alias(f) for f in ("p25", "p50", "p75")])

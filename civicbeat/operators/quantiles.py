@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,21 +28,37 @@ from civicbeat.sources.storage import stage
 _POSITION_BITS = 33
 
 
+_WHOLE = 2 ** 53  # doubles tell whole numbers up to here apart
+
+
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often (``n``) each value of every column occurs, in one pass; NULL and NaN don't count.
+
+    ``col`` is the column's position in ``columns``.  Numbers and times are in
+    ``v``; ``s`` holds other values, and whole numbers that a double blurs.
+    """
+    def entry(i: int, c: str) -> Column:
+        kind, value, text = df.schema[c].dataType, F.lit(None).cast("double"), F.lit(None).cast("string")
+        if isinstance(kind, (T.DoubleType, T.FloatType)):
+            value = F.nanvl(F.col(c).cast("double"), value)
+        elif isinstance(kind, (T.IntegralType, T.TimestampType)):
+            whole = F.unix_micros(c) if isinstance(kind, T.TimestampType) else F.col(c).cast("bigint")
+            value, text = whole.cast("double"), F.when(~whole.between(-_WHOLE, _WHOLE), whole.cast("string"))
+        else:
+            text = F.col(c).cast("string")
+        return F.struct(F.lit(i).alias("col"), value.alias("v"), text.alias("s"))
+
+    stacked = df.select(F.inline(F.array(*[entry(i, c) for i, c in enumerate(columns)])))
+    return stacked.where("v is not null or s is not null").groupBy("col", "v", "s").agg(F.count(F.lit(1)).alias("n"))
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),
-                    name: str = "quantiles") -> DataFrame:
+                    name: str = "quantiles", counts: DataFrame | None = None) -> DataFrame:
     """One row per column: ``column_name`` and ``q`` (array of doubles in the
     order of ``probs``, NULL when the column has no value).  NaN counts as
-    missing."""
+    missing.  ``counts`` are the columns' ``value_counts``, if at hand."""
     columns = list(columns)
-    floating = (T.DoubleType, T.FloatType)
-
-    def value(c):
-        v = F.col(c).cast("double")
-        return F.nanvl(v, F.lit(None).cast("double")) if isinstance(df.schema[c].dataType, floating) else v
-
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("col"), value(c).alias("v")) for i, c in enumerate(columns)])))
-    counts = stacked.where(F.col("v").isNotNull()).groupBy("col", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts = value_counts(df, columns) if counts is None else counts
     ordered = counts.orderBy("col", "v").withColumn("__pos", F.monotonically_increasing_id())
     fixed = stage(ordered, f"{name}_positions")
     part = F.shiftright(F.col("__pos"), _POSITION_BITS)

@@ -30,7 +30,7 @@ def refresh(spark: SparkSession, model: StarModel, period: tuple[dt.date, dt.dat
     one shape; what a sheet lacks is NULL."""
     out = None
     for sheet, (report, start, indicator) in SHEETS.items():
-        table = publish_table(report(model, period=period), f"{prefix}{sheet}", f"{folder}/{sheet}")
+        table, _ = publish_table(report(model, period=period), f"{prefix}{sheet}", f"{folder}/{sheet}")
         source = {c: c for c in COLUMNS if c in table.columns} | {"period_start": start, "indicator": indicator}
         part = table.select(F.lit(sheet).alias("sheet"), *[
             (F.col(source[c]) if source.get(c) else F.lit(None)).cast(t).alias(c) for c, t in COLUMNS.items()])

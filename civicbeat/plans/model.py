@@ -20,7 +20,7 @@ from civicbeat.plans import clean as cleaning
 from civicbeat.plans import dimensions, extract, facts
 from civicbeat.plans.extract import CODE_COLUMNS, LOCATION_COLUMNS
 from civicbeat.sources.landing import FEED_SCHEMAS, Landing
-from civicbeat.sources.storage import collect_stages, remove_folders, stage
+from civicbeat.sources.storage import collect_stages, publish_table, remove_folders, stage
 
 
 def landing_fingerprint(spark: SparkSession, landing: Landing) -> tuple:
@@ -198,17 +198,27 @@ class Warehouse:
         return self._incident_fact(cleaning.dedup_rows(self.incidents))
 
     def _incident_fact(self, incidents: DataFrame) -> DataFrame:
-        fact = facts.incident_fact(incidents, self.location_dim, self.crime_code_dim,
-                                   self.location_keys, self.code_keys)
+        fact = self._by_day(incidents)
         if not self.staged:
             return fact
         with collect_stages() as made:
-            # The ids split days that hold very many incidents.
-            by_day = fact.repartitionByRange("date_id", "location_id", "code_id").sortWithinPartitions("date_id")
-            fact = stage(by_day, "incident_fact", self.spark)
+            fact = stage(fact, "incident_fact", self.spark)
         self._staged += made
         return fact
 
+    def _by_day(self, incidents: DataFrame) -> DataFrame:
+        fact = facts.incident_fact(incidents, self.location_dim, self.crime_code_dim,
+                                   self.location_keys, self.code_keys)
+        # The ids split days that hold very many incidents.
+        return fact.repartitionByRange("date_id", "location_id", "code_id").sortWithinPartitions("date_id")
+
+    def publish_incident_fact(self, name: str, folder: str) -> int:
+        """Publish the incident fact as a table, which then also serves this model's reports; return its rows."""
+        built = "incident_fact" in self.__dict__
+        stored, rows = publish_table(self.incident_fact if built else self._by_day(self.incidents), name, folder)
+        self.__dict__["incident_fact"] = stored
+        return rows
+
     @cached_property
     def unemployment_fact(self) -> DataFrame:
         return facts.unemployment_fact(self.unemployment, self.date_dim)

@@ -7,9 +7,9 @@ from civicbeat.sources.landing import (
     WEATHER_PAGES_SCHEMA,
     Landing,
 )
-from civicbeat.sources.storage import overwrite_table, read_table, stage
+from civicbeat.sources.storage import publish_table, stage
 
 __all__ = [
     "INCIDENT_RECORDS_SCHEMA", "LABOR_SERIES_SCHEMA", "REPORT_CELLS_SCHEMA",
-    "WEATHER_PAGES_SCHEMA", "Landing", "overwrite_table", "read_table", "stage",
+    "WEATHER_PAGES_SCHEMA", "Landing", "publish_table", "stage",
 ]

@@ -1,4 +1,4 @@
-"""Staging, overwrite sinks and stored-table readers.
+"""Staging and published tables.
 
 ``stage`` cuts lineage by writing a DataFrame as Parquet below the shared
 folder and reading it back.  Later stages then reuse the stored columns
@@ -8,6 +8,7 @@ a lost executor only costs the work since the last stage.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,26 +55,23 @@ def remove_folders(spark: SparkSession, folders: list[str]) -> None:
         path.getFileSystem(conf).delete(path, True)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Replace the table at ``path`` completely and return the rows written.
+def publish_table(df: DataFrame, name: str, folder: str) -> tuple[DataFrame, int]:
+    """Replace the contents of the catalog table ``name``; return them as stored, and their number of rows.
 
-    The count is observed while writing, so it costs no second pass.
+    The contents go to a new folder below ``folder``.  Only when they are
+    complete does the table switch to it, so whoever opened the table before
+    can still finish reading the old ones.  Old folders stay until whoever
+    runs the warehouse deletes them.  Rows are counted while writing.
     """
-    observation = Observation(f"rows_written:{path}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
-    if partition_by:
-        # A full refresh: drop partitions the new contents no longer have.
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path)
-    return int(observation.get["rows"])
-
-
-def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace the catalog table ``name``, stored at ``path``, and open it by name."""
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    spark, path = df.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    observation = Observation(f"rows_written:{name}")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]} LOCATION '{folder}'")
+    if spark.catalog.tableExists(name) and spark.table(name).schema == stored.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return stored, int(observation.get["rows"])

@@ -16,18 +16,21 @@ TABLES = ["date_dim", "crime_code_dim", "location_dim", "incident_fact", "unempl
 def test_build_twice_gives_identical_tables(spark, scratch_dir):
     landing = data_dir("sf0.001")
     target = f"{scratch_dir}/wh"
-    first = dict(build_warehouse(spark, landing, target).collect())
-    snap1 = {t: spark.read.parquet(f"{target}/{t}").collect() for t in TABLES}
-    second = dict(build_warehouse(spark, landing, target).collect())
+    first = dict(build_warehouse(spark, landing, target, "twice").collect())
+    opened = {t: spark.table(f"twice.{t}") for t in TABLES}
+    snap1 = {t: opened[t].collect() for t in TABLES}
+    second = dict(build_warehouse(spark, landing, target, "twice").collect())
     assert first == second and set(first) == set(TABLES)
     for t in TABLES:
-        again = spark.read.parquet(f"{target}/{t}").collect()
+        assert diff(opened[t].collect(), snap1[t]) is None  # who opened a table before the refresh can finish
+        assert not set(spark.table(f"twice.{t}").inputFiles()) & set(opened[t].inputFiles())
+        again = spark.table(f"twice.{t}").collect()
         assert len(again) == first[t]
         assert diff(again, snap1[t]) is None
     wh = Warehouse(spark, landing)
     assert first["incident_fact"] == wh.incidents.count()
-    assert spark.read.parquet(f"{target}/_cleaning_report").count() == 4
-    assert spark.read.parquet(f"{target}/_profiles/incidents").count() == 16
+    assert spark.table("twice.cleaning_report").count() == 4
+    assert spark.table("twice.profile_incidents").count() == 16
 
 
 def test_kpis_from_the_stored_warehouse_equal_fresh_ones(spark, scratch_dir):
@@ -37,13 +40,13 @@ def test_kpis_from_the_stored_warehouse_equal_fresh_ones(spark, scratch_dir):
     landing = data_dir("sf0.001")
     target = f"{scratch_dir}/wh"
     build_warehouse(spark, landing, target)
-    stored = stored_star(spark, target)
+    stored = stored_star(spark)
     fresh = Warehouse(spark, landing).star()
     for kpi in (kpis.arrest_rate, kpis.crimes_vs_temperature, kpis.crimes_by_location,
                 kpis.crimes_vs_graduation, kpis.measure_counts):
         assert diff(kpi(stored).collect(), kpi(fresh).collect()) is None
-    open_warehouse(spark, target, register_views=True)
-    n = spark.sql("SELECT count(*) FROM incident_fact f JOIN location_dim l USING (location_id)").first()[0]
+    assert set(open_warehouse(spark)) == set(TABLES)
+    n = spark.sql("SELECT count(*) FROM warehouse.incident_fact f JOIN warehouse.location_dim l USING (location_id)").first()[0]
     assert n == fresh.facts.where("code_id IS NOT NULL").count()
 
 
@@ -64,7 +67,7 @@ def test_kpis_from_snapshot_equal_fresh_model(spark, scratch_dir):
     landing = data_dir("sf0.001")
     snap = f"{scratch_dir}/model"
     counts = dict(snapshot_model(spark, landing, snap).collect())
-    stored = read_snapshot(spark, snap)
+    stored = read_snapshot(spark)
     fresh = Warehouse(spark, landing).star()
     assert counts["model_facts"] == fresh.facts.count()
     for kpi in (arrest_rate, crimes_vs_unemployment):
@@ -90,11 +93,20 @@ def test_stored_models_split_heavy_keys(spark, scratch_dir, monkeypatch):
     from civicbeat.plans.build import build_warehouse, read_snapshot, snapshot_model
     from civicbeat.sources.warehouse import stored_star
 
-    build_warehouse(spark, data_dir("odd"), f"{scratch_dir}/warehouse", profile=False)
-    snapshot_model(spark, data_dir("odd"), f"{scratch_dir}/model")
-    whole = sorted(map(tuple, kpis.district_centroids(stored_star(spark, f"{scratch_dir}/warehouse")).collect()))
+    build_warehouse(spark, data_dir("odd"), f"{scratch_dir}/warehouse", "heavy", profile=False)
+    snapshot_model(spark, data_dir("odd"), f"{scratch_dir}/model", "heavy_model")
+    whole = sorted(map(tuple, kpis.district_centroids(stored_star(spark, "heavy")).collect()))
     monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
-    for model in (stored_star(spark, f"{scratch_dir}/warehouse"), read_snapshot(spark, f"{scratch_dir}/model")):
+    for model in (stored_star(spark, "heavy"), read_snapshot(spark, "heavy_model")):
         assert model.location_stats.heavy_ids.count() >= 1
         split = sorted(map(tuple, kpis.district_centroids(model).collect()))
         assert [r[:2] for r in split] == [r[:2] for r in whole]
+
+
+def test_a_changed_schema_and_an_empty_refresh_replace_a_table(spark, scratch_dir):
+    from civicbeat.sources.storage import publish_table
+
+    for df in (spark.range(5), spark.range(3).selectExpr("id", "'x' as more"), spark.range(0).selectExpr("id", "'x' as more")):
+        stored, rows = publish_table(df, "changing", scratch_dir)
+        table = spark.table("changing")
+        assert (table.columns, table.count(), rows) == (df.columns, df.count(), df.count()) and stored.count() == rows
