@@ -1,90 +1,55 @@
 """Incremental incident jobs: the stored current state, daily district
-counts maintained from a stream, and the incident fact appended per batch.
+counts, and the incident fact appended per batch, each fed by the landing
+read as a stream of files.
 
 All three rest on the same merge rule as the batch extract: per
 ``unique_key`` the version with the greatest ``updated_on`` wins, repeated
 deliveries change nothing, and a late version replaces an earlier one
-whenever it arrives.
+whenever it arrives.  A run without new files reads no incidents.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from civicbeat import settings
 from civicbeat.functions.dates import day_key, utc_day
+from civicbeat.operators.joins import measured_lookup
 from civicbeat.operators.keys import ranked_ids
 from civicbeat.operators.quality import drop_missing
 from civicbeat.operators.versions import latest_per_key
 from civicbeat.plans.extract import CODE_COLUMNS, EXTRACT_COLUMNS, INCIDENT_COLUMNS, LOCATION_COLUMNS
-from civicbeat.operators.joins import measured_lookup
 from civicbeat.sources.landing import INCIDENT_RECORDS_SCHEMA
-from civicbeat.streaming.store import VersionedTables, bucket_of
+from civicbeat.streaming.source import run_stream, start_stream
+from civicbeat.streaming.state import BUCKETS, bucket_of, is_staged, read_state, replace_buckets
 
-# Hash buckets of per-incident state; a batch rewrites only those it touches.
-# More buckets narrow what a small batch rewrites; large ones are written by several tasks.
-STATE_BUCKETS = 16
 
+# ------------------------------------------------------ stored current state
 
-def _micros(col) -> F.Column:
-    return F.unix_micros(col)
+def merge_incidents(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
+    """Merge one batch of deliveries into the stored current incidents."""
+    if is_staged(spark, root, batch_id, ["incidents"]):
+        return replace_buckets(spark, root, batch_id, ["incidents"])
+    stored = read_state(spark, f"{root}/incidents", INCIDENT_RECORDS_SCHEMA, batch.select(bucket_of("unique_key", buckets)))
+    merged = latest_per_key(stored.unionByName(batch), ["unique_key"], "updated_on",
+                            [c for c in INCIDENT_COLUMNS if c != "unique_key"])
+    replace_buckets(spark, root, batch_id, {"incidents": merged.withColumn("bucket", bucket_of("unique_key", buckets))})
 
 
-# ------------------------------------------------------ stored current state
+def upsert_incidents(spark: SparkSession, landing_path: str, state_dir: str, buckets: int = BUCKETS,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge all newly landed files into the current incidents stored at ``state_dir``; return these.
 
-def batch_contents(records: DataFrame, period: str = "quarter") -> dict[int, str]:
-    """For every ``period`` of ``updated_on`` holding rows, by its start in
-    microseconds since the epoch, a fingerprint of the rows delivered for it.
-    One row per period reaches the driver."""
-    row = F.xxhash64(*records.columns).cast("decimal(38,0)")
-    found = records.groupBy(_micros(F.date_trunc(period, "updated_on")).alias("s")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(row).alias("h")).collect()
-    return {r["s"]: f"{r['n']}:{r['h']}" for r in sorted(found, key=lambda r: r["s"])}
-
-
-def _touched(batch: DataFrame, buckets: int) -> list[int]:
-    """Buckets holding the batch's keys (at most ``buckets`` numbers)."""
-    return [r[0] for r in batch.select(bucket_of(F.col("unique_key"), buckets).alias("b")).distinct().collect()]
-
-
-def upsert_incidents(spark: SparkSession, records: DataFrame, state_dir: str,
-                     period: str = "quarter", num_buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Merge ``records`` into the stored current-incident table at
-    ``state_dir`` in batches of ``updated_on`` periods; return the table.
-
-    The stored table is bucketed by a hash of ``unique_key``; a batch reads
-    and rewrites only the buckets its keys fall in.  Each batch is committed
-    as a new version that also records what the period held.  A later run
-    skips periods that still hold the same rows and applies all others, so
-    rows that land late, however old their ``updated_on``, are merged too.
-    Reapplying is harmless, as the merge keeps the greatest ``updated_on``
-    per key.
+    Files are merged in the order they landed, ``max_files_per_trigger`` at
+    once.  ``buckets`` must be the same in every run.
     """
-    store = VersionedTables(spark, state_dir)
-    columns = [c for c in INCIDENT_COLUMNS if c != "unique_key"]
-    contents = batch_contents(records, period)
-    head = store.latest()
-    version, applied = (head[0], dict(head[1]["applied"])) if head else (0, {})
-    buckets = head[1]["num_buckets"] if head else num_buckets
-    starts = list(contents)
-    for i, (start, held) in enumerate(contents.items()):
-        if applied.get(f"{period}:{start}") == held:
-            continue
-        cond = F.col("updated_on") >= F.timestamp_micros(F.lit(start))
-        if i + 1 < len(starts):
-            cond = cond & (F.col("updated_on") < F.timestamp_micros(F.lit(starts[i + 1])))
-        batch = records.where(cond)
-        touched = _touched(batch, buckets)
-        current = store.read_buckets("state", INCIDENT_RECORDS_SCHEMA, touched)
-        merged = latest_per_key(current.unionByName(batch), ["unique_key"], "updated_on", columns)
-        version += 1
-        applied[f"{period}:{start}"] = held
-        store.commit(version, {}, {"applied": applied, "num_buckets": buckets},
-                     bucketed={"state": merged.withColumn("bucket", bucket_of(F.col("unique_key"), buckets))})
-    return store.read_buckets("state", INCIDENT_RECORDS_SCHEMA)
+    run_stream(spark, landing_path, f"{state_dir}/checkpoint", INCIDENT_RECORDS_SCHEMA,
+               lambda batch, n: merge_incidents(spark, state_dir, batch, n, buckets), max_files_per_trigger)
+    return read_state(spark, f"{state_dir}/incidents", INCIDENT_RECORDS_SCHEMA)
 
 
 # ------------------------------------------------- daily counts from a stream
@@ -104,86 +69,44 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def _contributions(batch: DataFrame) -> DataFrame:
-    rows = batch.select("unique_key", "updated_on", utc_day(F.col("date")).alias("day"), "district", "arrest")
-    return latest_per_key(rows, ["unique_key"], "updated_on", ["updated_on", "day", "district", "arrest"])
-
-
-def _arrests(column: str) -> F.Column:
-    return F.when(F.col(column), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+def _month() -> F.Column:
+    return F.date_format("day", "yyyyMM").cast("int").alias("bucket")
 
 
-def apply_count_batch(store: VersionedTables, batch: DataFrame, batch_id: int) -> None:
+def apply_count_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch into the stored contributions and counts.
 
     Only incidents whose incoming version is newer than the stored one
     change the counts: their old contribution is subtracted and the new one
     added, so a revision moves an incident rather than counting it twice.
+    Counts are stored by month, and only the months concerned are rewritten.
     """
-    head = store.latest()
-    if head and head[1]["batch_id"] >= batch_id:
-        return
-    version = head[0] if head else None
-    buckets = head[1]["num_buckets"] if head else STATE_BUCKETS
-    incoming = _contributions(batch)
-    state = store.read_buckets("state", CONTRIBUTION_SCHEMA, _touched(incoming, buckets), head)
-    counts = store.read("counts", COUNTS_SCHEMA, version)
-    i, s = incoming.alias("i"), state.alias("s")
-    joined = i.join(s, F.col("i.unique_key") == F.col("s.unique_key"), "left")
-    changed = joined.where(F.col("s.updated_on").isNull() | (F.col("i.updated_on") > F.col("s.updated_on")))
-    plus = changed.select(F.col("i.day").alias("day"), F.col("i.district").alias("district"),
-                          F.lit(1).cast("bigint").alias("incidents"), _arrests("i.arrest").alias("arrests"))
-    minus = changed.where(F.col("s.updated_on").isNotNull()).select(
-        F.col("s.day").alias("day"), F.col("s.district").alias("district"),
-        F.lit(-1).cast("bigint").alias("incidents"), (-_arrests("s.arrest")).alias("arrests"))
-    new_counts = (counts.unionByName(plus).unionByName(minus)
-                  .groupBy("day", "district")
-                  .agg(F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"))
-                  .where(F.col("incidents") > 0))
-    new_state = latest_per_key(state.unionByName(incoming), ["unique_key"], "updated_on",
-                               ["updated_on", "day", "district", "arrest"])
-    store.commit((version or 0) + 1, {"counts": new_counts}, {"batch_id": batch_id, "num_buckets": buckets},
-                 bucketed={"state": new_state.withColumn("bucket", bucket_of(F.col("unique_key"), buckets))})
-
-
-def _stream_source(spark: SparkSession, landing_path: str, schema: T.StructType,
-                   max_files_per_trigger: int | None) -> DataFrame:
-    """A file stream over a landed feed: a folder of Parquet files, or a
-    single Parquet file (then its folder is watched for that file name)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(landing_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
-        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
-    return reader.parquet(landing_path)
-
-
-def _start_stream(spark: SparkSession, landing_path: str, checkpoint: str, handler,
-                  max_files_per_trigger: int | None, schema: T.StructType,
-                  processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream: until caught up (default), or every ``processing_time``."""
-    stream = _stream_source(spark, landing_path, schema, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _run_stream(spark: SparkSession, landing_path: str, checkpoint: str, handler,
-                max_files_per_trigger: int | None, schema: T.StructType) -> None:
-    _start_stream(spark, landing_path, checkpoint, handler, max_files_per_trigger, schema).awaitTermination()
-
-
-def _count_handler(store: VersionedTables):
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply_count_batch(store, batch, batch_id)
-        finally:
-            batch.unpersist()
-    return handler
+    if is_staged(spark, root, batch_id, ["contributions", "counts"]):
+        return replace_buckets(spark, root, batch_id, ["contributions", "counts"])
+    incoming = latest_per_key(
+        batch.select("unique_key", "updated_on", utc_day(F.col("date")).alias("day"), "district", "arrest"),
+        ["unique_key"], "updated_on", ["updated_on", "day", "district", "arrest"])
+    stored = read_state(spark, f"{root}/contributions", CONTRIBUTION_SCHEMA, batch.select(bucket_of("unique_key", BUCKETS)))
+    both = stored.withColumn("sign", F.lit(-1)).unionByName(incoming.withColumn("sign", F.lit(1)))
+    # Per incident: the stored contribution, and the one that holds from now on (the stored one, unless a newer came).
+    one = F.struct("updated_on", -F.col("sign"), "day", "district", "arrest")
+    pairs = both.groupBy("unique_key").agg(
+        F.max(F.when(F.col("sign") < 0, one)).alias("old"), F.max(one).alias("new"))
+    changes = pairs.where(F.col("old").isNull() | (F.col("old.updated_on") < F.col("new.updated_on"))).select(F.inline(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("new").alias("c")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("c"))))).where(
+        "c is not null").select("c.day", "c.district", F.col("sign").cast("bigint").alias("incidents"),
+                                F.when(F.col("c.arrest"), F.col("sign")).otherwise(0).cast("bigint").alias("arrests"))
+    changes = changes.groupBy("day", "district").agg(F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"))
+    changes = changes.persist()
+    try:
+        counts = read_state(spark, f"{root}/counts", COUNTS_SCHEMA, changes.select(_month())).unionByName(changes).groupBy(
+            "day", "district").agg(F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"))
+        replace_buckets(spark, root, batch_id, {
+            "contributions": pairs.select("unique_key", "new.updated_on", "new.day", "new.district", "new.arrest",
+                                          bucket_of("unique_key", BUCKETS)),
+            "counts": counts.withColumn("bucket", _month())})
+    finally:
+        changes.unpersist()
 
 
 def start_daily_district_counts(spark: SparkSession, landing_path: str, state_dir: str,
@@ -193,23 +116,21 @@ def start_daily_district_counts(spark: SparkSession, landing_path: str, state_di
 
     The current counts are ``read_district_counts(spark, state_dir)`` at any time.
     """
-    store = VersionedTables(spark, f"{state_dir}/tables")
-    return _start_stream(spark, landing_path, f"{state_dir}/checkpoint", _count_handler(store),
-                         max_files_per_trigger, INCIDENT_RECORDS_SCHEMA, processing_time)
+    return start_stream(spark, landing_path, f"{state_dir}/checkpoint", INCIDENT_RECORDS_SCHEMA,
+                        lambda batch, n: apply_count_batch(spark, state_dir, batch, n), max_files_per_trigger, processing_time)
 
 
 def read_district_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The last committed district counts of a counting stream."""
-    return VersionedTables(spark, f"{state_dir}/tables").read("counts", COUNTS_SCHEMA)
+    """The district counts stored by a counting stream."""
+    return read_state(spark, f"{state_dir}/counts", COUNTS_SCHEMA).where("incidents > 0")
 
 
 def daily_district_counts(spark: SparkSession, landing_path: str, state_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the counting stream over everything landed so far; return the counts."""
-    store = VersionedTables(spark, f"{state_dir}/tables")
-    _run_stream(spark, landing_path, f"{state_dir}/checkpoint", _count_handler(store), max_files_per_trigger,
-                INCIDENT_RECORDS_SCHEMA)
-    return store.read("counts", COUNTS_SCHEMA)
+    run_stream(spark, landing_path, f"{state_dir}/checkpoint", INCIDENT_RECORDS_SCHEMA,
+               lambda batch, n: apply_count_batch(spark, state_dir, batch, n), max_files_per_trigger)
+    return read_district_counts(spark, state_dir)
 
 
 # --------------------------------------------------- incident fact appending
@@ -234,75 +155,61 @@ APPENDED_FACT_SCHEMA = T.StructType([
 ])
 
 
-def _extend_dim(dim: DataFrame, rows: DataFrame, columns: list[str], id_col: str, name: str) -> DataFrame:
-    """``dim`` plus the key tuples of ``rows`` it lacks, numbered after its
-    largest id in key order; existing ids never change."""
+def _log(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """What the batches (``before`` a given one) have written to ``path``, a folder for each."""
+    batches = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    try:
+        written = spark.read.schema(batches).parquet(path)
+    except AnalysisException:  # nothing written yet
+        return spark.createDataFrame([], schema)
+    return (written if before is None else written.where(F.col("batch_id") < before)).drop("batch_id")
+
+
+def _new_keys(dim: DataFrame, rows: DataFrame, columns: list[str], id_col: str, name: str) -> DataFrame:
+    """The key tuples of ``rows`` that ``dim`` lacks, numbered after its largest id in key order."""
     keys = rows.select(*columns).distinct()
     cond = None
     for c in columns:
         term = keys[c].eqNullSafe(dim[c])
         cond = term if cond is None else cond & term
-    new = keys.join(dim, cond, "left_anti")
     top = dim.agg(F.coalesce(F.max(id_col), F.lit(settings.FIRST_SURROGATE_ID - 1)).alias("m")).first()["m"]
-    numbered = ranked_ids(new, columns, id_col, start=int(top) + 1, name=f"stream_{name}")
-    return dim.unionByName(numbered)
+    return ranked_ids(keys.join(dim, cond, "left_anti"), columns, id_col, start=int(top) + 1, name=f"stream_{name}")
 
 
-def apply_fact_batch(store: VersionedTables, fact_root: str, batch: DataFrame, batch_id: int) -> None:
+def apply_fact_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
     """Append the newly landed incident versions of one micro-batch to the fact.
 
     A version is appended when it is newer than every version seen before;
     it is kept when it lies in the warehouse's date range and has no missing
-    value.  Unknown places and offence codes extend the dimensions.
+    value.  Unknown places and offence codes are appended to the dimensions,
+    whose ids never change.
     """
-    head = store.latest()
-    if head and head[1]["batch_id"] >= batch_id:
-        return
-    version = head[0] if head else None
-    buckets = head[1]["num_buckets"] if head else STATE_BUCKETS
+    if is_staged(spark, root, batch_id, ["seen"]):
+        return replace_buckets(spark, root, batch_id, ["seen"])
     latest = latest_per_key(batch, ["unique_key"], "updated_on", ["updated_on"] + EXTRACT_COLUMNS)
-    seen = store.read_buckets("seen", SEEN_SCHEMA, _touched(latest, buckets), head)
-    loc_dim = store.read("location_dim", LOCATION_DIM_SCHEMA, version)
-    code_dim = store.read("crime_code_dim", CODE_DIM_SCHEMA, version)
+    seen = read_state(spark, f"{root}/seen", SEEN_SCHEMA, latest.select(bucket_of("unique_key", BUCKETS)))
     newer = latest.join(seen.withColumnRenamed("updated_on", "__seen"), "unique_key", "left") \
         .where(F.col("__seen").isNull() | (F.col("updated_on") > F.col("__seen"))).drop("__seen")
     in_range = newer.where((F.col("date") >= F.lit(settings.INCIDENT_START))
                            & (F.col("date") < F.lit(settings.INCIDENT_END)))
-    clean = drop_missing(in_range, EXTRACT_COLUMNS)
-    loc_dim = _extend_dim(loc_dim, clean, LOCATION_COLUMNS, "location_id", "location")
-    code_dim = _extend_dim(code_dim, clean, CODE_COLUMNS, "code_id", "code")
-    placed = measured_lookup(clean, loc_dim, LOCATION_COLUMNS, "location_id")
-    fact = measured_lookup(placed, code_dim, CODE_COLUMNS, "code_id")
-    fact = fact.select("unique_key", "updated_on", day_key(utc_day(F.col("date"))).alias("date_id"),
-                       "location_id", "code_id", "arrest", "domestic", "description")
-    fact.write.mode("overwrite").parquet(f"{fact_root}/batch_id={batch_id}")
-    new_seen = latest_per_key(seen.unionByName(latest.select("unique_key", "updated_on")),
-                              ["unique_key"], "updated_on", ["updated_on"])
-    store.commit((version or 0) + 1, {"location_dim": loc_dim, "crime_code_dim": code_dim},
-                 {"batch_id": batch_id, "num_buckets": buckets},
-                 bucketed={"seen": new_seen.withColumn("bucket", bucket_of(F.col("unique_key"), buckets))})
+    placed = drop_missing(in_range, EXTRACT_COLUMNS)
+    for name, schema, columns, id_col in (("location_dim", LOCATION_DIM_SCHEMA, LOCATION_COLUMNS, "location_id"),
+                                          ("crime_code_dim", CODE_DIM_SCHEMA, CODE_COLUMNS, "code_id")):
+        known = _log(spark, f"{root}/{name}", schema, before=batch_id)
+        added = f"{root}/{name}/batch_id={batch_id}"
+        _new_keys(known, placed, columns, id_col, name).write.mode("overwrite").parquet(added)
+        placed = measured_lookup(placed, known.unionByName(spark.read.schema(schema).parquet(added)), columns, id_col)
+    fact = placed.select("unique_key", "updated_on", day_key(utc_day(F.col("date"))).alias("date_id"),
+                         "location_id", "code_id", "arrest", "domestic", "description")
+    fact.write.mode("overwrite").parquet(f"{root}/fact/batch_id={batch_id}")
+    now = latest_per_key(seen.unionByName(latest.select("unique_key", "updated_on")), ["unique_key"], "updated_on", ["updated_on"])
+    replace_buckets(spark, root, batch_id, {"seen": now.withColumn("bucket", bucket_of("unique_key", BUCKETS))})
 
 
 def incident_fact_stream(spark: SparkSession, landing_path: str, state_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the appending stream over everything landed so far; return the
     appended fact rows (one per appended incident version)."""
-    store = VersionedTables(spark, f"{state_dir}/tables")
-    fact_root = f"{state_dir}/fact"
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply_fact_batch(store, fact_root, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    _run_stream(spark, landing_path, f"{state_dir}/checkpoint", handler, max_files_per_trigger,
-                INCIDENT_RECORDS_SCHEMA)
-    head = store.latest()
-    if head is None:
-        return spark.createDataFrame([], APPENDED_FACT_SCHEMA)
-    done = head[1]["batch_id"]
-    stored = T.StructType(APPENDED_FACT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    return (spark.read.schema(stored).parquet(fact_root)
-            .where(F.col("batch_id") <= done).drop("batch_id"))
+    run_stream(spark, landing_path, f"{state_dir}/checkpoint", INCIDENT_RECORDS_SCHEMA,
+               lambda batch, n: apply_fact_batch(spark, state_dir, batch, n), max_files_per_trigger)
+    return _log(spark, f"{state_dir}/fact", APPENDED_FACT_SCHEMA)

@@ -16,9 +16,9 @@ from civicbeat.streaming.weather import weather_stream
 
 
 def upsert_incident_state(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Stored current-incident table merged from the landing in yearly batches of update time."""
+    """Stored current-incident table, merged from the files of the landing as they came in."""
     land = Landing(landing_dir)
-    return upsert_incidents(spark, land.incident_records(spark), new_work_dir(spark, "incident_state"), period="year")
+    return upsert_incidents(spark, land.path("incident_records"), new_work_dir(spark, "incident_state"))
 
 
 def stream_daily_district_counts(spark: SparkSession, landing_dir: str) -> DataFrame:

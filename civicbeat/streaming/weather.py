@@ -1,12 +1,11 @@
 """Weather pages parsed continuously into daily station readings.
 
-Each micro-batch of landed pages is classified once: unusable pages go to
-the quarantine log with their reason; valid page headers and their readings
-go to two logs, one folder per batch (rewritten if the batch is retried).
-The daily table is partitioned by station and, for the stations a batch
-touched, recomputed from the logs: per request the latest valid fetch wins,
-even when it arrived before an older fetch, so the table always equals the
-batch computation over every page landed so far.
+Each micro-batch of landed pages is classified once: unusable pages go to the
+quarantine with their reason.  Of the valid ones, a table keeps the latest
+fetch of every request with its readings, in buckets of stations; a fetch that
+is overtaken, even by one that arrived before it, goes to the quarantine too.
+Daily values are recomputed for the buckets that a batch touched, so the daily
+table always equals the batch computation over every page landed so far.
 """
 
 from __future__ import annotations
@@ -21,68 +20,57 @@ from civicbeat.functions.dates import local_day
 from civicbeat.functions.numbers import celsius_tenths_to_fahrenheit, divide_by_inch
 from civicbeat.plans.extract import REQUEST_KEYS, classify_pages
 from civicbeat.sources.landing import WEATHER_PAGES_SCHEMA
-from civicbeat.streaming.incidents import _run_stream, _start_stream
-from civicbeat.streaming.store import VersionedTables
+from civicbeat.streaming.source import run_stream, start_stream
+from civicbeat.streaming.state import BUCKETS, bucket_of, is_staged, read_state, replace_buckets
 
-HEADER_COLUMNS = ["page_id", *REQUEST_KEYS, "fetched_at"]
+PAGES_SCHEMA = T.StructType([
+    *[f for f in WEATHER_PAGES_SCHEMA.fields if f.name in ("page_id", *REQUEST_KEYS, "fetched_at")],
+    T.StructField("readings", T.ArrayType(T.StructType([
+        T.StructField("day", T.DateType()), T.StructField("value", T.DoubleType())]))),
+])
 DAILY_SCHEMA = T.StructType([
+    T.StructField("station_id", T.StringType()),
     T.StructField("date", T.DateType()),
     T.StructField("temp", T.DoubleType()),
     T.StructField("prcp", T.DoubleType()),
-    T.StructField("station_id", T.StringType()),
 ])
-
-
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-
-def _log(spark: SparkSession, root: str, upto: int) -> DataFrame:
-    return spark.read.parquet(root).where(F.col("batch_id") <= upto).drop("batch_id")
-
-
-def apply_page_batch(spark: SparkSession, store: VersionedTables, root: str, batch: DataFrame,
-                     batch_id: int) -> None:
-    head = store.latest()
-    if head and head[1]["batch_id"] >= batch_id:
-        return
-    classified = classify_pages(batch).persist()
-    _write_batch(classified.where(F.col("reason").isNotNull())
-                     .select("page_id", "station_id", "datatype_id", "year", "fetched_at", "reason"),
-                 f"{root}/rejects", batch_id)
-    valid = classified.where(F.col("reason").isNull())
-    _write_batch(valid.select(*HEADER_COLUMNS), f"{root}/pages", batch_id)
-    r = F.col("__r")
-    readings = valid.select("page_id", "datatype_id", F.explode("results").alias("__r")).select(
-        "page_id", "datatype_id",
-        F.try_variant_get(r, "$.datatype", "string").alias("reading_datatype"),
-        F.try_variant_get(r, "$.date", "string").try_cast("timestamp_ntz").alias("date"),
-        F.try_variant_get(r, "$.value", "double").alias("value"),
-    ).where(F.col("reading_datatype") == F.col("datatype_id")).drop("reading_datatype")
-    _write_batch(readings, f"{root}/readings", batch_id)
-    touched = valid.select("station_id").distinct()
-    pages = _log(spark, f"{root}/pages", batch_id).join(touched, "station_id", "left_semi")
-    latest = pages.groupBy(*REQUEST_KEYS).agg(F.max("fetched_at").alias("fetched_at"))
-    used = pages.join(latest, [*REQUEST_KEYS, "fetched_at"], "left_semi")
-    superseded = pages.join(used.select("page_id"), "page_id", "left_anti") \
-        .select("page_id", "station_id", "datatype_id", "year", "fetched_at",
-                F.lit("superseded").alias("reason"))
-    used_readings = _log(spark, f"{root}/readings", batch_id) \
-        .join(used.select("page_id", "station_id"), "page_id", "inner") \
-        .where(F.col("date").isNotNull())
-    is_t = F.col("datatype_id") == settings.TEMPERATURE
-    is_p = F.col("datatype_id") == settings.PRECIPITATION
-    daily = used_readings.groupBy("station_id", local_day(F.col("date")).alias("date")).agg(
-        F.avg(F.when(is_t, celsius_tenths_to_fahrenheit(F.col("value")))).alias("temp"),
-        F.avg(F.when(is_p, divide_by_inch(F.col("value")))).alias("prcp"),
-    )
-    # A row without a date replaces the readings of a station that has none left.
-    daily = daily.unionByName(touched.select("station_id", F.lit(None).cast("date").alias("date")), allowMissingColumns=True)
-    for df, name in ((daily, "daily"), (superseded, "superseded")):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("station_id").parquet(f"{root}/{name}"))
-    classified.unpersist()
-    store.commit((head[0] if head else 0) + 1, {}, {"batch_id": batch_id})
+REJECT_COLUMNS = ["page_id", "station_id", "datatype_id", "year", "fetched_at"]
+
+
+def _readings() -> F.Column:
+    """The day and value of every result of the page's own datatype."""
+    field = lambda r, name, kind: F.try_variant_get(r, f"$.{name}", kind)
+    own = F.filter("results", lambda r: field(r, "datatype", "string") == F.col("datatype_id"))
+    return F.transform(own, lambda r: F.struct(
+        local_day(field(r, "date", "string").try_cast("timestamp_ntz")).alias("day"), field(r, "value", "double").alias("value")))
+
+
+def apply_page_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    if is_staged(spark, root, batch_id, ["pages", "daily"]):
+        return replace_buckets(spark, root, batch_id, ["pages", "daily"])
+    classified = classify_pages(batch).withColumn("readings", _readings()).select(
+        *[f.name for f in PAGES_SCHEMA.fields], "reason").persist()
+    try:
+        valid = classified.where(F.col("reason").isNull()).drop("reason")
+        bucket = bucket_of("station_id", BUCKETS)
+        both = read_state(spark, f"{root}/pages", PAGES_SCHEMA, valid.select(bucket)).unionByName(valid)
+        latest = both.groupBy(*REQUEST_KEYS).agg(F.max("fetched_at").alias("__latest"))
+        same = [both[k].eqNullSafe(latest[k]) for k in REQUEST_KEYS]
+        known = both.join(latest, same).select(both["*"], "__latest").withColumn("overtaken", F.col("fetched_at") < F.col("__latest"))
+        classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, "reason").unionByName(
+            known.where("overtaken").select(*REJECT_COLUMNS, F.lit("superseded").alias("reason"))).write.mode(
+            "overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
+        used = known.where("not overtaken").drop("__latest", "overtaken")
+        value = F.col("r.value")
+        daily = used.select("station_id", "datatype_id", F.explode("readings").alias("r")).where("r.day is not null").groupBy(
+            "station_id", F.col("r.day").alias("date")).agg(
+            F.avg(F.when(F.col("datatype_id") == settings.TEMPERATURE, celsius_tenths_to_fahrenheit(value))).alias("temp"),
+            F.avg(F.when(F.col("datatype_id") == settings.PRECIPITATION, divide_by_inch(value))).alias("prcp"))
+        # A row without a date replaces the readings of a bucket that has none left.
+        daily = daily.unionByName(valid.select("station_id").distinct(), allowMissingColumns=True)
+        replace_buckets(spark, root, batch_id, {"pages": used.withColumn("bucket", bucket), "daily": daily.withColumn("bucket", bucket)})
+    finally:
+        classified.unpersist()
 
 
 def start_weather_stream(spark: SparkSession, landing_path: str, state_dir: str,
@@ -92,41 +80,23 @@ def start_weather_stream(spark: SparkSession, landing_path: str, state_dir: str,
 
     The daily table is ``read_weather_daily(spark, state_dir)`` at any time.
     """
-    store = VersionedTables(spark, f"{state_dir}/tables")
-    root = f"{state_dir}/data"
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        apply_page_batch(spark, store, root, batch, batch_id)
-
-    return _start_stream(spark, landing_path, f"{state_dir}/checkpoint", handler, max_files_per_trigger,
-                         WEATHER_PAGES_SCHEMA, processing_time)
+    return start_stream(spark, landing_path, f"{state_dir}/checkpoint", WEATHER_PAGES_SCHEMA,
+                        lambda batch, n: apply_page_batch(spark, state_dir, batch, n), max_files_per_trigger, processing_time)
 
 
 def read_weather_daily(spark: SparkSession, state_dir: str) -> DataFrame:
     """The daily table written so far by a weather stream."""
-    if VersionedTables(spark, f"{state_dir}/tables").latest() is None:
-        return spark.createDataFrame([], DAILY_SCHEMA).select("station_id", "date", "temp", "prcp")
-    return spark.read.schema(DAILY_SCHEMA).parquet(f"{state_dir}/data/daily").where(
-        F.col("date").isNotNull()).select("station_id", "date", "temp", "prcp")
+    return read_state(spark, f"{state_dir}/daily", DAILY_SCHEMA).where(F.col("date").isNotNull())
 
 
 def weather_stream(spark: SparkSession, landing_path: str, state_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the page stream over everything landed so far; return the daily table."""
-    store = VersionedTables(spark, f"{state_dir}/tables")
-    root = f"{state_dir}/data"
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        apply_page_batch(spark, store, root, batch, batch_id)
-
-    _run_stream(spark, landing_path, f"{state_dir}/checkpoint", handler, max_files_per_trigger,
-                WEATHER_PAGES_SCHEMA)
+    run_stream(spark, landing_path, f"{state_dir}/checkpoint", WEATHER_PAGES_SCHEMA,
+               lambda batch, n: apply_page_batch(spark, state_dir, batch, n), max_files_per_trigger)
     return read_weather_daily(spark, state_dir)
 
 
 def stream_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
     """Pages the stream set aside: unusable ones and superseded fetches."""
-    root = f"{state_dir}/data"
-    bad = spark.read.parquet(f"{root}/rejects").drop("batch_id")
-    superseded = spark.read.parquet(f"{root}/superseded")
-    return bad.unionByName(superseded)
+    return spark.read.parquet(f"{state_dir}/rejects").drop("batch_id")

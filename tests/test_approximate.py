@@ -60,7 +60,6 @@ def _natural(fact, loc_dim, code_dim, extra=()):
 
 def test_appended_fact_matches_the_batch_fact_by_natural_keys(spark, scratch_dir):
     from civicbeat.streaming.incidents import CODE_DIM_SCHEMA, LOCATION_DIM_SCHEMA, incident_fact_stream
-    from civicbeat.streaming.store import VersionedTables
 
     records = Landing(data_dir("odd")).incident_records(spark)
     landing = f"{scratch_dir}/landing"
@@ -70,9 +69,8 @@ def test_appended_fact_matches_the_batch_fact_by_natural_keys(spark, scratch_dir
         ordered.where(F.col("__b") == b).drop("__b").coalesce(1).write.mode("append").parquet(landing)
     state = f"{scratch_dir}/state"
     appended = incident_fact_stream(spark, landing, state, max_files_per_trigger=1)
-    store = VersionedTables(spark, f"{state}/tables")
-    loc = store.read("location_dim", LOCATION_DIM_SCHEMA)
-    code = store.read("crime_code_dim", CODE_DIM_SCHEMA)
+    loc = spark.read.schema(LOCATION_DIM_SCHEMA).parquet(f"{state}/location_dim")
+    code = spark.read.schema(CODE_DIM_SCHEMA).parquet(f"{state}/crime_code_dim")
     assert loc.select("location_id").distinct().count() == loc.count()
     # Each incident's appended versions are distinct and the newest one is
     # the incident's current version whenever that version is clean and in range.

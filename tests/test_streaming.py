@@ -1,4 +1,7 @@
+import shutil
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -6,8 +9,9 @@ from tests.helpers import data_dir
 from civicbeat.functions.dates import utc_day
 from civicbeat.plans import extract
 from civicbeat.sources.landing import Landing
+from civicbeat.streaming import incidents
 from civicbeat.streaming.incidents import daily_district_counts, upsert_incidents
-from civicbeat.streaming.store import VersionedTables
+from civicbeat.streaming import state as stored
 from civicbeat.streaming.weather import weather_stream
 from tests.compare import diff
 
@@ -39,33 +43,49 @@ def test_counts_stream_in_many_batches_with_restart(spark, records, scratch_dir)
 
 
 def test_upsert_merges_rows_that_land_late_with_old_versions(spark, records, scratch_dir):
-    state = f"{scratch_dir}/state"
-    first = records.where(F.pmod(F.xxhash64("unique_key"), F.lit(2)) == 0)
-    upsert_incidents(spark, first, state, period="year")
-    got = upsert_incidents(spark, records, state, period="year").collect()
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    half = F.pmod(F.xxhash64("unique_key", "updated_on"), F.lit(2))
+    records.where(half == 0).coalesce(2).write.parquet(landing)
+    upsert_incidents(spark, landing, state)
+    records.where(half == 1).coalesce(2).write.mode("append").parquet(landing)
+    got = upsert_incidents(spark, landing, state).collect()
     assert diff(got, extract.current_incidents(records).collect()) is None
 
 
-def test_upsert_equals_current_state_after_stops_and_growth(spark, records, scratch_dir, monkeypatch):
-    state = f"{scratch_dir}/state"
+@pytest.mark.parametrize("stops_after", ["nothing", "a staged merge", "half a replacement"])
+def test_upsert_equals_current_state_after_stops_and_growth(spark, records, scratch_dir, monkeypatch, stops_after):
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
     cutoff = records.agg(F.percentile_approx("updated_on", 0.5)).first()[0]
-    early = records.where(F.col("updated_on") < F.lit(cutoff))
-    commit = VersionedTables.commit
-
-    def fails_at_the_third(self, n, *args, **kwargs):
-        if n == 3:
-            raise InterruptedError
-        commit(self, n, *args, **kwargs)
-
-    monkeypatch.setattr(VersionedTables, "commit", fails_at_the_third)
-    with pytest.raises(InterruptedError):
-        upsert_incidents(spark, early, state, period="year")
-    monkeypatch.undo()
-    upsert_incidents(spark, early, state, period="year")  # resumed; then more rows land
-    got = upsert_incidents(spark, records, state, period="year").collect()
+    records.where(F.col("updated_on") < F.lit(cutoff)).coalesce(1).write.parquet(landing)
+    upsert_incidents(spark, landing, state)
+    records.where(F.col("updated_on") >= F.lit(cutoff)).coalesce(1).write.mode("append").parquet(landing)
+    replace = stored.replace_buckets
+
+    def stops(spark, root, batch_id, tables):
+        if stops_after != "nothing":
+            for name, merged in tables.items():
+                merged.write.parquet(f"{root}/merged/{batch_id}/{name}")
+        if stops_after == "half a replacement":  # some buckets are gone when the run ends
+            for bucket in (1, 2, 3):
+                shutil.move(f"{root}/incidents/bucket={bucket}", f"{scratch_dir}/lost-{bucket}")
+        raise InterruptedError
+
+    monkeypatch.setattr(incidents, "replace_buckets", stops)
+    with pytest.raises(StreamingQueryException):
+        upsert_incidents(spark, landing, state)
+    monkeypatch.setattr(incidents, "replace_buckets", replace)
+    got = upsert_incidents(spark, landing, state).collect()
     assert diff(got, extract.current_incidents(records).collect()) is None
 
 
+def test_a_run_without_new_files_reads_no_incidents(spark, records, scratch_dir, monkeypatch):
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    records.limit(500).coalesce(1).write.parquet(landing)
+    first = upsert_incidents(spark, landing, state).collect()
+    monkeypatch.setattr(incidents, "merge_incidents", None)  # any batch would fail
+    assert diff(upsert_incidents(spark, landing, state).collect(), first) is None
+
+
 def test_weather_stream_newest_valid_fetch_wins_whatever_the_order(spark, scratch_dir):
     pages = Landing(data_dir("odd")).weather_pages(spark)
     landing = f"{scratch_dir}/pages"
@@ -77,29 +97,25 @@ def test_weather_stream_newest_valid_fetch_wins_whatever_the_order(spark, scratc
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, records, scratch_dir):
-    state = f"{scratch_dir}/state"
-    recent = records.where(F.col("updated_on") >= F.lit("2020-03-01").cast("timestamp"))
-    got = upsert_incidents(spark, recent, state, period="month", num_buckets=4096).collect()
-    assert diff(got, extract.current_incidents(recent).collect()) is None
-    head = VersionedTables(spark, state).latest()
-    manifest = head[1]["buckets"]["state"]
-    versions = set(manifest.values())
-    # Monthly batches touch few of the 4096 buckets, so the current rows are
-    # spread over many versions instead of being rewritten every time.
-    assert len(versions) > 3 and len(manifest) <= 4096
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    records.coalesce(1).write.parquet(landing)
+    before = set(upsert_incidents(spark, landing, state, buckets=64).inputFiles())
+    records.limit(1).write.mode("append").parquet(landing)
+    after = upsert_incidents(spark, landing, state, buckets=64)
+    assert len(before) == 64 and len(before - set(after.inputFiles())) == 1
+    assert diff(after.collect(), extract.current_incidents(records).collect()) is None
 
 
 def test_large_buckets_are_written_by_several_tasks(spark, scratch_dir):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
     rows = spark.range(0, 200_000, 1, 8).select(F.xxhash64("id").alias("unique_key"), F.lit(0).alias("bucket"))
-    store = VersionedTables(spark, scratch_dir)
     try:
         spark.conf.set(size, "200k")
-        store.commit(1, {}, {}, bucketed={"state": rows})
+        stored.replace_buckets(spark, scratch_dir, 1, {"state": rows})
     finally:
         spark.conf.set(size, before)
-    current = store.read_buckets("state", rows.drop("bucket").schema)
+    current = stored.read_state(spark, f"{scratch_dir}/state", rows.drop("bucket").schema)
     assert len(current.inputFiles()) > 1
     assert current.distinct().count() == 200_000
 
