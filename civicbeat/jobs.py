@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from civicbeat import settings
 from civicbeat.operators import profile as prof
 from civicbeat.operators.versions import version_history, version_summary
-from civicbeat.plans import audit, build, clean, dashboard, extract, kpis, latency, patterns, repair
+from civicbeat.plans import audit, build, clean, dashboard, extract, hotspots, kpis, latency, monthly, patterns, published, repair, vintages
 from civicbeat.plans.model import Warehouse
 from civicbeat.plans.profiles import indicator_profiles
 from civicbeat.session import new_work_dir, warehouse_root
 from civicbeat.sources.landing import Landing
+from civicbeat.sources.storage import stage
 from civicbeat.operators.star import star_query as _star_query
+from civicbeat.operators.star import star_rows as _star_rows
 
 
 Period = tuple[dt.date, dt.date]
@@ -419,8 +421,48 @@ def refresh_dashboard(spark: SparkSession, landing_dir: str, period: Period = se
     return dashboard.refresh(spark, model, period, f"{warehouse_root(spark)}/{_landing_tag(landing_dir)}/dashboard")
 
 
+def refresh_map_and_trends(spark: SparkSession, landing_dir: str, period: Period = settings.MAP_AND_TRENDS_RANGE,
+                           district: int = settings.MAP_AND_TRENDS_DISTRICT) -> DataFrame:
+    """The trend, forecast and map reports of one period and a page's district, published as ``dashboard_<report>``."""
+    folder = f"{warehouse_root(spark)}/{_landing_tag(landing_dir)}/dashboard"
+    return dashboard.refresh_map_and_trends(_star(spark, landing_dir), period, district, folder)
+
+
+def publish_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Seven tables by name, without repeats and in true inches; returns every incident with its day's indicators."""
+    return published.publish_warehouse(spark, landing_dir, f"{warehouse_root(spark)}/{_landing_tag(landing_dir)}/published")
+
+
+def load_warehouse_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The load log of a stored warehouse that takes up the landing month by month and never changes an id."""
+    return monthly.load_months(spark, Landing(landing_dir).incident_records(spark), new_work_dir(spark, "monthly_warehouse"))
+
+
+def kpi_vintages(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly crime, arrest and unemployment figures as they were known on each 1 January from 2012 to 2022."""
+    land = Landing(landing_dir)
+    return vintages.monthly_figures_as_known(land.incident_records(spark), land.labor_series(spark))
+
+
 # ----------------------------------------------------------------- patterns
 
+def crime_hot_spots(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per year and map square, how far crime in and around it exceeds chance."""
+    records = Landing(landing_dir).incident_records(spark)
+    return hotspots.hot_spots(extract.current_incidents(records, ["x_coordinate", "y_coordinate", "date"]))
+
+
+def district_change_points(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per district, the stretches of months between lasting changes of its level of crime."""
+    return hotspots.change_points(_star(spark, landing_dir))
+
+
+def active_blocks_any_period(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """For every period of whole months, its incidents and about how many blocks had any, from stored daily summaries."""
+    incidents = _star_rows(_star(spark, landing_dir), ["full_date", "block"]).where("location_id is not null")
+    return hotspots.active_blocks(stage(hotspots.daily_summaries(incidents), "daily_summaries"), *settings.DASHBOARD_RANGE)
+
+
 def near_repeat_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per incident: how many of its category happened within 1000 feet in the two weeks before."""
     records = Landing(landing_dir).incident_records(spark)

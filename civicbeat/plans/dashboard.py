@@ -36,3 +36,31 @@ def refresh(spark: SparkSession, model: StarModel, period: tuple[dt.date, dt.dat
             (F.col(source[c]) if source.get(c) else F.lit(None)).cast(t).alias(c) for c, t in COLUMNS.items()])
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def refresh_map_and_trends(model: StarModel, period: tuple[dt.date, dt.date], district: int, folder: str,
+                           prefix: str = "dashboard_") -> DataFrame:
+    """Recompute the trend, forecast and map reports over ``period``, replace the
+    tables ``<prefix><report>``, and return all rows in one shape.
+
+    The forecast covers the twelve months after the period; the page shows ``district``.
+    """
+    monthly = kpis.crimes_vs_unemployment(model, period)
+    points = kpis.crimes_by_location(model, period)
+    reports = {
+        "trend": (kpis.trend_lines(monthly), "fitted"),
+        "forecast": (kpis.forecast(monthly, period[1] + dt.timedelta(days=1)), "forecast"),
+        "page": (points.where(F.col("district") == district), "crime_count"),
+        "viewport": (kpis.points_in_viewport(points), "crime_count"),
+        "place": (kpis.point_place(model, period), None),
+    }
+    shape = {"measure": "string", "month_start": "date", "district": "bigint", "latitude": "double", "longitude": "double",
+             "block": "string", "amount": "double", "place": "string"}
+    out = None
+    for report, (rows, amount) in reports.items():
+        table, _ = publish_table(rows, f"{prefix}{report}", f"{folder}/{report}")
+        source = {c: c for c in shape if c in table.columns} | {"amount": amount}
+        part = table.select(F.lit(report).alias("report"), *[
+            (F.col(source[c]) if source.get(c) else F.lit(None)).cast(t).alias(c) for c, t in shape.items()])
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -245,15 +245,15 @@ def series_current(series: DataFrame) -> DataFrame:
 
 def extract_unemployment(series: DataFrame, series_id: str = settings.CITY_UNEMPLOYMENT_SERIES,
                          first_year: int = settings.INDICATOR_FIRST_YEAR,
-                         last_year: int = settings.INDICATOR_LAST_YEAR) -> DataFrame:
-    """Monthly rate of one series: date (first of month) and unemployment_rate."""
+                         last_year: int = settings.INDICATOR_LAST_YEAR, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly rate of one series: date (first of month) and unemployment_rate; a series for each value of ``keep``."""
     one = series.where(F.col("series_id") == series_id)
     monthly = one.where(valid_period(F.col("period")))
     year = F.substring("period", 1, 4).cast("int")
     month = F.substring("period", 6, 2).cast("int")
     monthly = monthly.where((month <= 12) & year.between(first_year, last_year))
-    latest = latest_per_key(monthly, ["period"], "released_at", ["value"])
-    return latest.select(F.to_date(F.concat(F.col("period"), F.lit("-01"))).alias("date"),
+    latest = latest_per_key(monthly, [*keep, "period"], "released_at", ["value"])
+    return latest.select(*keep, F.to_date(F.concat(F.col("period"), F.lit("-01"))).alias("date"),
                          F.col("value").alias("unemployment_rate"))
 
 

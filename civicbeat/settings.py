@@ -53,6 +53,10 @@ KPI_UNEMPLOYMENT_RANGE = (_dt.date(2011, 1, 1), _dt.date(2019, 12, 31))
 # The dashboard shows all sheets over the same range.
 DASHBOARD_RANGE = (_dt.date(2011, 1, 1), _dt.date(2019, 12, 31))
 
+# The map and trend reports of the dashboard: their period, and the district of the page.
+MAP_AND_TRENDS_RANGE = (_dt.date(2014, 1, 1), _dt.date(2018, 12, 31))
+MAP_AND_TRENDS_DISTRICT = 7
+
 # The page saved on the location KPI shows this district.
 KPI_LOCATION_PAGE_DISTRICT = 1
 
