@@ -23,9 +23,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; documents of which nothing is left go."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    left = repeats.without_repeats(docs, keep=others).where("n_removed < n_bytes")
-    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("__others"))  # their names may be those of results
+    left = repeats.without_repeats(packed, keep=("__others",)).where("n_removed < n_bytes")
+    return left.select("doc_id", "text", F.length("text").cast("bigint").alias("n_chars"), "__others.*").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
