@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 WORDS = 5  # in a shingle
+# Marks and spaces beyond ASCII, and characters of scripts written without spaces: Thai to Khmer, kana, Han.
+_MARKS = re.compile("[\x80-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7\u2000-\u206f\u2190-\u2bff\u3000-\u3004\u3008-\u3020\uff00-\uff0f]+")
+_SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LETTERS = np.zeros(256, bool)
@@ -24,14 +29,21 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def plain(text: str | None) -> str:
+    """The text in lower case, with spaces between its words."""
+    text = (text or "").lower()
+    return text if text.isascii() else _SPACELESS.sub(r" \g<0> ", _MARKS.sub(" ", text))
+
+
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of five words, text after text, and how many each text has.
 
-    Words are runs of letters and digits in lower case.  A text with one to
+    Words are runs of letters and digits in lower case; in scripts written
+    without spaces every character is one.  A text with one to
     four words has one shingle of all of them; null texts and texts without
     words have none.
     """
-    raw = [(t or "").lower().encode("utf-8", "replace") for t in texts]
+    raw = [plain(t).encode("utf-8", "replace") for t in texts]
     data = np.frombuffer(b" ".join([*raw, b""]), np.uint8)
     inside = _LETTERS[data]
     begin = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))

@@ -78,6 +78,16 @@ def test_jaccard_join_finds_all_links(documents, texts):
     assert all(got[a].class_id == got[b].class_id for a, b in links)
 
 
+def test_near_copies_in_scripts_without_spaces_and_with_other_marks(spark):
+    """Made-up rows of random characters: each second one differs from the one before in a character or in its marks."""
+    rng = random.Random(2)
+    han = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(120))
+    latin = words(rng, "aa", 40)
+    rows = [han, han[:60] + "。" + han[61:], latin, latin.replace(" ", "\u2003"), han[::-1], "«" + latin[::-1] + "»"]
+    got = similarity.link_texts(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.class_id for r in got] == [0, 0, 2, 2, 4, 5]
+
+
 def left_by_brute_force(texts):
     """Bytes, removed bytes, spans and digest of every text, by looking at all strings of 100 bytes."""
     seen, want = set(), {}
