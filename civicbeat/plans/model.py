@@ -20,7 +20,7 @@ from civicbeat.plans import clean as cleaning
 from civicbeat.plans import dimensions, extract, facts
 from civicbeat.plans.extract import CODE_COLUMNS, LOCATION_COLUMNS
 from civicbeat.sources.landing import FEED_SCHEMAS, Landing
-from civicbeat.sources.storage import collect_stages, publish_table, remove_folders, stage
+from civicbeat.sources.storage import collect_stages, publish_table, remove_folders, side_by_side, stage
 
 
 def landing_fingerprint(spark: SparkSession, landing: Landing) -> tuple:
@@ -121,12 +121,8 @@ class Warehouse:
         return self._fix(extract.extract_graduation(self.landing.report_cells(self.spark)), "graduation")
 
     def extracts(self) -> dict[str, DataFrame]:
-        return {
-            "incidents": self.incidents_extract,
-            "weather": self.weather_extract,
-            "unemployment": self.unemployment_extract,
-            "graduation": self.graduation_extract,
-        }
+        feeds = ["incidents", "weather", "unemployment", "graduation"]
+        return dict(zip(feeds, side_by_side(*[lambda f=f: getattr(self, f"{f}_extract") for f in feeds])))
 
     # ------------------------------------------------------------ cleaned
     @cached_property

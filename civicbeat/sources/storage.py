@@ -8,31 +8,39 @@ a lost executor only costs the work since the last stage.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicbeat.session import new_work_dir
 
+T = TypeVar("T")
 
-_COLLECTORS: list[list[str]] = []
+_OPEN = threading.local()  # each thread's collectors, the innermost last
 
 
 @contextmanager
 def collect_stages():
-    """Collect the folders that ``stage`` creates inside the block."""
+    """Collect the folders that ``stage`` creates inside the block, in this thread."""
     made: list[str] = []
-    _COLLECTORS.append(made)
+    collectors = _OPEN.__dict__.setdefault("collectors", [])
+    collectors.append(made)
     try:
         yield made
     finally:
-        # Remove this very list: nested collectors may hold equal contents.
-        for i in range(len(_COLLECTORS) - 1, -1, -1):
-            if _COLLECTORS[i] is made:
-                del _COLLECTORS[i]
-                break
+        collectors.pop()
+
+
+def side_by_side(*work: Callable[[], T]) -> list[T]:
+    """Run independent pieces of work at once, so that small Spark jobs don't wait for each other; their results in order."""
+    with ThreadPoolExecutor(max(1, len(work))) as pool:
+        return [future.result() for future in [pool.submit(w) for w in work]]
 
 
 def stage(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
@@ -41,7 +49,7 @@ def stage(df: DataFrame, name: str, spark: SparkSession | None = None) -> DataFr
     folder = new_work_dir(spark, "stage")
     path = f"{folder}/{name}"
     df.write.mode("overwrite").parquet(path)
-    for made in _COLLECTORS:
+    for made in _OPEN.__dict__.get("collectors", []):
         made.append(folder)
     return spark.read.parquet(path)
 

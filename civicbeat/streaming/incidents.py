@@ -69,8 +69,8 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def _month() -> F.Column:
-    return F.date_format("day", "yyyyMM").cast("int").alias("bucket")
+def _year() -> F.Column:
+    return F.year("day").alias("bucket")
 
 
 def apply_count_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +79,7 @@ def apply_count_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     Only incidents whose incoming version is newer than the stored one
     change the counts: their old contribution is subtracted and the new one
     added, so a revision moves an incident rather than counting it twice.
-    Counts are stored by month, and only the months concerned are rewritten.
+    Counts are stored by year, and only the years concerned are rewritten.
     """
     if is_staged(spark, root, batch_id, ["contributions", "counts"]):
         return replace_buckets(spark, root, batch_id, ["contributions", "counts"])
@@ -99,12 +99,12 @@ def apply_count_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     changes = changes.groupBy("day", "district").agg(F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"))
     changes = changes.persist()
     try:
-        counts = read_state(spark, f"{root}/counts", COUNTS_SCHEMA, changes.select(_month())).unionByName(changes).groupBy(
+        counts = read_state(spark, f"{root}/counts", COUNTS_SCHEMA, changes.select(_year())).unionByName(changes).groupBy(
             "day", "district").agg(F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"))
         replace_buckets(spark, root, batch_id, {
             "contributions": pairs.select("unique_key", "new.updated_on", "new.day", "new.district", "new.arrest",
                                           bucket_of("unique_key", BUCKETS)),
-            "counts": counts.withColumn("bucket", _month())})
+            "counts": counts.withColumn("bucket", _year())})
     finally:
         changes.unpersist()
 
