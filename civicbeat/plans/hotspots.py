@@ -5,14 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicbeat import settings
 from civicbeat.functions.dates import utc_day
 from civicbeat.operators.star import StarModel, star_query
+from civicbeat.sources.storage import stage
 
 WIDTH = 1000  # feet of a map square
 
@@ -44,53 +43,76 @@ def hot_spots(current: DataFrame, width: int = WIDTH) -> DataFrame:
         "year", "cell_x", "cell_y", "incidents", F.when((w < n) & (F.col("least") < F.col("most")), score).alias("z_score"))
 
 
-def best_split(values: np.ndarray, penalty: float) -> list[int]:
-    """Where the runs start that have the least squared deviations from their means, plus ``penalty`` for each run.
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+
+
+def best_split(values: Column, penalty: Column) -> Column:
+    """Where the runs of an array of doubles start (from 0) that have the least
+    squared deviations from their means, plus ``penalty`` for each run.
 
     Costs within 1e-6 count as equal; then fewer runs win, then the split whose first differing run starts earlier.
     """
-    n = len(values)
-    sums, squares = (np.concatenate([[0], np.cumsum(v)]) for v in (values, values ** 2))
-    best: list[tuple[float, int]] = [(0.0, 0)] * (n + 1)  # cost and runs from a place to the end
-    after = [n] * (n + 1)
-    for start in range(n - 1, -1, -1):
-        ends = np.arange(start + 1, n + 1)
-        own = squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start)
-        total = own + penalty + np.array([best[e][0] for e in ends])
-        equal = ends[total < total.min() + 1e-6]
-        after[start] = min(equal, key=lambda e: (best[e][1], e))
-        best[start] = total[after[start] - start - 1], best[after[start]][1] + 1
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at = after[at]
-    return starts
+    running = lambda of: F.aggregate(values, F.array(F.lit(0.0)), lambda a, v: F.concat(a, F.array(F.element_at(a, -1) + of(v))))
+    given = F.struct(running(lambda v: v).alias("sums"), running(lambda v: v * v).alias("squares"), penalty.alias("penalty"))
+    end = F.struct(F.lit(0.0).alias("cost"), F.lit(0).alias("runs"), F.lit(-1).alias("next"))
+
+    def options(g: Column, best: Column, start: Column) -> Column:
+        """The cost of each place where the run from ``start`` may end; ``best`` has the best split from every later place."""
+        def option(b: Column, i: Column) -> Column:
+            stop = start + i + 1
+            total = g["sums"][stop] - g["sums"][start]
+            own = g["squares"][stop] - g["squares"][start] - total * total / (i + 1)
+            return F.struct((b["runs"] + 1).alias("runs"), stop.alias("next"), (own + g["penalty"] + b["cost"]).alias("cost"))
+        return F.transform(best, option)
+
+    def choose(found: Column) -> Column:
+        least = F.array_min(F.transform(found, lambda o: o["cost"]))
+        return F.array_min(F.filter(found, lambda o: o["cost"] < least + 1e-6))
+
+    def step(g: Column, best: Column, start: Column) -> Column:
+        chosen = F.transform(F.array(options(g, best, start)), choose)
+        return F.concat(F.transform(chosen, lambda c: F.struct(c["cost"].alias("cost"), c["runs"].alias("runs"), c["next"].alias("next"))), best)
+
+    # From the last place back to the first.  Arrays of one element hold what is used several times.
+    best = F.transform(F.array(given), lambda g: F.aggregate(
+        F.sequence(F.size(values) - 1, F.lit(0)), F.array(end), lambda found, start: step(g, found, start)))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    follow = lambda b: F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), none, lambda a, i: F.when(
+        a["at"] == i, F.struct(b[i]["next"].alias("at"), F.concat(a["starts"], F.array(i)).alias("starts"))).otherwise(a))
+    return F.transform(best, follow)[0]["starts"]
 
 
 def change_points(model: StarModel, first_year: int = settings.INDICATOR_FIRST_YEAR,
                   last_year: int = settings.INDICATOR_LAST_YEAR) -> DataFrame:
     """Per district, the stretches of months between lasting changes of its level of crime.
 
-    Incidents are counted per district and month first, so a task holds a
-    short series per district however many incidents there are.  A month's
-    usual level over the years is taken off before the series is split.
+    Incidents are counted per district and month first, so what is split is a
+    short series per district, however many incidents there are.  A month's
+    usual level over the years is taken off before.
     """
+    years = last_year - first_year + 1
+    n = 12 * years
     monthly = star_query(model, ["district", ("full_date", "month")], [("crimes", "count", "code_id")],
                          [("full_date", "between", (dt.date(first_year, 1, 1), dt.date(last_year, 12, 31))), ("code_id", "not_null")])
-    months = [dt.date(y, m, 1) for y in range(first_year, last_year + 1) for m in range(1, 13)]
-
-    def split(district: pd.DataFrame) -> pd.DataFrame:
-        crimes = district.set_index("month_start")["crimes"].reindex(months, fill_value=0).to_numpy(float)
-        values = (crimes.reshape(-1, 12) - crimes.reshape(-1, 12).mean(0)).ravel()
-        starts = best_split(values, 2 * math.log(len(values)) * (np.diff(values) ** 2).mean() / 2)
-        ends = [*starts[1:], len(values)]
-        level = [values[a:b].mean() for a, b in zip(starts, ends)]
-        return pd.DataFrame({
-            "district": district["district"].iloc[0], "first_month": [months[a] for a in starts], "last_month": [months[b - 1] for b in ends],
-            "avg_crimes": [crimes[a:b].mean() for a, b in zip(starts, ends)], "change": [None, *np.diff(level)]})
-
-    return monthly.groupBy("district").applyInPandas(
-        split, "district bigint, first_month date, last_month date, avg_crimes double, change double")
+    place = (F.year("month_start") - first_year) * 12 + F.month("month_start") - 1
+    counted = monthly.groupBy("district").agg(F.map_from_entries(F.collect_list(F.struct(place, F.col("crimes").cast("double")))).alias("by"))
+    places = F.sequence(F.lit(0), F.lit(n - 1))
+    series = counted.select("district", F.transform(places, lambda i: F.coalesce(F.col("by")[i], F.lit(0.0))).alias("crimes"))
+    usual = F.transform(F.sequence(F.lit(0), F.lit(11)), lambda m: _total(F.filter("crimes", lambda c, i: i % 12 == m)) / years)
+    series = series.withColumn("usual", usual).withColumn("values", F.transform("crimes", lambda c, i: c - F.col("usual")[i % 12]))
+    series = stage(series, "district_series")  # a row per district; else the series would be computed anew for each use
+    steps = F.transform(F.sequence(F.lit(1), F.lit(n - 1)), lambda i: F.pow(F.col("values")[i] - F.col("values")[i - 1], F.lit(2)))
+    runs = series.withColumn("starts", best_split(F.col("values"), _total(steps) / (n - 1) * math.log(n))).select(
+        "*", F.posexplode("starts").alias("k", "first"))
+    runs = runs.withColumn("end", F.coalesce(F.get("starts", F.col("k") + 1), F.lit(n)))
+    before = F.get("starts", F.col("k") - 1)
+    mean = lambda of, a, b: _total(F.slice(of, a + 1, b - a)) / (b - a)
+    month = lambda i: F.add_months(F.lit(dt.date(first_year, 1, 1)), i)
+    return runs.select(
+        "district", month(F.col("first")).alias("first_month"), month(F.col("end") - 1).alias("last_month"),
+        mean("crimes", F.col("first"), F.col("end")).alias("avg_crimes"),
+        F.when(F.col("k") > 0, mean("values", F.col("first"), F.col("end")) - mean("values", before, F.col("first"))).alias("change"))
 
 
 def daily_summaries(incidents: DataFrame) -> DataFrame:

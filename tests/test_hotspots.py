@@ -20,33 +20,40 @@ def cost(values, starts, penalty):
     return sum(((run - run.mean()) ** 2).sum() + penalty for run in np.split(values, starts[1:]))
 
 
-def test_best_split_beats_every_other():
+def by_brute_force(values, penalty):
+    splits = [[0, *s] for k in range(len(values)) for s in combinations(range(1, len(values)), k)]
+    costs = [cost(values, s, penalty) for s in splits]
+    return min((s for s, c in zip(splits, costs) if c < min(costs) + 1e-6), key=lambda s: (len(s), s))
+
+
+def test_best_split_beats_every_other(spark):
     rng = np.random.default_rng(6)
-    for trial in range(150):
-        values = rng.integers(0, 3, rng.integers(1, 9)).astype(float) * rng.integers(0, 3)
-        penalty = [0.0, 0.5, 2.0][trial % 3]
-        splits = [[0, *s] for k in range(len(values)) for s in combinations(range(1, len(values)), k)]
-        least = min(cost(values, s, penalty) for s in splits)
-        equal = [s for s in splits if cost(values, s, penalty) < least + 1e-6]
-        assert hotspots.best_split(values, penalty) == min(equal, key=lambda s: (len(s), s))
+    rows = [((rng.integers(0, 3, rng.integers(1, 9)) * rng.integers(0, 3)).astype(float).tolist(), [0.0, 0.5, 2.0][i % 3]) for i in range(150)]
+    frame = spark.createDataFrame(rows, "values array<double>, penalty double")
+    for r in frame.withColumn("starts", hotspots.best_split(F.col("values"), F.col("penalty"))).collect():
+        assert r.starts == by_brute_force(np.array(r["values"]), r.penalty)
 
 
 def test_change_points_cover_every_district_and_month(spark):
     rows = jobs.district_change_points(spark, data_dir("odd")).orderBy("district", "first_month").collect()
-    facts = Warehouse.open(spark, data_dir("odd"))
-    counts = {(r.district, r.m): r.n for r in facts.incidents.groupBy(
+    counts = {(r.district, r.m): r.n for r in Warehouse.open(spark, data_dir("odd")).incidents.groupBy(
         "district", F.trunc("date", "month").alias("m")).agg(F.count("*").alias("n")).collect()}
     months = [dt.date(y, m, 1) for y in range(2011, 2020) for m in range(1, 13)]
+    assert {r.district for r in rows} == {d for d, _ in counts}
     for district in {d for d, _ in counts}:
         own = [r for r in rows if r.district == district]
         crimes = np.array([counts.get((district, m), 0) for m in months], float)
         values = (crimes.reshape(9, 12) - crimes.reshape(9, 12).mean(0)).ravel()
-        starts = hotspots.best_split(values, math.log(108) * (np.diff(values) ** 2).mean())
-        assert [months.index(r.first_month) for r in own] == starts
+        penalty = math.log(108) * (np.diff(values) ** 2).mean()
+        starts = [months.index(r.first_month) for r in own]
         assert [months.index(r.last_month) + 1 for r in own] == [*starts[1:], 108]
-        assert own[0].change is None and all(r.change is not None for r in own[1:])
+        # No run can be split, and no two neighbours joined, at a lower total cost.
+        least = cost(values, starts, penalty)
+        others = [sorted({*starts} ^ {i}) for i in range(1, 108)]
+        assert all(cost(values, other, penalty) > least - 1e-6 for other in others)
         assert np.allclose([r.avg_crimes for r in own], [x.mean() for x in np.split(crimes, starts[1:])])
-    assert {r.district for r in rows} == {d for d, _ in counts}
+        assert own[0].change is None
+        assert np.allclose([r.change for r in own[1:]], np.diff([x.mean() for x in np.split(values, starts[1:])]))
 
 
 def test_active_blocks_of_every_period(spark):
