@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from civicbeat import settings
 from civicbeat.operators import profile as prof
+from civicbeat.operators.dependencies import column_dependencies
 from civicbeat.operators.versions import version_history, version_summary
 from civicbeat.plans import audit, build, clean, dashboard, extract, hotspots, kpis, latency, monthly, patterns, published, repair, vintages
 from civicbeat.plans.model import Warehouse
@@ -452,6 +453,18 @@ def crime_hot_spots(spark: SparkSession, landing_dir: str) -> DataFrame:
     return hotspots.hot_spots(extract.current_incidents(records, ["x_coordinate", "y_coordinate", "date"]))
 
 
+def incident_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per incident, the area of dense crime it belongs to."""
+    records = Landing(landing_dir).incident_records(spark)
+    return hotspots.incident_clusters(extract.current_incidents(records, ["x_coordinate", "y_coordinate"]))
+
+
+def place_dependencies(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Which columns of the location dimension determine others, and which identify a place."""
+    places = Warehouse.open(spark, landing_dir).location_dim
+    return column_dependencies(places, extract.LOCATION_COLUMNS)
+
+
 def district_change_points(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per district, the stretches of months between lasting changes of its level of crime."""
     return hotspots.change_points(_star(spark, landing_dir))

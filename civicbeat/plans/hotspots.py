@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from civicbeat import settings
 from civicbeat.functions.dates import utc_day
+from civicbeat.functions.numbers import nan_to_null
+from civicbeat.operators.clusters import place_clusters
+from civicbeat.operators.joins import measured_lookup
 from civicbeat.operators.star import StarModel, star_query
 from civicbeat.sources.storage import stage
 
 WIDTH = 1000  # feet of a map square
+CLUSTER_FEET = 300.0
+CLUSTER_INCIDENTS = 20
 
 
 def hot_spots(current: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -43,6 +48,22 @@ def hot_spots(current: DataFrame, width: int = WIDTH) -> DataFrame:
         "year", "cell_x", "cell_y", "incidents", F.when((w < n) & (F.col("least") < F.col("most")), score).alias("z_score"))
 
 
+def incident_clusters(current: DataFrame, feet: float = CLUSTER_FEET, least: int = CLUSTER_INCIDENTS) -> DataFrame:
+    """Per incident with a known position, the area of dense crime it belongs to (``cluster_id``, NULL for none).
+
+    Incidents with at least ``least`` incidents within ``feet``, themselves
+    included, are core incidents; chains of them make an area of any shape,
+    named after its smallest core incident.  See ``place_clusters``.
+    """
+    x, y = nan_to_null(F.col("x_coordinate")), nan_to_null(F.col("y_coordinate"))
+    events = stage(current.select(F.col("unique_key").alias("id"), x.alias("x"), y.alias("y"))
+                   .where("x is not null and y is not null and not (x = 0 and y = 0)"), "positions")
+    places = stage(place_clusters(events, feet, least).select("x", "y", F.struct("cluster_id", "is_core").alias("place")),
+                   "place_clusters")
+    # A few places hold a large share of all incidents, hence the lookup that splits such keys.
+    return measured_lookup(events, places, ["x", "y"], "place").select(F.col("id").alias("unique_key"), "place.*")
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
 
