@@ -358,6 +358,11 @@ def kpi_trend_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return kpis.trend_lines(kpis.crimes_vs_unemployment(_star(spark, landing_dir)))
 
 
+def kpi_trend_ranges(spark: SparkSession, landing_dir: str, period: Period = settings.KPI_UNEMPLOYMENT_RANGE) -> DataFrame:
+    """KPI 5's trend lines with their 95% ranges, which tell a trend from chance."""
+    return kpis.trend_ranges(kpis.crimes_vs_unemployment(_star(spark, landing_dir), period))
+
+
 def forecast_monthly_crimes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """KPI 5's incident trend line projected over the twelve months of 2020."""
     return kpis.forecast(kpis.crimes_vs_unemployment(_star(spark, landing_dir)))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 HEAVY_SHARE = 0.001
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+SPREAD_ROWS = 100  # keys with fewer rows are never split
 _VALUE_BYTES = 8
 
 
@@ -110,6 +111,26 @@ def measured_lookup(rows: DataFrame, dim: DataFrame, columns: Sequence[str], id_
     return lookup_id(rows, dim, columns, id_col, heavy, size)
 
 
+def spread_join(rows: DataFrame, matches: DataFrame, on: Sequence[str], counts: DataFrame, count_col: str,
+                total_rows: int, share: float = HEAVY_SHARE) -> DataFrame:
+    """Inner join of ``rows`` and ``matches`` on ``on`` that deals the rows of heavy keys over several tasks.
+
+    ``counts`` and ``matches`` say in ``count_col`` how many of the
+    ``total_rows`` rows hold a key; ``counts`` has one row per key.  A key
+    above ``share`` of all rows is split into parts of at most about that
+    size, and its matches are copied once per part.  The split keys, fewer
+    than ``1 / share``, are broadcast; the copies add up to ``2 / share`` at
+    most for each match of a key.  ``count_col`` is not in the result.
+    """
+    limit = float(max(total_rows * share, SPREAD_ROWS))
+    parts = F.greatest(F.ceil(F.col(count_col) / F.lit(limit)), F.lit(1)).cast("int")
+    heavy = counts.where(F.col(count_col) > limit).select(*on, parts.alias("__parts"))
+    part = F.when(F.col("__parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "__parts")).cast("int")
+    dealt = rows.join(F.broadcast(heavy), list(on), "left").select(*rows.columns, part.alias("__part"))
+    copied = matches.withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1))).drop(count_col)
+    return dealt.join(copied, [*on, "__part"]).drop("__part")
+
+
 def join_attributes(rows: DataFrame, dim: DataFrame, key: str, heavy_ids: DataFrame | None = None,
                     dim_bytes: int | None = None) -> DataFrame:
     """``rows`` inner-joined to ``dim`` on the surrogate ``key``, bringing the

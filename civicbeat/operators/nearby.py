@@ -8,7 +8,8 @@ events it saw in the time before, and running counts along each place's
 time line answer all questions in one sorted pass.  Time lines are cut into
 spans as long as the look-back, so that no place is one task's work: a
 question about ``[t - span, t)`` needs the part of t's own span before t and
-the part of the previous span from ``t - span`` on.
+the part of the previous span from ``t - span`` on.  The events of a busy place are
+dealt over several tasks when they look up the places around.
 """
 
 from __future__ import annotations
@@ -16,21 +17,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicbeat.operators.joins import spread_join
+from civicbeat.sources.storage import stage
+
 _PLACE = ["category", "x", "y"]
 
 
-def _neighbours(events: DataFrame, radius: float) -> DataFrame:
-    """Pairs of places of one category at most ``radius`` apart, each place with itself included."""
+def _neighbours(places: DataFrame, radius: float) -> DataFrame:
+    """Pairs of places of one category at most ``radius`` apart, each place with itself included.
+
+    ``n`` is the number of events at the first place.
+    """
     # Cells are slightly wider than the radius, so rounding never hides a neighbour two cells away.
     size = F.lit(radius * 1.01)
     cell = lambda c: F.floor(F.col(c) / size).cast("double")
-    places = events.select(*_PLACE).distinct().withColumn("cx", cell("x")).withColumn("cy", cell("y"))
+    places = places.withColumn("cx", cell("x")).withColumn("cy", cell("y"))
     around = lambda c: F.explode(F.array(*[F.col(c) + F.lit(float(d)) for d in (-1, 0, 1)])).alias(c)
     asked = places.select("category", F.col("x").alias("nx"), F.col("y").alias("ny"), around("cx"), "cy") \
         .select("category", "nx", "ny", "cx", around("cy"))
     dx, dy = F.col("x") - F.col("nx"), F.col("y") - F.col("ny")
     return places.join(asked, ["category", "cx", "cy"]) \
-        .where(dx * dx + dy * dy <= F.lit(float(radius) ** 2)).select(*_PLACE, "nx", "ny")
+        .where(dx * dx + dy * dy <= F.lit(float(radius) ** 2)).select(*_PLACE, "n", "nx", "ny")
 
 
 def forerunners(events: DataFrame, radius: float, span_micros: int) -> DataFrame:
@@ -45,7 +52,9 @@ def forerunners(events: DataFrame, radius: float, span_micros: int) -> DataFrame
     span = F.lit(span_micros)
     at = F.col("at")
     span_start = at - F.pmod(at, span)
-    asking = events.join(_neighbours(events, radius), _PLACE).select(
+    places = stage(events.groupBy(*_PLACE).agg(F.count("*").alias("n")), "event_places")
+    total = places.agg(F.sum("n")).first()[0] or 0
+    asking = spread_join(events, _neighbours(places, radius), _PLACE, places, "n", total).select(
         "id", "category", F.col("nx").alias("x"), F.col("ny").alias("y"), "at")
     # One question up to the event's moment, one from a span earlier to that earlier span's end.
     questions = asking.select(

@@ -19,7 +19,7 @@ from civicbeat import settings
 from civicbeat.functions.dates import unix_day_number
 from civicbeat.functions.geo import web_mercator_x, web_mercator_y
 from civicbeat.operators.star import StarModel, star_query
-from civicbeat.operators.trend import with_trend
+from civicbeat.operators.trend import with_trend, with_trend_ranges
 
 KPI3_COLUMNS = ["district", "latitude", "longitude", "block", "crime_count", "max_beat",
                 "max_community_area", "max_ward"]
@@ -108,6 +108,12 @@ def trend_lines(monthly: DataFrame) -> DataFrame:
     return out.select("measure", "month_start", "value", "fitted", "slope", "intercept")
 
 
+def trend_ranges(monthly: DataFrame) -> DataFrame:
+    """Both KPI 5 trend lines with the range that holds 95% of the lines through resampled months."""
+    out = with_trend_ranges(_measure_points(monthly), ["measure"], "x", "value", "month_start")
+    return out.select("measure", "month_start", "value", "fitted", "fitted_low", "fitted_high", "slope", "slope_low", "slope_high")
+
+
 def forecast(monthly: DataFrame, start: dt.date = settings.FORECAST_START,
              months: int = settings.FORECAST_MONTHS) -> DataFrame:
     """Project the KPI 5 incident trend line over ``months`` months from ``start``."""
