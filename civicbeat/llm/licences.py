@@ -151,7 +151,8 @@ def file_licences(files: DataFrame, notices: Mapping[str, str] = NOTICES, simila
     the licence file in its directory or the nearest one above; if that is of
     no known licence, nothing is inherited.  The rest have null in all three.
     Files with a null path or text are files without a notice; files that
-    share a path are taken together, and give one row each.
+    share a path are taken together, and give one row each.  Further columns are
+    kept, except those named like one of the results.
     """
     def notices_in(parts: Column, typical: str, name: str) -> DataFrame:
         rows = files.where(F.col("text").rlike(typical)).select(
@@ -179,10 +180,11 @@ def file_licences(files: DataFrame, notices: Mapping[str, str] = NOTICES, simila
         directories.select("directory", F.explode(F.array_distinct(above)).alias("above")).join(licensed, "above")
         .groupBy("directory").agg(F.max_by(F.struct("above", "given"), F.length("above")).alias("near"))
     )
-    known = files.select(*(c for c in files.columns if c != "text"), parent.alias("directory")).join(
+    others = [c for c in files.columns if c not in ("text", "license", "similarity", "inherited_from")]
+    known = files.select(F.struct(*others).alias("file"), "path", parent.alias("directory")).join(
         own, "path", "left").join(inherited, "directory", "left")
     best = F.coalesce("best", "near.given")
     return known.select(
-        *(c for c in files.columns if c not in ("text", "license", "similarity", "inherited_from")),
+        *(F.col("file")[c].alias(c) for c in others),
         best["license"].alias("license"), best["similarity"].alias("similarity"),
         F.when(F.col("best").isNull() & F.col("near.given").isNotNull(), F.col("near.above")).alias("inherited_from"))

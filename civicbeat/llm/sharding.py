@@ -87,6 +87,8 @@ def hilbert_shards(df: DataFrame, columns: Sequence[str], shards: int, bits: int
     ``ties`` order rows of the same cell, which a single common value may
     fill with any number of rows; such a cell is cut like any other run.
     Repeated rows each get a slot of their own.  An empty table stays empty.
+    Columns of ``df`` that are named like one of the three results are replaced by them,
+    after they have served as ``columns``.
     """
     cells = quantised(df, columns, bits)
     placed = df.withColumns({f"__cell{i}": cells[c] for i, c in enumerate(columns)})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from civicbeat.session import new_work_dir
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+ARCHIVE = 256 << 20  # compressed bytes after which a new archive begins
 CHUNK = 4 << 20  # compressed bytes of records that are written at once
 STEP = 1 << 16  # compressed bytes that the reader inflates at once
 RECORDS = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
@@ -65,7 +66,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     Spark's text writer puts a separator after every value.  Values are runs
     of whole gzip members here and the separator is an empty member, so each
-    file is a valid archive.
+    file is a valid archive.  A task begins a new archive after ``ARCHIVE``
+    bytes or little more, since readers take in an archive whole.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members: list[bytes] = []
@@ -82,6 +84,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     packed = with_revisits(pages).select("page_id", "url", "html", "digest", "refers_to").mapInArrow(pack, "value binary")
     packed.select(F.col("value").cast("string")).write.option("encoding", "ISO-8859-1").option(
+        "maxRecordsPerFile", max(ARCHIVE // CHUNK, 1)).option(
         "lineSep", gzip.compress(b"", mtime=0).decode("latin-1")).text(path)
 
 

@@ -224,6 +224,31 @@ def test_archives_round_trip_and_damage_is_named(spark, tmp_path):
     assert [r.problem for r in warc.read_archives(spark, str(tmp_path)).collect()] == [None, "cut off"]
 
 
+def test_long_archives_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(warc, "CHUNK", 500)
+    monkeypatch.setattr(warc, "ARCHIVE", 2_000)
+    pages = spark.range(60).selectExpr("id as page_id", "'u' as url", "sha2(string(id), 512) as html").coalesce(1)
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(pages, folder)
+    files = spark.read.format("binaryFile").load(folder)
+    assert files.count() > 5 and files.agg(F.max("length")).first()[0] < 6_000
+    got = warc.read_archives(spark, folder).orderBy("page_id").collect()
+    assert [(r.page_id, r.problem) for r in got] == [(i, None) for i in range(60)]
+
+
+def test_columns_that_are_named_like_results_or_steps(spark):
+    rows = spark.range(50).selectExpr("id", "id % 7 as shard", "'c' as curve", "id as slot", "id as rank")
+    placed = sharding.hilbert_shards(rows, ["shard", "id"], 5, ties=["id"])
+    assert sorted(placed.columns) == sorted(rows.columns) and placed.select("shard", "slot").distinct().count() == 50
+    assert placed.where("id <> rank").count() == 0 and {r.shard for r in placed.collect()} == set(range(5))
+    names = ["directory", "best", "near", "above", "given", "file", "key", "notice", "license"]
+    files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License."), ("a/b.py", "")], "path string, text string")
+    got = licences.file_licences(files.select("*", *(F.lit(n).alias(n) for n in names)))
+    assert {(r.path, r.license, r.inherited_from, r.directory, r.best, r.file) for r in got.collect()} == {
+        ("a/LICENSE", "MIT", None, "directory", "best", "file"), ("a/b.py", "MIT", "a", "directory", "best", "file")}
+    assert licences.file_licences(files.limit(0)).count() == 0
+
+
 def test_licences_come_from_notices_then_from_directories_above(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "nothing here"), ("a/b/y.py", None),
             ("a/b/z.py", "# Licensed under the Apache License, Version 2.0.\ncode"), ("d/x.py", "a licence to talk about cats and dogs"),
