@@ -3,11 +3,13 @@
 Random projections take a unit vector to eight dimensions, several times.
 The nearest point of the E8 lattice, the densest packing there, is its
 bucket; the lattice cells that are next nearest are probed too.  Vectors that
-share a bucket are compared by cosine.
+share a bucket are compared by cosine.  The more vectors there are, the finer
+the lattice and the more projections are used, so buckets stay small.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, product
 
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from civicbeat.llm.linking import linked, with_copies
 from civicbeat.sources.storage import stage
 
+MOST_TABLES = 64
+
 
 def neighbours() -> np.ndarray:
     """The 240 lattice points next to the origin."""
@@ -57,13 +61,35 @@ def lattice_keys(unit: np.ndarray, tables: int, probes: int, scale: float, seed:
     return np.concatenate(keys, 1)
 
 
-def link_vectors(vectors: DataFrame, id_col: str, vector_col: str, cosine: float = 0.95, tables: int = 8,
-                 probes: int = 5, scale: float = 1.0, seed: int = 0) -> DataFrame:
+def tuned_hash(vectors: int, cosine: float, probes: int, recall: float) -> tuple[int, float]:
+    """Tables and scale of the hash by which pairs at this cosine share a bucket with the target recall.
+
+    The number of cells grows with the eighth power of the scale and keeps
+    pace with the number of vectors, until that would take more than
+    ``MOST_TABLES``.  How often a pair shares a bucket depends on its cosine
+    alone, so it is measured on random pairs.
+    """
+    random = np.random.default_rng(0)
+    a, b = random.normal(size=(2, 4_000, 16))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = cosine * a + math.sqrt(max(1 - cosine ** 2, 0)) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    scale = max(vectors / 4_000, 1) ** (1 / 8)
+    while True:
+        x, y = (lattice_keys(v, 4, probes, scale, 0).reshape(-1, 4, probes) for v in (a, b))
+        missed = 1 - (x[..., None] == y[:, :, None]).any((2, 3)).mean()
+        tables = math.ceil(math.log(1 - recall) / math.log(min(max(missed, 1e-3), 1 - 1e-6)))
+        if tables <= MOST_TABLES:
+            return tables, scale
+        scale *= 0.95
+
+
+def link_vectors(vectors: DataFrame, id_col: str, vector_col: str, cosine: float = 0.95, recall: float = 0.999,
+                 probes: int = 5, seed: int = 0) -> DataFrame:
     """Each vector's ``n_links`` (others with at least this cosine) and ``component``.
 
-    With the default hash a pair at cosine 0.95 is missed about once in ten
-    thousand times, closer pairs far less.  A larger ``scale`` with more
-    ``tables`` suits larger collections.  Vectors that are null, zero, or hold
+    A pair right at ``cosine`` is found with the probability ``recall``, closer
+    pairs are hardly ever missed.  Vectors that are null, zero, or hold
     null or non-finite components link with nothing; only vectors of equal
     length are compared.  Rows that share an id count as one vector.
     """
@@ -72,6 +98,7 @@ def link_vectors(vectors: DataFrame, id_col: str, vector_col: str, cosine: float
         & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = stage(vectors.select(F.col(id_col), F.col(vector_col).cast("array<double>").alias("vector")).withColumns(
         {f"h{i}": F.when(usable, F.xxhash64(F.lit(i), "vector")) for i in (1, 2)}), "vectors")
+    tables, scale = tuned_hash(rows.count(), cosine, probes, recall)
     first = rows.where("h1 is not null").groupBy("h1", "h2").agg(
         F.min(id_col).alias("id"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
 
