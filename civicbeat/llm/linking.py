@@ -79,7 +79,7 @@ def linked(items: DataFrame, payload: DataFrame, find_pairs: FindPairs, probes:
             ids, weight = table["id"].to_numpy(), table["weight"].to_numpy()
             bucket, block = table["bucket"].to_numpy(), table["block"].to_numpy()
             mixed = table["low"].to_numpy() != table["high"].to_numpy()
-            keys = np.array(table["keys"].to_pylist(), np.int64).reshape(len(ids), -1, probes)
+            keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1, probes)
             p, q = find_pairs(table, starts)
             keep = (ids[p] != ids[q]) & ~(mixed[p] & (block[p] == block[q]))
             p, q = p[keep], q[keep]
