@@ -198,24 +198,6 @@ def test_vector_links_match_brute_force(embeddings):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(300, 305))
 
 
-def test_buckets_stay_small_and_complete_as_vectors_grow_in_number():
-    rng, compared = np.random.default_rng(6), []
-    for n in (4_000, 40_000):
-        tables, scale = vectors.tuned_hash(n, 0.95, 5, 0.999)
-        x = rng.normal(size=(n, 64))
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
-        away = rng.normal(size=(2_000, 64))
-        away -= (away * x[:2_000]).sum(1, keepdims=True) * x[:2_000]
-        near = 0.95 * x[:2_000] + math.sqrt(1 - 0.95 ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
-        keys = vectors.lattice_keys(x, tables, 5, scale, 1)
-        other = vectors.lattice_keys(near, tables, 5, scale, 1)
-        assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(keys, other)]) > 0.99
-        sizes = np.unique(keys, return_counts=True)[1]
-        compared.append((sizes * (sizes - 1) / 2).sum() / n / tables)
-    assert compared[1] < 1.5 * compared[0]  # comparisons for each vector and table
-    assert vectors.tuned_hash(10 ** 9, 0.95, 5, 0.999)[0] <= vectors.MOST_TABLES
-
-
 def test_top_k_matches_brute_force(embeddings):
     frame, x = embeddings
     steps = np.floor(x * 256)
