@@ -1,43 +1,79 @@
 """Events that followed others close by in space and time.
 
-Comparing every event with every other of its neighbourhood would grow with
-the square of the busiest place.  Instead, only *places* are paired: the
-distinct positions of a category that lie within the radius of each other,
-found through a grid.  Each event then asks every neighbouring place how many
-events it saw in the time before, and running counts along each place's
-time line answer all questions in one sorted pass.  Time lines are cut into
-spans as long as the look-back, so that no place is one task's work: a
-question about ``[t - span, t)`` needs the part of t's own span before t and
-the part of the previous span from ``t - span`` on.  The events of a busy place are
-dealt over several tasks when they look up the places around.
+The map is cut into squares and the time line into slices, both several times
+as large as the radius and the time looked back.  An event asks in its own
+square and slice; copies of it are seen in the next ones only if it lies
+within reach of their border.  So an event is shuffled about twice, however
+many others are near it.  Within a square and slice an event asks every place
+near its own how many events that one saw in the time before: two look-ups in
+the place's sorted times, not a comparison of all events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicbeat.operators.joins import spread_join
-from civicbeat.sources.storage import stage
+SQUARE = 8  # a square's side in cells, which are slightly wider than the radius, so rounding hides no neighbour
+SLICE = 4  # a slice's length in spans
+_ROWS = 100_000  # rows worked on at once, or more if a square and slice holds more
+_AT_ONCE = 1_000_000  # pairs held at once
+_WIDTH = SQUARE + 4  # a square's cells, and two on each side for events seen from the next ones
+_TILE = ["category", "square_x", "square_y", "slice"]
+
+
+def _pairs(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row number with all numbers from its ``low`` up to its ``high`` (excluded), a bounded number at once."""
+    ends = np.cumsum(high - low)
+    total = int(ends[-1]) if len(ends) else 0
+    for start in range(0, total, _AT_ONCE):
+        n = np.arange(start, min(start + _AT_ONCE, total))
+        row = np.searchsorted(ends, n, "right")
+        yield row, high[row] - ends[row] + n
+
 
-_PLACE = ["category", "x", "y"]
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Numbers of the rows that differ from the one before."""
+    return np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
 
 
-def _neighbours(places: DataFrame, radius: float) -> DataFrame:
-    """Pairs of places of one category at most ``radius`` apart, each place with itself included.
+def _count(cell: np.ndarray, x: np.ndarray, y: np.ndarray, at: np.ndarray, own: np.ndarray, radius: float,
+           span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per event that is its tile's ``own``, the number of forerunners and the latest one's time.
 
-    ``n`` is the number of events at the first place.
+    ``cell`` numbers the cells of all tiles row by row.
     """
-    # Cells are slightly wider than the radius, so rounding never hides a neighbour two cells away.
-    size = F.lit(radius * 1.01)
-    cell = lambda c: F.floor(F.col(c) / size).cast("double")
-    places = places.withColumn("cx", cell("x")).withColumn("cy", cell("y"))
-    around = lambda c: F.explode(F.array(*[F.col(c) + F.lit(float(d)) for d in (-1, 0, 1)])).alias(c)
-    asked = places.select("category", F.col("x").alias("nx"), F.col("y").alias("ny"), around("cx"), "cy") \
-        .select("category", "nx", "ny", "cx", around("cy"))
-    dx, dy = F.col("x") - F.col("nx"), F.col("y") - F.col("ny")
-    return places.join(asked, ["category", "cx", "cy"]) \
-        .where(dx * dx + dy * dy <= F.lit(float(radius) ** 2)).select(*_PLACE, "n", "nx", "ny")
+    order = np.lexsort((at, y, x, cell))
+    cell, x, y, at, own = cell[order], x[order], y[order], at[order], own[order]
+    first = _changes(cell, x, y)
+    place = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(at))))
+    px, py, pcell = x[first], y[first], cell[first]
+    times = np.unique(at)
+    line = place * (len(times) + 1) + np.searchsorted(times, at)  # the places' time lines, one after another
+    events = _changes(line)  # those at one place and moment ask once
+    asks = events[own[events]]
+    since, until = np.searchsorted(times, at[asks] - span), np.searchsorted(times, at[asks])
+    ask_from = np.searchsorted(asks, np.append(first, len(at)))
+    n, last = np.zeros(len(at), np.int64), np.full(len(at), np.iinfo(np.int64).min)
+    for row in (-_WIDTH, 0, _WIDTH):
+        for a, b in _pairs(np.searchsorted(pcell, pcell + row - 1), np.searchsorted(pcell, pcell + row + 1, "right")):
+            dx, dy = px[a] - px[b], py[a] - py[b]
+            near = dx * dx + dy * dy <= radius * radius
+            a, b = a[near], b[near]
+            for pair, offset in _pairs(np.zeros(len(a), np.int64), ask_from[a + 1] - ask_from[a]):
+                ask, line_start = ask_from[a[pair]] + offset, b[pair] * (len(times) + 1)
+                low, high = np.searchsorted(line, line_start + since[ask]), np.searchsorted(line, line_start + until[ask])
+                some = high > low
+                np.add.at(n, asks[ask[some]], (high - low)[some])
+                np.maximum.at(last, asks[ask[some]], at[high[some] - 1])
+    back = np.empty(len(at), np.int64)
+    back[order] = np.repeat(events, np.diff(np.append(events, len(at))))
+    return n[back], last[back]
 
 
 def forerunners(events: DataFrame, radius: float, span_micros: int) -> DataFrame:
@@ -47,33 +83,51 @@ def forerunners(events: DataFrame, radius: float, span_micros: int) -> DataFrame
     A forerunner has the same category, lies at most ``radius`` away and came
     earlier by at most ``span_micros``; events at the same moment are none.
     Returns ``id``, ``forerunners`` (0 if none) and ``last_before``
-    (microseconds, NULL if none), one row per event.
+    (microseconds, NULL if none), one row per event that has a category.
     """
-    span = F.lit(span_micros)
-    at = F.col("at")
-    span_start = at - F.pmod(at, span)
-    places = stage(events.groupBy(*_PLACE).agg(F.count("*").alias("n")), "event_places")
-    total = places.agg(F.sum("n")).first()[0] or 0
-    asking = spread_join(events, _neighbours(places, radius), _PLACE, places, "n", total).select(
-        "id", "category", F.col("nx").alias("x"), F.col("ny").alias("y"), "at")
-    # One question up to the event's moment, one from a span earlier to that earlier span's end.
-    questions = asking.select(
-        "id", *_PLACE, F.inline(F.array(
-            F.struct(at.alias("at"), span_start.alias("span_start"), F.lit(True).alias("up_to")),
-            F.struct((at - span).alias("at"), (span_start - span).alias("span_start"), F.lit(False).alias("up_to")))))
-    seen = events.select(F.lit(None).cast(events.schema["id"].dataType).alias("id"), *_PLACE, "at",
-                         span_start.alias("span_start"), F.lit(None).cast("boolean").alias("up_to"))
-    line = Window.partitionBy(*_PLACE, "span_start")
-    # At equal times questions come first, so they see what lies strictly before.
-    so_far = line.orderBy("at", F.col("up_to").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_event = F.col("up_to").isNull()
-    event_time = F.when(is_event, F.col("at"))
-    counted = questions.unionByName(seen).select(
-        "id", "up_to", is_event.alias("is_event"),
-        F.count(event_time).over(so_far).alias("before"), F.max(event_time).over(so_far).alias("last_up_to"),
-        F.count(event_time).over(line).alias("all"), F.max(event_time).over(line).alias("last_of_all"),
-    ).where(~F.col("is_event"))
-    n = F.when(F.col("up_to"), F.col("before")).otherwise(F.col("all") - F.col("before"))
-    last = F.when(F.col("up_to"), F.col("last_up_to")).otherwise(F.col("last_of_all"))
-    found = counted.select("id", n.alias("n"), F.when(n > 0, last).alias("last"))
-    return found.groupBy("id").agg(F.sum("n").alias("forerunners"), F.max("last").alias("last_before"))
+    reach, length = radius * 1.01, SLICE * span_micros
+    side = reach * SQUARE
+    square = lambda c: F.floor(c / F.lit(side)).cast("bigint")
+    sliced = lambda c: c - F.pmod(c, F.lit(length))
+    around = lambda c: F.explode(F.array_distinct(F.array(square(F.col(c) - F.lit(reach)), square(F.col(c)), square(F.col(c) + F.lit(reach)))))
+    seen = events.where("category is not null").withColumn("square_x", around("x")).withColumn("square_y", around("y")).withColumn(
+        "slice", F.explode(F.array_distinct(F.array(sliced(F.col("at")), sliced(F.col("at") + F.lit(span_micros))))))
+    asks = (F.col("square_x") == square(F.col("x"))) & (F.col("square_y") == square(F.col("y"))) & (F.col("slice") == sliced(F.col("at")))
+    tiles = seen.select("id", *_TILE, "x", "y", "at", asks.alias("asks")).repartition(*_TILE).sortWithinPartitions(*_TILE)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+
+        def work(last: bool) -> Iterator[pa.RecordBatch]:
+            """Count in the tiles that are complete; the last one may go on in the next batch."""
+            nonlocal waiting
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            new = np.zeros(table.num_rows, bool)
+            new[0] = True
+            for c in _TILE:
+                new[1:] |= pc.not_equal(table[c].slice(1), table[c].slice(0, table.num_rows - 1)).to_numpy()
+            end = table.num_rows if last else int(np.flatnonzero(new)[-1])
+            waiting = [] if last else table.slice(end).to_batches()
+            if not end:
+                return
+            table = table.slice(0, end)
+            x, y, at = (table[c].to_numpy() for c in ("x", "y", "at"))
+            cell = lambda c, s: np.clip(np.floor((c - table[s].to_numpy() * side) / reach), -1, SQUARE).astype(np.int64) + 2
+            tile = np.cumsum(new[:end]) * _WIDTH
+            own = table["asks"].to_numpy()
+            n, before = _count((tile + cell(x, "square_x")) * _WIDTH + cell(y, "square_y"), x, y, at, own, radius, span_micros)
+            yield pa.RecordBatch.from_arrays(
+                [table["id"].filter(table["asks"]).combine_chunks(), pa.array(n[own]), pa.array(before[own], mask=n[own] == 0)],
+                ["id", "forerunners", "last_before"])
+
+        rows = 0
+        for batch in batches:
+            waiting.append(batch)
+            rows += batch.num_rows
+            if rows >= _ROWS:
+                yield from work(False)
+                rows = 0
+        if waiting:
+            yield from work(True)
+
+    return tiles.mapInArrow(count, f"id {events.schema['id'].dataType.simpleString()}, forerunners bigint, last_before bigint")

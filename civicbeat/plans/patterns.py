@@ -34,8 +34,7 @@ def near_repeats(current: DataFrame, feet: float = NEAR_FEET, days: int = NEAR_D
     events = current.select(F.col("unique_key").alias("id"), F.col("primary_type").alias("category"),
                             x.alias("x"), y.alias("y"), F.unix_micros("date").alias("at")) \
         .where("x is not null and y is not null and not (x = 0 and y = 0)")
-    # The merge of versions is read three times below, so it is stored once.
-    found = forerunners(stage(events, "positions"), feet, days * _MICROS_PER_DAY)
+    found = forerunners(events, feet, days * _MICROS_PER_DAY)
     return found.select(F.col("id").alias("unique_key"), F.col("forerunners").cast("bigint").alias("forerunners"),
                         F.timestamp_micros("last_before").alias("last_before"))
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 from civicbeat import jobs
 from civicbeat.operators.nearby import forerunners
 from civicbeat.operators.versions import version_history
@@ -78,3 +80,22 @@ def test_measures_on_any_condition(spark):
     got = star_query(model, ["year"], [("many", "count_if", "ward", (">", 20)), ("all", "count_rows", None)])
     want = star_query(model, ["year"], [("many", "count_rows", None)], [("ward", ">", 20)])
     assert {(r["year"], r["many"]) for r in got.collect()} == {(r["year"], r["many"]) for r in want.collect()}
+
+
+def test_forerunners_match_a_comparison_of_all_events(spark):
+    rng = np.random.default_rng(7)
+    n, radius, span = 1_500, 1000.0, 50
+    x, y = rng.integers(-90, 90, n) * 100.0, rng.integers(-10, 10, n) * 350.0
+    at, category = rng.integers(-400, 400, n), rng.integers(0, 2, n)
+    rows = [(i, str(category[i]), float(x[i]), float(y[i]), int(at[i])) for i in range(n)]
+    got = {r["id"]: (r["forerunners"], r["last_before"]) for r in forerunners(
+        spark.createDataFrame(rows, "id long, category string, x double, y double, at long"), radius, span).collect()}
+    before = at[:, None] - at
+    near = ((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2 <= radius ** 2) & (category[:, None] == category) & (before > 0) & (before <= span)
+    assert got == {i: (int(near[i].sum()), int(at[near[i]].max()) if near[i].any() else None) for i in range(n)}
+
+
+def test_events_are_not_copied_for_each_place_around(spark):
+    places = spark.range(4_000).selectExpr("id", "'a' as category", "double(id % 60) as x", "double(id div 60) as y", "id as at")
+    plan = forerunners(places, 1000.0, 10_000)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
