@@ -21,9 +21,10 @@ from civicbeat.functions.dates import day_key, utc_day
 from civicbeat.operators.joins import measured_lookup
 from civicbeat.operators.keys import ranked_ids
 from civicbeat.operators.quality import drop_missing
-from civicbeat.operators.versions import latest_per_key
+from civicbeat.operators.versions import latest_of_repeated, latest_per_key
 from civicbeat.plans.extract import CODE_COLUMNS, EXTRACT_COLUMNS, INCIDENT_COLUMNS, LOCATION_COLUMNS
 from civicbeat.sources.landing import INCIDENT_RECORDS_SCHEMA
+from civicbeat.sources.storage import collect_stages, remove_folders, stage
 from civicbeat.streaming.source import run_stream, start_stream
 from civicbeat.streaming.state import BUCKETS, bucket_of, is_staged, read_state, replace_buckets
 
@@ -186,15 +187,23 @@ def apply_fact_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id:
     """
     if is_staged(spark, root, batch_id, ["seen"]):
         return replace_buckets(spark, root, batch_id, ["seen"])
-    latest = latest_per_key(batch, ["unique_key"], "updated_on", ["updated_on"] + EXTRACT_COLUMNS)
+    with collect_stages() as made:
+        _append_facts(spark, root, batch, batch_id)
+    remove_folders(spark, made)
+
+
+def _append_facts(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    # Stored once, since the dimensions, the fact and the state all read it.
+    latest = stage(latest_of_repeated(batch, "unique_key", "updated_on", ["updated_on"] + EXTRACT_COLUMNS), "latest")
     seen = read_state(spark, f"{root}/seen", SEEN_SCHEMA, latest.select(bucket_of("unique_key", BUCKETS)))
     newer = latest.join(seen.withColumnRenamed("updated_on", "__seen"), "unique_key", "left") \
         .where(F.col("__seen").isNull() | (F.col("updated_on") > F.col("__seen"))).drop("__seen")
     in_range = newer.where((F.col("date") >= F.lit(settings.INCIDENT_START))
                            & (F.col("date") < F.lit(settings.INCIDENT_END)))
-    placed = drop_missing(in_range, EXTRACT_COLUMNS)
-    for name, schema, columns, id_col in (("location_dim", LOCATION_DIM_SCHEMA, LOCATION_COLUMNS, "location_id"),
-                                          ("crime_code_dim", CODE_DIM_SCHEMA, CODE_COLUMNS, "code_id")):
+    placed = stage(drop_missing(in_range, EXTRACT_COLUMNS), "placed")
+    # The large dimension comes last, so that its join runs once.
+    for name, schema, columns, id_col in (("crime_code_dim", CODE_DIM_SCHEMA, CODE_COLUMNS, "code_id"),
+                                          ("location_dim", LOCATION_DIM_SCHEMA, LOCATION_COLUMNS, "location_id")):
         known = _log(spark, f"{root}/{name}", schema, before=batch_id)
         added = f"{root}/{name}/batch_id={batch_id}"
         _new_keys(known, placed, columns, id_col, name).write.mode("overwrite").parquet(added)
