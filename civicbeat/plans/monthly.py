@@ -33,7 +33,8 @@ from civicbeat.plans.extract import CODE_COLUMNS, EXTRACT_COLUMNS, INCIDENT_COLU
 from civicbeat.sources.landing import INCIDENT_RECORDS_SCHEMA
 from civicbeat.sources.storage import stage
 
-DIMENSIONS = {"location_dim": ("location_id", LOCATION_COLUMNS), "crime_code_dim": ("code_id", CODE_COLUMNS)}
+# The large dimension comes last, so that its join runs once.
+DIMENSIONS = {"crime_code_dim": ("code_id", CODE_COLUMNS), "location_dim": ("location_id", LOCATION_COLUMNS)}
 LOG = "load_month date, delivered bigint, new_incidents bigint, revised_incidents bigint, fact_rows bigint, location_rows bigint, code_rows bigint"
 FACT = ("unique_key bigint, date_id string, location_id bigint, code_id bigint, arrest boolean, domestic boolean, "
         "description string, removed boolean, load_month date")
@@ -88,7 +89,8 @@ def load_months(spark: SparkSession, records: DataFrame, folder: str, before: dt
     landed = landed.where(F.lit(True) if done is None else F.col("load_month") > done).where(
         F.lit(True) if before is None else F.col("load_month") < before)
     packed = F.struct("updated_on", *[c for c in INCIDENT_COLUMNS if c not in ("unique_key", "updated_on")])
-    new = landed.groupBy("unique_key", "load_month").agg(F.max(packed).alias("v"), F.count(F.lit(1)).alias("delivered")).select(
+    # Dealt by incident once, which serves the merge within a month and the comparison of months.
+    new = landed.repartition("unique_key").groupBy("unique_key", "load_month").agg(F.max(packed).alias("v"), F.count(F.lit(1)).alias("delivered")).select(
         *[F.col("unique_key") if c == "unique_key" else F.col(f"v.{c}").alias(c) for c in INCIDENT_COLUMNS], "load_month", "delivered")
     known = latest_per_key(read_loads(spark, folder, "incidents", done), ["unique_key"], "load_month")
     fits = ((F.col("date") >= F.lit(settings.INCIDENT_START)) & (F.col("date") < F.lit(settings.INCIDENT_END))
