@@ -1,10 +1,12 @@
 """Density clusters and column dependencies against brute force on small tables."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from civicbeat.operators import dependencies
 from civicbeat.operators.clusters import place_clusters
 from civicbeat.operators.dependencies import column_dependencies
 from civicbeat.plans import hotspots
@@ -109,3 +111,17 @@ def test_dependencies_without_rows_to_differ(spark):
         frame = spark.createDataFrame(rows, "a int, b string")
         got = {(r.dependent, tuple(r.determinants)) for r in column_dependencies(frame, ["a", "b"]).collect()}
         assert got == {("a", ()), ("b", ()), (None, ())}
+
+
+def test_sets_that_share_a_column_are_grouped_after_one_shuffle(spark):
+    frame = spark.range(60).selectExpr("id div 2 a", "id % 2 b", "cast(id % 3 as string) c", "id")
+    groups = dependencies._grouped(frame, ["a", "b", "c", "id"], [0b0001, 0b0011, 0b0101], 0b0001, 60)
+    assert groups._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    sizes = Counter((r["set"], r["rows"]) for r in groups.collect())
+    assert sizes == {(0b0001, 2): 30, (0b0011, 1): 60, (0b0101, 1): 60}
+
+
+def test_rows_are_dealt_by_sets_without_large_groups(spark):
+    total = 10_000_000
+    assert dependencies._dealings([0b011, 0b101, 0b110], {0: total, 0b001: 5, 0b010: total // 2, 0b100: total}) == {
+        0b001: [0b011, 0b101], 0: [0b110]}
